@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from stockloom.sources.schemas import TOTAL
+
 # Wide enough for any count or money total, with room left to shift it by the places wanted.
 _OPERAND = DecimalType(29, 2)
 _MAX_PLACES = 5
@@ -36,6 +38,16 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, precision:
     return F.round(truncated / shift, places).cast(DecimalType(precision, places))
 
 
+def to_cents(amount: Column | str) -> Column:
+    """An amount of money as a whole number, which Spark adds up several times faster than a wide decimal."""
+    return (as_column(amount) * 100).cast("long")
+
+
+def from_cents(cents: Column | str) -> Column:
+    """A whole number of cents as a total of money."""
+    return (as_column(cents).cast(TOTAL) / 100).cast(TOTAL)
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, with null read as 0."""
     return F.coalesce(value, F.lit(0))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
@@ -18,3 +19,14 @@ def all_present(*columns: str) -> Column:
 def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
     """An equi-join condition under which two nulls match."""
     return [left[key].eqNullSafe(right[key]) for key in keys]
+
+
+def is_among(column: str, values: Collection[datetime.date | int | None]) -> Column:
+    """A filter that a scan can apply: the column is one of these dates or integers, where None matches null.
+
+    It is built as one SQL expression, because ``isin`` makes several calls to the JVM for each value.
+    """
+    known = sorted(value for value in values if value is not None)
+    literals = [f"DATE '{value}'" if isinstance(value, datetime.date) else f"{value:d}" for value in known]
+    matches = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+    return matches | F.isnull(column) if None in values else matches

@@ -49,10 +49,8 @@ def backtest_service_levels(
     days: DataFrame, policies: DataFrame, service_levels: Sequence[float] = SERVICE_LEVELS
 ) -> DataFrame:
     """Orders, stockouts, fill rate and mean stock when the reorder point is set by formula for each level."""
-    levels = [
-        F.struct(F.lit(level).cast("decimal(3,2)").alias("service_level"), F.lit(NormalDist().inv_cdf(level)).alias("z"))
-        for level in service_levels
-    ]
+    settings = ((F.lit(level).cast("decimal(3,2)"), F.lit(NormalDist().inv_cdf(level))) for level in service_levels)
+    levels = [F.struct(level.alias("service_level"), z.alias("z")) for level, z in settings]
     length, total, lead = F.col("calendar_days"), F.col("total_demand"), F.col("lead_days")
     deviation = deviation_from_sums(length, total, F.col("squared_demand"))
     return (
@@ -65,6 +63,24 @@ def backtest_service_levels(
     )
 
 
+def rule_of_thumb_policies(
+    days: DataFrame, policies: DataFrame, reorder_days: float = 4, order_days: float = 12
+) -> DataFrame:
+    """The policies, changed to reorder below ``reorder_days`` of mean demand and to order ``order_days`` of it."""
+    total, length = F.sum("demand"), F.datediff(F.max("date"), F.min("date")) + 1
+    rules = days.groupBy(*PAIR).agg(
+        ratio(reorder_days * total, length).alias("reorder_point"),
+        F.greatest(F.floor(ratio(order_days * total, length)), F.lit(1)).alias("order_qty"),
+    )
+    return policies.drop("reorder_point", "order_qty").join(rules, list(PAIR))
+
+
+def backtest_outcomes(days: DataFrame, policies: DataFrame) -> DataFrame:
+    """Orders, stockouts, fill rate and mean stock of each pair under its policy."""
+    replayed = _histories(days, policies).withColumn("outcome", replayed_totals())
+    return replayed.select(*PAIR, "reorder_point", "order_qty", *_outcome_columns())
+
+
 def _outcome_columns() -> list[Column | str]:
     fill_rate = ratio("outcome.units_sold", "total_demand").alias("fill_rate")
     return ["outcome.orders_placed", "outcome.stockout_days", fill_rate, "outcome.avg_stock"]

@@ -54,8 +54,9 @@ def rolling_backtest(
         feature_table(daily)
         .withColumn("last_date", last_feature_date(daily))
         .withColumn("fold_no", (F.floor(F.datediff(last_date, "date") / holdout_days) + 1).cast("int"))
-        .withColumns({"level": F.get(levels, fold_no - 1), "cutoff_date": F.date_sub(last_date, fold_no * holdout_days)})
+        .withColumn("level", F.get(levels, fold_no - 1))
         .where(fold_no <= folds)
+        .withColumn("cutoff_date", F.date_sub(last_date, fold_no * holdout_days))
     )
     forecasts = _one_row_per_model(tested, ["fold_no", "cutoff_date"])
     return forecast_metrics(forecasts, ["fold_no", "model_name", "cutoff_date"])

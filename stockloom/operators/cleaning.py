@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.execution import broadcast_if_small, materialize
 from stockloom.functions.arithmetic import is_true, or_zero
 from stockloom.operators.ordering import Ordering, number_rows, top_per_group
 from stockloom.sources import schemas
-from stockloom.sources.folders import materialize
 
 # Rows equal in these columns are copies of one sale. The most selective comes first, because
 # Spark's sort compares a prefix of the first column before it looks at a row.
 SALE_KEY = ("transaction_id", "product_id", "store_id", "date")
 
+# The copies of one sale are compared with its first copy in shares of about this many.
+_COPIES_PER_TASK = 50_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Ordering) -> DataFrame:
     """The first row of each key. Null keys are equal, and a key may hold any share of the rows."""
@@ -55,18 +58,22 @@ def rejected_sales(raw_sales: DataFrame) -> DataFrame:
     """Every raw row that ``clean_sales`` drops, with its ``first_ingest_order`` and a ``reason``.
 
     Nearly all rows are single and valid. Counting key hashes finds the few that may not be, and
-    only those are compared in full; a hash collision merely adds a row to that comparison.
+    only those are compared in full; a hash collision merely adds a row to that comparison. The
+    counts also tell how many ways to split a sale that was resent a great many times.
     """
     hashed = raw_sales.withColumn("_hash", F.xxhash64(*SALE_KEY))
     repeated = materialize(hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1))
     suspects = materialize(
-        hashed.join(repeated, "_hash", "left")
-        .where(F.col("_rows").isNotNull() | ~is_valid_sale())
-        .drop("_hash", "_rows")
+        hashed.join(broadcast_if_small(repeated), "_hash", "left").where(F.col("_rows").isNotNull() | ~is_valid_sale())
     )
     key, content = F.struct(*SALE_KEY).alias("_key"), F.struct(*schemas.SALES.names)
+    shares = F.floor(or_zero("_rows") / _COPIES_PER_TASK) + 1
+    copies = suspects.select("*", key, F.pmod(F.xxhash64("ingest_order"), shares).alias("_share"))
     firsts = first_per_key(suspects, SALE_KEY, ["ingest_order"]).select(
-        key, F.col("ingest_order").alias("first_ingest_order"), content.alias("_first_content")
+        key,
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share"),
+        F.col("ingest_order").alias("first_ingest_order"),
+        content.alias("_first_content"),
     )
     is_later_copy = F.col("ingest_order") > F.col("first_ingest_order")
     reason = (
@@ -77,7 +84,7 @@ def rejected_sales(raw_sales: DataFrame) -> DataFrame:
         .when(F.col("quantity").isNull(), "missing_quantity")
         .when(F.col("quantity") < 0, "negative_quantity")
     )
-    judged = suspects.select("*", key).join(firsts, "_key")
+    judged = copies.join(firsts.hint("merge"), ["_key", "_share"])
     return judged.select(*raw_sales.columns, "first_ingest_order", reason.alias("reason")).dropna(subset="reason")
 
 

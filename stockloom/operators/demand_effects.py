@@ -33,7 +33,8 @@ def calendar_effects(sales: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("sale_rows").alias("sale_rows"), F.sum("units").alias("units"))
     )
     all_levels = Window.partitionBy("category", "factor")
-    mean, category_mean = ratio("units", "sale_rows"), ratio(*(F.sum(n).over(all_levels) for n in ("units", "sale_rows")))
+    mean = ratio("units", "sale_rows")
+    category_mean = ratio(F.sum("units").over(all_levels), F.sum("sale_rows").over(all_levels))
     return levels.withColumns({"mean_quantity": mean, "demand_index": ratio(mean, category_mean)}).drop("units")
 
 

@@ -8,9 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.execution import map_concurrently, materialize
 from stockloom.operators.sampling import exact_draw
-from stockloom.session import map_concurrently
-from stockloom.sources.folders import materialize
 from stockloom.sources.schemas import PRICE
 
 _ROW_KEY = ("ingest_order", "is_copy")
@@ -26,7 +25,10 @@ class FaultRates:
     discounts: float = 0.003
 
 
-def inject_faults(sales: DataFrame, rates: FaultRates = FaultRates(), seed: int = 7) -> DataFrame:
+DEFAULT_RATES = FaultRates()
+
+
+def inject_faults(sales: DataFrame, rates: FaultRates = DEFAULT_RATES, seed: int = 7) -> DataFrame:
     """Repeat some sales, then spoil prices, quantities and discounts in three independent draws.
 
     Each draw hits exactly its rate times the rows it draws from, truncated. The flags ``is_copy``,
@@ -36,7 +38,8 @@ def inject_faults(sales: DataFrame, rates: FaultRates = FaultRates(), seed: int
     originals = sales.count()
     copies = _portion(originals, rates.copies)
     is_repeated = exact_draw(sales, ["ingest_order"], copies, f"{seed}/is_copy")
-    enlarged = sales.withColumn("is_copy", F.explode(F.when(is_repeated, F.lit([False, True])).otherwise(F.lit([False]))))
+    versions = F.when(is_repeated, F.lit([False, True])).otherwise(F.lit([False]))
+    enlarged = sales.withColumn("is_copy", F.explode(versions))
     rate_of = {"price_fault": rates.prices, "quantity_fault": rates.quantities, "discount_fault": rates.discounts}
 
     def draw(flag: str) -> Column:

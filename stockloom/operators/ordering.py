@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.execution import materialize
 from stockloom.functions.arithmetic import or_zero
-from stockloom.sources.folders import materialize
 
 Ordering = Sequence[Column | str]
 

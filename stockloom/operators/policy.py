@@ -35,7 +35,8 @@ def reorder_points(
 
     Pairs whose product or supplier is not on file are left out.
     """
-    terms = sourced_products(products, suppliers).select("product_id", "supplier_id", "cost_price", "base_lead_time_days")
+    sourced = sourced_products(products, suppliers)
+    terms = sourced.select("product_id", "supplier_id", "cost_price", "base_lead_time_days")
     lead = usable_lead_time()
     safety_stock = NormalDist().inv_cdf(service_level) * F.col("sigma_d") * F.sqrt(lead)
     return stats.join(terms, "product_id").withColumns(

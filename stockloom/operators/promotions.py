@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.execution import broadcast_if_small, materialize
 from stockloom.functions.aggregates import money_total
-from stockloom.functions.arithmetic import or_zero, ratio, rounded_ratio
+from stockloom.functions.arithmetic import from_cents, or_zero, ratio, rounded_ratio, to_cents
 from stockloom.functions.dates import each_day, earliest_date, latest_date
 from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import top_ranked
-from stockloom.sources.schemas import FRACTION, TOTAL
+from stockloom.sources.schemas import FRACTION
 
 _PRODUCT_DAY = ["product_id", "date"]
 
@@ -43,10 +44,9 @@ def attach_promotions(rows: DataFrame, promotions: DataFrame) -> DataFrame:
     Rows are never multiplied. Promotions are first cut to the period that the rows span, so an
     open-ended one is not expanded to the end of time.
     """
-    relevant = scheduled(promotions).withColumns(
-        {"start_date": F.greatest("start_date", earliest_date(rows)), "end_date": F.least("end_date", latest_date(rows))}
-    )
-    labelled = rows.join(promotion_days(relevant), _PRODUCT_DAY, "left")
+    first_day, last_day = F.greatest("start_date", earliest_date(rows)), F.least("end_date", latest_date(rows))
+    days = promotion_days(scheduled(promotions).withColumns({"start_date": first_day, "end_date": last_day}))
+    labelled = rows.join(broadcast_if_small(materialize(days)), _PRODUCT_DAY, "left")
     return labelled.select(*rows.columns, "promotion_id", or_zero("discount_pct").cast(FRACTION).alias("discount_pct"))
 
 
@@ -69,7 +69,7 @@ def overlapping_promotions(promotions: DataFrame) -> DataFrame:
     joins_later = (F.col("date") > F.col("start_date")) | (F.col("joiner_id") > F.col("promotion_id"))
     overlap_end = F.least("end_date", "joiner_end")
     return (
-        running.join(starting, _PRODUCT_DAY)
+        running.join(starting.hint("merge"), _PRODUCT_DAY)
         .where(joins_later)
         .select(
             F.least("promotion_id", "joiner_id").alias("overridden_id"),
@@ -139,9 +139,9 @@ def incremental_profit(promotions: DataFrame, sales: DataFrame, lookback_days: i
         .groupBy(*details)
         .agg(
             (F.datediff("end_date", "start_date") + 1).alias("promo_days"),
-            growth("all_profit", "start", "finish").cast(TOTAL).alias("period_profit"),
+            from_cents(growth("all_profit", "start", "finish")).alias("period_profit"),
             growth("quiet_days", "lookback", "start").cast("int").alias("baseline_days"),
-            growth("quiet_profit", "lookback", "start").cast(TOTAL).alias("baseline_profit"),
+            from_cents(growth("quiet_profit", "lookback", "start")).alias("baseline_profit"),
         )
     )
     earned = (F.col("period_profit") - F.col("marketing_cost")) * F.col("baseline_days")
@@ -150,11 +150,11 @@ def incremental_profit(promotions: DataFrame, sales: DataFrame, lookback_days: i
 
 
 def _totals_before(marks: DataFrame, sales: DataFrame) -> DataFrame:
-    """Before each marked product-day: all profit, and the profit and number of unpromoted ("quiet") days."""
+    """Before each marked product-day: all profit in cents, that of unpromoted ("quiet") days, and their number."""
     opened = F.when(F.col("milestone") == "start", 1).when(F.col("milestone") == "finish", -1).otherwise(0)
     events = (
         sales.where(all_present(*_PRODUCT_DAY))
-        .select(*_PRODUCT_DAY, "profit")
+        .select(*_PRODUCT_DAY, to_cents("profit").alias("profit"))
         .unionByName(marks.select(*_PRODUCT_DAY, opened.alias("opened")), allowMissingColumns=True)
         .groupBy(*_PRODUCT_DAY)
         .agg(F.sum("profit").alias("profit"), F.sum("opened").alias("opened"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.execution import materialize
 from stockloom.functions.aggregates import money_total
-from stockloom.functions.arithmetic import ratio, rounded_ratio
+from stockloom.functions.arithmetic import from_cents, or_zero, ratio, rounded_ratio, to_cents
 from stockloom.functions.dates import around
 from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import rank_summary, running_totals, top_per_group, top_ranked
-from stockloom.sources.folders import materialize
 from stockloom.sources.schemas import PAIR, TOTAL
 
 
@@ -26,7 +26,7 @@ def low_margin_products(sales: DataFrame, limit: int = 15) -> DataFrame:
 
 
 def category_growth(
-    sales: DataFrame, products: DataFrame, split: str = "2024-07-01", period_days: int | None = None
+    sales: DataFrame, products: DataFrame, split: Column | str = "2024-07-01", period_days: int | None = None
 ) -> DataFrame:
     """Each category's revenue before ``split`` and from it on, fastest growth first.
 
@@ -36,8 +36,9 @@ def category_growth(
     periods = dict(zip(("h1_revenue", "h2_revenue"), around(split, period_days)))
     growth = rounded_ratio(F.col("h2_revenue") - F.col("h1_revenue"), "h1_revenue", 24, 4)
     categories = (
-        sales.groupBy("product_id")
-        .agg(*(F.sum(F.when(dated, F.col("revenue"))).alias(name) for name, dated in periods.items()))
+        sales.withColumns({name: F.when(dated, F.col("revenue")) for name, dated in periods.items()})
+        .groupBy("product_id")
+        .agg(*(F.sum(name).alias(name) for name in periods))
         .join(products.select("product_id", "category"), "product_id")
         .groupBy("category")
         .agg(*(money_total(name).alias(name) for name in periods))
@@ -50,7 +51,7 @@ def sales_totals() -> list[Column]:
     """The aggregates ``sale_rows``, ``units``, ``revenue`` and ``profit`` of a group of clean sales."""
     return [
         F.count("*").alias("sale_rows"),
-        F.sum("quantity").alias("units"),
+        or_zero(F.sum("quantity")).alias("units"),
         money_total("revenue").alias("revenue"),
         money_total("profit").alias("profit"),
     ]
@@ -62,31 +63,35 @@ def sales_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
     Sales are totalled in one pass by product, by store and by month. Categories are then added up
     from products and the total from months, so the catalog is never joined to the sales themselves.
     """
+    counts, amounts = ("sale_rows", "units"), ("revenue", "profit")
     totals = (
-        sales.withColumn("month", F.trunc("date", "month"))
+        sales.withColumns({"month": F.trunc("date", "month"), **{amount: to_cents(amount) for amount in amounts}})
         .groupingSets([["product_id"], ["store_id"], ["month"]], "product_id", "store_id", "month")
         .agg(
             (F.grouping("product_id") == 0).alias("by_product"),
             (F.grouping("store_id") == 0).alias("by_store"),
-            *sales_totals(),
+            F.count("*").alias("sale_rows"),
+            F.sum("quantity").alias("units"),
+            *(F.sum(amount).alias(amount) for amount in amounts),
         )
     )
 
-    def under(breakdown: str, value: Column) -> Column:
-        return F.struct(F.lit(breakdown).alias("breakdown"), value.cast("string").alias("group_value"))
+    def under(**groups: Column) -> Column:
+        labels = ((F.lit(breakdown), value.cast("string")) for breakdown, value in groups.items())
+        return F.array(*(F.struct(name.alias("breakdown"), value.alias("group_value")) for name, value in labels))
 
     headings = (
-        F.when(F.col("by_product"), F.array(under("product", F.col("product_id")), under("category", F.col("category"))))
-        .when(F.col("by_store"), F.array(under("store", F.col("store_id"))))
-        .otherwise(F.array(under("month", F.date_format("month", "yyyy-MM")), under("total", F.lit(None))))
+        F.when(F.col("by_product"), under(product=F.col("product_id"), category=F.col("category")))
+        .when(F.col("by_store"), under(store=F.col("store_id")))
+        .otherwise(under(month=F.date_format("month", "yyyy-MM"), total=F.lit(None)))
     )
     return (
         totals.join(products.select("product_id", "category"), "product_id", "left")
         .select("*", F.inline(headings))
         .groupBy("breakdown", "group_value")
         .agg(
-            *(F.sum(count).alias(count) for count in ("sale_rows", "units")),
-            *(money_total(amount).alias(amount) for amount in ("revenue", "profit")),
+            *(F.sum(count).alias(count) for count in counts),
+            *(money_total(from_cents(amount)).alias(amount) for amount in amounts),
         )
         .withColumn("margin", ratio("profit", "revenue"))
     )

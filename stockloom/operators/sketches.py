@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.execution import materialize
 from stockloom.functions.heavy_hitters import summarise_partition
 from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import top_per_group
-from stockloom.sources.folders import materialize
 from stockloom.sources.schemas import PAIR
 
 QUANTILE_PROBABILITIES = (0.25, 0.50, 0.75, 0.95, 0.99)
@@ -23,10 +23,9 @@ def revenue_quantiles(
 
     An estimate's rank is off by at most one part in ``accuracy``.
     """
-    groups = (
-        sales.where(all_present("store_id", "revenue"))
-        .rollup("store_id")
-        .agg(F.count("*").alias("sale_rows"), F.percentile_approx("revenue", probabilities, accuracy).alias("estimates"))
+    stores_and_chain = sales.where(all_present("store_id", "revenue")).rollup("store_id")
+    groups = stores_and_chain.agg(
+        F.count("*").alias("sale_rows"), F.percentile_approx("revenue", probabilities, accuracy).alias("estimates")
     )
     probability = F.get(F.lit(list(probabilities)), "position").cast("decimal(3,2)")
     return groups.select("*", F.posexplode("estimates").alias("position", "revenue_quantile")).select(
@@ -88,4 +87,6 @@ def best_sellers(sales: DataFrame, limit: int = 10, counters: int = 2000) -> Dat
     months = merged.groupBy("month_start").agg(F.sum("estimated_units").alias("month_units"))
     order = [F.desc("estimated_units"), "product_id"]
     best = top_per_group(merged.where(all_present("product_id")), ["month_start"], order, limit, "rank_no")
-    return best.join(months, "month_start").select("month_start", "rank_no", "product_id", "estimated_units", "month_units")
+    return best.join(months, "month_start").select(
+        "month_start", "rank_no", "product_id", "estimated_units", "month_units"
+    )

@@ -37,7 +37,7 @@ def overstocked_products(inventory: DataFrame, sales: DataFrame, limit: int = 15
     sold = sales.groupBy(*PAIR_DAY).agg(F.count("*").alias("sale_rows"), F.sum("quantity").alias("units"))
     weight, closing = F.coalesce("sale_rows", F.lit(1)), F.col("closing_stock")
     totals = (
-        inventory.join(sold, list(PAIR_DAY), "left")
+        inventory.join(sold.hint("merge"), list(PAIR_DAY), "left")
         .groupBy("product_id")
         .agg(
             F.sum(closing * weight).alias("stock"),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.execution import materialize
 from stockloom.functions.aggregates import deviation_from_sums, sample_deviation, share_of_rows, sum_of_squares
 from stockloom.functions.arithmetic import ratio, rounded_ratio
 from stockloom.functions.dates import each_day, earliest_date, latest_date
 from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import rank_summary
-from stockloom.sources.folders import materialize
 from stockloom.sources.schemas import PAIR, PAIR_DAY
 
 
@@ -73,18 +73,17 @@ def achieved_lead_times(orders: DataFrame, deliveries: DataFrame, suppliers: Dat
     Deliveries are first counted per number of days, so the exact 95th percentile is read from a
     short frequency table even for a supplier with most of the orders.
     """
-    group, lead, deliveries_so_far = ["supplier_id", "quarter_start"], F.col("lead"), F.sum("deliveries")
+    group, lead = ["supplier_id", "quarter_start"], F.col("lead")
     frequencies = (
         orders.join(deliveries.select("order_id", "actual_date"), "order_id")
-        .withColumns({"lead": F.datediff("actual_date", "order_date"), "quarter_start": F.trunc("order_date", "quarter")})
+        .withColumn("lead", F.datediff("actual_date", "order_date"))
         .where(lead >= 0)
-        .groupBy(*group, lead)
+        .groupBy("supplier_id", F.trunc("order_date", "quarter").alias("quarter_start"), lead)
         .agg(F.count("*").alias("deliveries"), F.sum(lead).alias("days"), sum_of_squares(lead).alias("squares"))
         .join(suppliers.select("supplier_id", "base_lead_time_days"), "supplier_id")
     )
-    whole = Window.partitionBy(*group)
-    reaches_95 = 100 * deliveries_so_far.over(whole.orderBy(lead)) >= 95 * deliveries_so_far.over(whole)
-    count, days = F.sum("deliveries"), F.sum("days")
+    count, days, whole = F.sum("deliveries"), F.sum("days"), Window.partitionBy(*group)
+    reaches_95 = 100 * count.over(whole.orderBy(lead)) >= 95 * count.over(whole)
     return (
         frequencies.withColumn("reaches_95", reaches_95)
         .groupBy(*group)
@@ -122,7 +121,7 @@ def late_delivery_stockouts(orders: DataFrame, deliveries: DataFrame, inventory:
     )
     harm = (
         waits.withColumn("date", each_day("first_day", "last_day"))
-        .join(inventory.where(F.col("stockout_flag")).select(*PAIR_DAY), list(PAIR_DAY))
+        .join(inventory.where(F.col("stockout_flag")).select(*PAIR_DAY).hint("merge"), list(PAIR_DAY))
         .groupBy("supplier_id")
         .agg(
             F.count_distinct("order_id").alias("deliveries_with_stockout"),

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockloom.execution import broadcast_if_small, materialize
 from stockloom.functions.aggregates import money_total
 from stockloom.functions.arithmetic import is_true, or_zero
 from stockloom.functions.csv_fields import parse_field, split_fields
 from stockloom.functions.keys import all_present
 from stockloom.operators.cleaning import first_per_key
 from stockloom.sources import schemas
-from stockloom.sources.folders import materialize
 from stockloom.sources.schemas import PAIR_DAY
 
 HEADER_LINE = 1
@@ -96,14 +96,14 @@ def label_changes(merged: DataFrame, original: DataFrame, recounts: DataFrame) -
     """
     keys = list(PAIR_DAY)
     values = F.struct(*(name for name in schemas.INVENTORY.names if name not in keys))
-    restated = original.join(recounts, keys, "left_semi").select(*keys, values.alias("_before"))
+    restated = original.join(broadcast_if_small(recounts), keys, "left_semi").select(*keys, values.alias("_before"))
     looked_up = materialize(recounts.select(*keys, F.lit(True).alias("_recounted")).join(restated, keys, "left"))
     kind = (
         F.when(F.col("_recounted") & F.col("_before").isNull(), "inserted")
         .when(values != F.col("_before"), "updated")
         .otherwise("unchanged")
     )
-    return merged.join(looked_up, keys, "left").select(*merged.columns, kind.alias("change_kind"))
+    return merged.join(broadcast_if_small(looked_up), keys, "left").select(*merged.columns, kind.alias("change_kind"))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = _cells(first_per_key(lines.where(is_header), ["file_name"], ["line_id"]))
     has_values = is_true(F.col("value_count") > 0)
     choices = [F.when(has_values & F.col(f"fits_{name}"), name) for name in _INFERABLE_TYPES]
-    return headers.join(profiles, cell, "left").select(
+    return headers.join(profiles.hint("merge"), cell, "left").select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         value.alias("column_name"),

@@ -3,12 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockloom.operators import sales_reports, sketches
+from stockloom.functions.dates import latest_date
+from stockloom.operators import sales_reports, scorecard, sketches
 from stockloom.plans.data import RetailData
 from stockloom.sources.folders import output_folder
 from stockloom.sources.tables import write_table
 
+# Whole weeks, so that two periods hold the same number of weekends.
+_TRADING_YEAR_DAYS = 52 * 7
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain on one line: revenue, profit, stock on hand, stockouts and suppliers' punctuality."""
+    data = RetailData(spark, data_dir)
+    return scorecard.chain_scorecard(data.sales, data.inventory, data.products, data.deliveries)
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue in the last 52 weeks of the stock ledger against the 52 weeks before."""
+    data = RetailData(spark, data_dir)
+    split = F.date_sub(latest_date(data.inventory), _TRADING_YEAR_DAYS - 1)
+    growth = sales_reports.category_growth(data.sales, data.products, split, _TRADING_YEAR_DAYS)
+    return growth.withColumnsRenamed({"h1_revenue": "prior_revenue", "h2_revenue": "recent_revenue"})
+
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, profit and margin: in total, and by product, store, category and month."""

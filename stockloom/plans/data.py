@@ -6,9 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.execution import materialize
 from stockloom.operators.cleaning import clean_sales
-from stockloom.sources.folders import materialize
-from stockloom.sources.tables import read_table
+from stockloom.sources.folders import read_marker, write_marker
+from stockloom.sources.schemas import RAW_SALES
+from stockloom.sources.tables import input_signature, read_stored, read_table, write_table
+
+_MADE_FROM = "_MADE_FROM"
 
 
 def _input_table(name: str) -> cached_property:
@@ -18,11 +22,13 @@ def _input_table(name: str) -> cached_property:
 class RetailData:
     """Lazy access to the raw tables in ``folder``, and to the clean sales made from them.
 
-    A workflow that has already stored the clean sales passes them as ``stored_sales``.
+    Cleaning shuffles the whole till feed, so it is skipped where its result is at hand: passed as
+    ``stored_sales``, or kept in the folder by ``keep_clean_sales`` from the same raw files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_sales: DataFrame | None = None):
-        self.spark, self.folder, self._stored_sales = spark, str(folder).rstrip("/"), stored_sales
+        self.spark, self.folder, self._given_sales = spark, str(folder).rstrip("/"), stored_sales
+        self._kept_sales = f"{self.folder}/clean_sales.parquet"
 
     suppliers = _input_table("dim_supplier")
     stores = _input_table("dim_store")
@@ -50,3 +56,21 @@ class RetailData:
         """These columns of the clean sales, cleaned once for a job that reads them several times."""
         sales = self.sales.select(*columns)
         return materialize(sales) if self._stored_sales is None else sales
+
+    def keep_clean_sales(self) -> None:
+        """Store the clean sales beside the raw tables, for all jobs to read until the raw sales change."""
+        signature = self._raw_signature()
+        write_table(clean_sales(self.raw_sales).sortWithinPartitions("date"), self._kept_sales)
+        write_marker(self.spark, f"{self._kept_sales}/{_MADE_FROM}", signature)
+
+    @cached_property
+    def _stored_sales(self) -> DataFrame | None:
+        if self._given_sales is not None:
+            return self._given_sales
+        made_from = read_marker(self.spark, f"{self._kept_sales}/{_MADE_FROM}")
+        if made_from and made_from == self._raw_signature():
+            return read_stored(self.spark, self._kept_sales, RAW_SALES)
+        return None
+
+    def _raw_signature(self) -> str:
+        return input_signature(self.spark, self.folder, ["fact_sales_raw"])

@@ -41,5 +41,12 @@ def service_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.backtest_service_levels(_movement_days(data), data.policies)
 
 
+def rule_of_thumb_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each store-product would have fared by ordering 12 days of demand whenever fewer than 4 are left."""
+    data = RetailData(spark, data_dir)
+    days = _movement_days(data)
+    return backtests.backtest_outcomes(days, backtests.rule_of_thumb_policies(days, data.policies))
+
+
 def _movement_days(data: RetailData) -> DataFrame:
     return ledger.daily_totals(ledger.usable_movements(data.movements))

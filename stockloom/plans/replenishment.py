@@ -6,13 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.execution import materialize
 from stockloom.operators import allocation, decisions, policy, scenarios
 from stockloom.operators.allocation import DEFAULT_LIMITS
 from stockloom.operators.price_search import Blend, Limits
 from stockloom.operators.stock_reports import inventory_kpis, latest_stock
 from stockloom.plans.data import RetailData
 from stockloom.sources.csv_files import export_csv, read_export
-from stockloom.sources.folders import materialize, output_folder
+from stockloom.sources.folders import output_folder
 from stockloom.sources.schemas import INVENTORY_POLICY, ORDER_PLAN
 
 log = logging.getLogger(__name__)

@@ -26,7 +26,9 @@ WITH texts AS (
     UNION ALL SELECT 'fact_supplier_deliveries', order_id, MAP {'order_id': order_id, 'supplier_id': supplier_id}
     FROM fact_supplier_deliveries
 ),
-cells AS (SELECT table_name, row_key, unnest(map_keys(cells)) AS column_name, unnest(map_values(cells)) AS cell FROM texts)
+cells AS (
+    SELECT table_name, row_key, unnest(map_keys(cells)) AS column_name, unnest(map_values(cells)) AS cell FROM texts
+)
 SELECT table_name, row_key, column_name, 'not_null' AS rule_kind FROM cells
 WHERE cell IS NULL AND column_name IN ('supplier_name', 'product_name')
 UNION ALL SELECT table_name, row_key, column_name, 'length' FROM cells

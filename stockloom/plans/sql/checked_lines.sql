@@ -1,7 +1,8 @@
 -- uses: landed_fields
 -- Every data line of the sales and inventory feeds, and whether it fits its feed's columns.
 WITH layouts (feed, kinds) AS (
-    VALUES ('sales', ['long', 'date', 'text', 'text', 'int', 'price', 'fraction', 'amount', 'amount', 'amount', 'text']),
+    VALUES ('sales', ['long', 'date', 'text', 'text', 'int', 'price', 'fraction',
+                      'amount', 'amount', 'amount', 'text']),
            ('inventory', ['date', 'text', 'text', 'int', 'int', 'int', 'int', 'flag'])
 ),
 data_lines AS (SELECT * FROM landed_fields JOIN layouts USING (feed) WHERE line_no <> 1),

@@ -27,5 +27,6 @@ solved AS (
            10000 * (dy - dw * weekend - dh * holiday) / dd AS discount
     FROM without_discount
 )
-SELECT unnest(['discount', 'weekend', 'holiday']) AS term, unnest([discount, weekend, holiday]) AS coefficient, sale_rows
+SELECT unnest(['discount', 'weekend', 'holiday']) AS term, unnest([discount, weekend, holiday]) AS coefficient,
+       sale_rows
 FROM solved

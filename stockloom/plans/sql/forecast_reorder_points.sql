@@ -5,7 +5,8 @@ WITH fitted AS (
         lambda s, y: {level: 0.3 * y.level + 0.7 * s.level, weight: 0.7 * s.weight,
                       pull: s.pull + s.weight * (y.level - s.level), reach: s.reach + s.weight * s.weight},
         {level: 0e0, weight: 1e0, pull: 0e0, reach: 0e0}) AS fit
-    FROM (SELECT store_id, product_id, date, sum(quantity) AS units FROM clean_sales WHERE date IS NOT NULL GROUP BY ALL)
+    FROM (SELECT store_id, product_id, date, sum(quantity) AS units
+          FROM clean_sales WHERE date IS NOT NULL GROUP BY ALL)
     GROUP BY store_id, product_id
 )
 SELECT store_id, product_id, selling_days, fit.level + fit.weight * fit.pull / fit.reach AS forecast_daily_demand,

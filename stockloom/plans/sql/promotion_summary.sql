@@ -1,6 +1,7 @@
 -- uses: clean_sales
 WITH promoted AS (
-    SELECT promotion_id, sum(quantity) AS sold, sum(revenue) AS taken, sum(profit) AS earned FROM clean_sales GROUP BY ALL
+    SELECT promotion_id, sum(quantity) AS sold, sum(revenue) AS taken, sum(profit) AS earned
+    FROM clean_sales GROUP BY ALL
 ),
 totals AS (
     SELECT discount_pct, campaign_type, channel, count(*) AS promotions, count(sold) AS promotions_with_sales,

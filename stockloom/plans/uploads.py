@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.execution import materialize
 from stockloom.functions.aggregates import fingerprint
 from stockloom.operators import uploads
+from stockloom.operators.ordering import number_rows
 from stockloom.plans.data import RetailData
 from stockloom.sources import schemas
-from stockloom.sources.folders import materialize, output_folder
+from stockloom.sources.csv_files import read_csv
+from stockloom.sources.folders import output_folder
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.tables import by_month, write_table
 
@@ -34,7 +37,7 @@ def inventory_csv_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     data, folder = RetailData(spark, data_dir), output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{folder}/inventory", schemas.INVENTORY, schemas.PAIR_DAY, by_month())
-    table.upsert("initial-copy", data.inventory)
+    table.start_from(data.inventory)
     parsed = materialize(uploads.parse_recounts(data.landing_lines.where(F.col("feed") == "inventory")))
     _set_aside(parsed, f"{folder}/bad_inventory_lines")
     recounts = materialize(uploads.latest_recounts(parsed))
@@ -47,5 +50,22 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.infer_column_types(RetailData(spark, data_dir).landing_lines)
 
 
+def import_sales_files(spark: SparkSession, source: str, data_dir: str) -> None:
+    """Create a data folder's raw sales table from plain sales CSV files, which carry no order of arrival.
+
+    Rows are numbered by file name and then by place in the file, so the copy of a sale that is
+    written first counts as the first. A file's date of modification becomes its ``load_date``.
+    """
+    placed = read_csv(spark, source, schemas.SALES, line_breaks=False).select(
+        "*",
+        F.to_date("_metadata.file_modification_time").alias("load_date"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    raw_sales = number_rows(placed, ["file_path", "file_block_start", "place"], "ingest_order")
+    raw_sales.select(*schemas.RAW_SALES.names).write.parquet(f"{data_dir}/fact_sales_raw.parquet")
+
+
 def _set_aside(parsed: DataFrame, path: str) -> None:
     write_table(parsed.where(~F.col("line_status").isin("header", "good")).select(*_SET_ASIDE_COLUMNS), path)

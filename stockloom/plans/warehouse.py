@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.execution import map_concurrently, materialize
+from stockloom.functions.aggregates import fingerprint
 from stockloom.operators import constraints
 from stockloom.operators.calendars import calendar_spanning
 from stockloom.operators.cleaning import as_sales_fact
@@ -17,9 +19,10 @@ from stockloom.operators.stacking import stack_named
 from stockloom.operators.stock_reports import inventory_kpis
 from stockloom.operators.suppliers import supplier_performance
 from stockloom.plans.data import RetailData
-from stockloom.session import map_concurrently
+from stockloom.plans.quality import WAREHOUSE_INPUTS
 from stockloom.sources import schemas
-from stockloom.sources.folders import materialize, output_folder
+from stockloom.sources.csv_files import export_csv
+from stockloom.sources.folders import output_folder
 from stockloom.sources.tables import Layout, by_month, read_stored, write_table
 from stockloom.streaming.sales_store import DailySalesTotals
 
@@ -103,6 +106,23 @@ def incremental_sales_merge(
     return totals.read()
 
 
+def export_tables_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the dimensions and facts as CSV for other tools, and prove each export by reading it back.
+
+    The folder ``tables`` that this writes is itself a data folder that the jobs can read.
+    """
+    data, folder = RetailData(spark, data_dir), output_folder(spark, output_dir)
+
+    def export(name: str) -> DataFrame:
+        rows = data.table(name)
+        content = fingerprint(*rows.columns)
+        return export_csv(rows, f"{folder}/tables/{name}.csv").agg(
+            F.count("*").alias("exported_rows"), (content == rows.agg(content).scalar()).alias("is_identical")
+        )
+
+    return stack_named(map_concurrently(spark, export, WAREHOUSE_INPUTS), "table_name")
+
+
 def _load_table(data: RetailData, name: str, parents: Mapping[str, DataFrame], folder: str) -> _Load:
     is_rejected = F.col("reject_kind").isNotNull()
     if name == "fact_sales":

@@ -1,17 +1,11 @@
-"""Building a Spark session for the jobs, and running independent actions side by side on it."""
+"""Building a Spark session for the jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # Results don't depend on these settings, so the jobs also run on any other session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,15 +21,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("stockloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
-) -> dict[Item, Result]:
-    """Run a Spark action for each item at the same time, so that short jobs don't leave executors idle.
-
-    The threads inherit the caller's job group and scheduler pool, so cancelling reaches them.
-    """
-    with ThreadPoolExecutor(threads) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-        return {item: future.result() for item, future in futures.items()}

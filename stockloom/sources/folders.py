@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -48,19 +48,13 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table in the shared folder, and return that table.
-
-    Unlike a cache, the table outlives any executor, lets later steps prune columns and rows, and
-    gives the planner a measured size to choose joins by. The new folder that holds it is removed
-    when the application ends.
-    """
-    spark = rows.sparkSession
+def new_scratch_folder(spark: SparkSession) -> str:
+    """Create a folder for an intermediate result in the shared folder. It is removed when the application ends."""
     path = f"{shared_folder(spark, 'scratch')}/{unique_name()}"
-    rows.write.mode("errorifexists").parquet(path)
     file_system, created = _locate(spark, path)
+    file_system.mkdirs(created)
     file_system.deleteOnExit(created)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 def exists(spark: SparkSession, path: str) -> bool:

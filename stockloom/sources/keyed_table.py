@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockloom.execution import broadcast_if_small
 from stockloom.functions.keys import same_key
 from stockloom.sources.folders import exists, read_marker, write_marker
 from stockloom.sources.tables import Layout, empty_table, read_stored, write_table
@@ -41,27 +42,29 @@ class KeyedTable:
         """The current rows whose key occurs in ``wanted``. Other partitions are not read."""
         if self._is_new():
             return self.read()
-        nearby = self._partitions_of(wanted)
-        return nearby.join(wanted, same_key(nearby, wanted, self._keys), "left_semi")
+        return self._join_nearby(wanted, "left_semi")
 
     def is_applied(self, batch: int | str) -> bool:
         """Whether the batch of this name is already part of the table."""
         is_first = read_marker(self._spark, self._first_marker) == str(batch)
         return is_first or exists(self._spark, self._applied_marker(batch))
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill a new table with a copy of ``rows``. A table that has been filled before is left as it is."""
+        if self._is_new():
+            self._write_first("copy", rows)
+
     def upsert(self, batch: int | str, changes: DataFrame) -> None:
         """Replace or insert ``changes``, which hold one row per key. A batch seen before is skipped."""
         self._publish_staged()
         if self.is_applied(batch):
             return
-        changes = changes.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        typed = changes.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         if self._is_new():
-            write_table(changes, self._rows, self._layout)
-            write_marker(self._spark, self._first_marker, str(batch))
+            self._write_first(batch, self._layout.gather(typed))
             return
-        changed = write_table(changes, self._changed)
-        nearby = self._partitions_of(changed)
-        write_table(nearby.join(changed, same_key(nearby, changed, self._keys), "left_anti"), self._unchanged)
+        changed = write_table(self._layout.gather(typed), self._changed)
+        write_table(self._join_nearby(changed, "left_anti"), self._unchanged)
         write_marker(self._spark, self._staged_marker, str(batch))
         self._publish_staged()
 
@@ -73,9 +76,16 @@ class KeyedTable:
         write_table(staged, self._rows, self._layout, keep_other_partitions=True)
         write_marker(self._spark, self._applied_marker(batch))
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        touched = [row[0] for row in rows.select(self._layout.value).distinct().collect()]
-        return read_stored(self._spark, self._rows, self._schema, self._layout, touched)
+    def _write_first(self, batch: int | str, rows: DataFrame) -> None:
+        write_table(rows, self._rows, self._layout)
+        write_marker(self._spark, self._first_marker, str(batch))
+
+    def _join_nearby(self, keyed: DataFrame, how: str) -> DataFrame:
+        """Join ``keyed`` to the stored rows of just the partitions that its keys fall in."""
+        touched = [row[0] for row in keyed.select(self._layout.value).distinct().collect()]
+        nearby = read_stored(self._spark, self._rows, self._schema, self._layout, touched)
+        keys = broadcast_if_small(keyed.select(*self._keys))
+        return nearby.join(keys, same_key(nearby, keys, self._keys), how)
 
     def _is_new(self) -> bool:
         return not read_marker(self._spark, self._first_marker)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from stockloom.functions.aggregates import fingerprint
+from stockloom.functions.keys import is_among
 from stockloom.sources import schemas
 from stockloom.sources.csv_files import read_csv
 from stockloom.sources.folders import exists, is_complete, mark_complete
@@ -73,6 +74,10 @@ class Layout:
     value: Column
     sort_by: tuple[str, ...] = ()
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle scattered rows so that each task holds few partitions. A large one is still split between tasks."""
+        return rows.withColumn(self.column, self.value).hint("rebalance", self.column).drop(self.column)
+
 
 def by_month(date_column: str = "date") -> Layout:
     """One folder per month, sorted by date, so that a date filter skips both folders and row groups."""
@@ -89,15 +94,14 @@ def write_table(
 ) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return the table as read back.
 
-    Rows are rebalanced by partition rather than hashed to one task each, so a partition that
-    holds much of the table is written by many tasks.
+    Nothing is shuffled: each task writes a file for every partition that it holds. Rows in order of
+    arrival are nearly in order of date already; others should first pass through ``layout.gather``.
     """
     if layout is None:
         rows.write.parquet(path, mode="overwrite")
     else:
         (
             rows.withColumn(layout.column, layout.value)
-            .hint("rebalance", layout.column)
             .sortWithinPartitions(layout.column, *layout.sort_by)
             .write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
             .parquet(path, mode="overwrite", partitionBy=layout.column)
@@ -147,9 +151,3 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls).where(F.lit(False))
-
-
-def is_among(column: str, values: Collection) -> Column:
-    """A filter that a scan can apply: the column equals one of ``values``, where None matches null."""
-    matches = F.col(column).isin([value for value in values if value is not None])
-    return matches | F.col(column).isNull() if None in values else matches

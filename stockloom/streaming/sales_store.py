@@ -8,13 +8,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.keys import same_key
+from stockloom.functions.keys import is_among, same_key
 from stockloom.operators.cleaning import SALE_KEY, fill_defaults, first_per_key, is_valid_sale
 from stockloom.sources import schemas
 from stockloom.sources.batch_log import BatchLog
 from stockloom.sources.folders import exists, write_marker
 from stockloom.sources.keyed_table import KeyedTable
-from stockloom.sources.tables import by_month, empty_table, is_among, read_if_stored
+from stockloom.sources.tables import by_month, empty_table, read_if_stored
 
 Dates = Collection[datetime.date | None]
 
@@ -74,6 +74,7 @@ class SalesStore:
         (
             fill_defaults(firsts)
             .withColumns({"verdict": verdict, "month_start": F.trunc("date", "month")})
+            .hint("rebalance", "verdict", "month_start")
             .sortWithinPartitions(*_PARTITIONS, "date")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self._path}/first_copies", mode="overwrite", partitionBy=list(_PARTITIONS))
@@ -86,7 +87,9 @@ class DailySalesTotals:
     The aggregates must include the number of ``sale_rows``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: str, aggregates: Sequence[Column], counted: Column | str = "true"):
+    def __init__(
+        self, spark: SparkSession, path: str, by: str, aggregates: Sequence[Column], counted: Column | str = "true"
+    ):
         self.sales = SalesStore(spark, f"{path}/sales")
         self._keys, self._aggregates, self._counted = ["date", by], aggregates, counted
         schema = self._total(empty_table(spark, schemas.RAW_SALES)).schema

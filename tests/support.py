@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from types import ModuleType
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -95,6 +99,31 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str, *, ignoring:
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan by which Spark runs, or has run, a DataFrame."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the application dying at a chosen moment."""
+
+
+@contextmanager
+def stop_at_marker(module: ModuleType, ending: str, *, written: bool = False, occurrence: int = 1) -> Iterator[None]:
+    """Raise ``Stopped`` when ``module`` is about to write, or has ``written``, the marker whose path ends so."""
+    write_marker, sightings = module.write_marker, itertools.count(1)
+
+    def write_or_stop(spark: SparkSession, path: str, text: str = "") -> None:
+        stops = path.endswith(ending) and next(sightings) == occurrence
+        if written or not stops:
+            write_marker(spark, path, text)
+        if stops:
+            raise Stopped(path)
+
+    with mock.patch.object(module, "write_marker", write_or_stop):
+        yield
+
+
 def _arrow_table(schema: StructType, records: Iterable[Record]) -> pa.Table:
     named = [record if isinstance(record, Mapping) else dict(zip(schema.names, record)) for record in records]
     assert all(set(record) <= set(schema.names) for record in named)
@@ -109,10 +138,10 @@ def _typed(value: object, data_type: DataType) -> object:
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
-    def key(row: tuple) -> list:
-        return [(0,) if value is None else (1, float(f"{value:.7g}") if type(value) is float else value) for value in row]
+    def rank(value: object) -> tuple:
+        return () if value is None else (float(f"{value:.7g}") if isinstance(value, float) else value,)
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows), key=lambda row: [rank(value) for value in row])
 
 
 def _is_close(found: object, wanted: object) -> bool:
