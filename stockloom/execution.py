@@ -30,12 +30,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a narrow stored table, and mark it for a broadcast join if it is small or a sort-merge join if not.
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Count one side of a join, and mark it for a broadcast if it is small or for a sort-merge join if not.
 
-    Left alone, Spark judges by compressed file size, which understates repetitive keys many times over.
+    Left alone, Spark judges by compressed file size, which understates repetitive keys many times
+    over. The side should be narrow and cheap to count, as a stored table is.
     """
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
+    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side.hint("merge")
 
 
 def map_concurrently(

@@ -39,7 +39,10 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, precision:
 
 
 def to_cents(amount: Column | str) -> Column:
-    """An amount of money as a whole number, which Spark adds up several times faster than a wide decimal."""
+    """An amount of money as a whole number, which Spark adds up several times faster than a wide decimal.
+
+    Totals of it can reach 9e16 in the currency.
+    """
     return (as_column(amount) * 100).cast("long")
 
 

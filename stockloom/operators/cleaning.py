@@ -16,8 +16,10 @@ from stockloom.sources import schemas
 # Spark's sort compares a prefix of the first column before it looks at a row.
 SALE_KEY = ("transaction_id", "product_id", "store_id", "date")
 
-# The copies of one sale are compared with its first copy in shares of about this many.
-_COPIES_PER_TASK = 50_000
+# The copies of one sale are compared with its first copy in shares of about this many. Beyond more
+# shares than a cluster has tasks, the shares grow instead.
+_COPIES_PER_SHARE = 2_000
+_MOST_SHARES = 100_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Ordering) -> DataFrame:
@@ -67,7 +69,7 @@ def rejected_sales(raw_sales: DataFrame) -> DataFrame:
         hashed.join(broadcast_if_small(repeated), "_hash", "left").where(F.col("_rows").isNotNull() | ~is_valid_sale())
     )
     key, content = F.struct(*SALE_KEY).alias("_key"), F.struct(*schemas.SALES.names)
-    shares = F.floor(or_zero("_rows") / _COPIES_PER_TASK) + 1
+    shares = F.least(F.floor(or_zero("_rows") / _COPIES_PER_SHARE) + 1, F.lit(_MOST_SHARES))
     copies = suspects.select("*", key, F.pmod(F.xxhash64("ingest_order"), shares).alias("_share"))
     firsts = first_per_key(suspects, SALE_KEY, ["ingest_order"]).select(
         key,

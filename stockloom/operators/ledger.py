@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.execution import broadcast_if_small
 from stockloom.functions.arithmetic import at_least_zero
 from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import number_rows
@@ -77,7 +78,7 @@ def price_sales(ledger: DataFrame, products: DataFrame, promotions: DataFrame) -
     sold = (
         attach_promotions(units, promotions)
         .where(quantity > 0)
-        .join(products.select("product_id", "selling_price", "cost_price"), "product_id")
+        .join(broadcast_if_small(products.select("product_id", "selling_price", "cost_price")), "product_id")
         .withColumn("selling_price", F.round(price * (1 - F.col("discount_pct")), 2).cast(schemas.AMOUNT))
     )
     per_unit = {"revenue": price, "cost": F.col("cost_price"), "profit": price - F.col("cost_price")}
@@ -94,8 +95,8 @@ def orders_from_receipts(days: DataFrame, products: DataFrame, suppliers: DataFr
     The order is dated one lead time before the receipt, or not at all if that lead time is unusable.
     """
     sourcing = sourced_products(products, suppliers).select("product_id", "supplier_id", "base_lead_time_days")
-    receipts = days.where(F.col("received") > 0).select(*PAIR_DAY, "received").join(sourcing, "product_id")
-    return number_rows(receipts, _POSTING_ORDER, "order_no").select(
+    receipts = days.where(F.col("received") > 0).select(*PAIR_DAY, "received")
+    return number_rows(receipts.join(broadcast_if_small(sourcing), "product_id"), _POSTING_ORDER, "order_no").select(
         F.format_string("O%06d", "order_no").alias("order_id"),
         "supplier_id",
         *PAIR,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.execution import materialize
+from stockloom.execution import broadcast_if_small, materialize
 from stockloom.functions.aggregates import money_total
 from stockloom.functions.arithmetic import from_cents, or_zero, ratio, rounded_ratio, to_cents
 from stockloom.functions.dates import around
@@ -115,7 +115,7 @@ def top_profit_products(sales: DataFrame, stores: DataFrame, limit: int = 5) ->
         (F.col("rival_revenue") == F.col("revenue")) & (F.col("rival_id") <= F.col("product_id"))
     )
     return (
-        rivals.join(leaders, "store_id")
+        rivals.join(broadcast_if_small(leaders), "store_id")
         .where(not_beaten)
         .groupBy(*PAIR, "region", "profit", "revenue", "profit_rank")
         .agg(F.count("*").cast("int").alias("revenue_rank"))

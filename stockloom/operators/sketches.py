@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.execution import materialize
+from stockloom.execution import broadcast_if_small, materialize
 from stockloom.functions.heavy_hitters import summarise_partition
 from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import top_per_group
@@ -44,7 +44,7 @@ def assortment_sketches(inventory: DataFrame, stores: DataFrame, precision_bits:
         .agg(F.count("*").alias("selling_rows"))
     )
     return (
-        pair_months.join(stores.select("store_id", "region"), "store_id")
+        pair_months.join(broadcast_if_small(stores.select("store_id", "region")), "store_id")
         .groupBy("region", "month_start")
         .agg(
             F.sum("selling_rows").alias("selling_rows"),

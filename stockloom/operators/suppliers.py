@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.execution import materialize
+from stockloom.execution import broadcast_if_small, materialize
 from stockloom.functions.aggregates import deviation_from_sums, sample_deviation, share_of_rows, sum_of_squares
 from stockloom.functions.arithmetic import ratio, rounded_ratio
 from stockloom.functions.dates import each_day, earliest_date, latest_date
@@ -16,7 +16,7 @@ from stockloom.sources.schemas import PAIR, PAIR_DAY
 
 def sourced_products(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The products whose primary supplier is on file, with its ``supplier_id`` and ``base_lead_time_days``."""
-    terms = suppliers.select("supplier_id", "base_lead_time_days")
+    terms = broadcast_if_small(suppliers.select("supplier_id", "base_lead_time_days"))
     return products.withColumnRenamed("primary_supplier_id", "supplier_id").join(terms, "supplier_id")
 
 

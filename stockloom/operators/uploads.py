@@ -62,7 +62,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 def records_of_good_files(parsed: DataFrame) -> DataFrame:
     """The good lines of the files that have no bad line: a file loads wholly or not at all."""
     failed = parsed.where(F.col("line_status") == "bad").select("file_name").distinct()
-    return parsed.where(F.col("line_status") == "good").join(failed, "file_name", "left_anti")
+    return parsed.where(F.col("line_status") == "good").join(broadcast_if_small(failed), "file_name", "left_anti")
 
 
 def sales_load_report(parsed: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -55,7 +55,10 @@ def load_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and store the nine star tables, publish them for SQL, and count what each accepted."""
-    return store_star(RetailData(spark, data_dir), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    counts = store_star(RetailData(spark, data_dir), folder)
+    publish_star(spark, folder)
+    return counts
 
 
 def store_star(data: RetailData, folder: str) -> DataFrame:
@@ -70,7 +73,6 @@ def store_star(data: RetailData, folder: str) -> DataFrame:
 
     for tier in STAR_TIERS:
         loads.update(map_concurrently(data.spark, load, tier))
-    publish_star(data.spark, folder)
     return _count_outcomes(loads)
 
 

@@ -39,6 +39,7 @@ def monitor_quality(raw_sales: DataFrame, counts: KeyedTable) -> DataStreamWrite
             # Spark saves a batch's state only when its rows are consumed.
             changed.write.format("noop").mode("append").save()
         else:
-            counts.upsert(batch_no, changed)
+            # A stateful query runs without adaptive execution, so nothing else would gather these few rows.
+            counts.upsert(batch_no, changed.repartition(F.trunc("load_date", "month")))
 
     return feed_fault_counts(raw_sales).writeStream.outputMode("update").foreachBatch(store)

@@ -46,7 +46,7 @@ def test_every_dropped_row_gets_its_first_reason(raw_sales):
 
 
 def test_splitting_a_much_resent_sale_changes_no_reason(spark, data_folders, monkeypatch):
-    monkeypatch.setattr(cleaning, "_COPIES_PER_TASK", 2)
+    monkeypatch.setattr(cleaning, "_COPIES_PER_SHARE", 2)
     assert_matches_sql(quality.rejected_sales(spark, data_folders["odd"]), data_folders["odd"], "rejected_sales")
 
 

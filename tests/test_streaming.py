@@ -27,10 +27,12 @@ from tests.support import Stopped, assert_matches_sql, day, frame, rows_of, sale
 )
 def test_a_stream_that_stops_twice_loses_and_doubles_nothing(spark, data_folders, tmp_path, job, stopping_module):
     folder = data_folders["odd"]
-    # First just before the second batch is noted as applied; then just after, before the stream commits it.
-    for written in (False, True):
-        stop = stop_at_marker(stopping_module, "_applied/1", written=written)
-        with stop, pytest.raises(StreamingQueryException, match=Stopped.__name__):
+    with stop_at_marker(stopping_module, "_applied/1"), pytest.raises(StreamingQueryException, match="Stopped"):
+        job(spark, folder, str(tmp_path))
+    # The next run completes the second batch, on opening its table or in the stream, and stops before
+    # the stream has committed it. The third run is then handed a batch that is already applied.
+    with stop_at_marker(stopping_module, "_applied/1", written=True):
+        with pytest.raises((Stopped, StreamingQueryException), match="_applied/1"):
             job(spark, folder, str(tmp_path))
     assert_matches_sql(job(spark, folder, str(tmp_path)), folder, job.__name__)
 
