@@ -30,13 +30,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Count one side of a join, and mark it for a broadcast if it is small or for a sort-merge join if not.
+def broadcast_if_small(side: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark one side of a join for a broadcast if it has few rows, and for a sort-merge join if not.
 
     Left alone, Spark judges by compressed file size, which understates repetitive keys many times
-    over. The side should be narrow and cheap to count, as a stored table is.
+    over. The side should be narrow and, unless its ``row_count`` is known, cheap to count.
     """
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side.hint("merge")
+    is_small = (side.count() if row_count is None else row_count) <= BROADCAST_ROWS
+    return F.broadcast(side) if is_small else never_broadcast(side)
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark one side of a join whose sides both grow with trade, so that it is always a sort-merge join."""
+    return side.hint("merge")
 
 
 def map_concurrently(

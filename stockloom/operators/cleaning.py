@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.execution import broadcast_if_small, materialize
+from stockloom.execution import broadcast_if_small, materialize, never_broadcast
 from stockloom.functions.arithmetic import is_true, or_zero
 from stockloom.operators.ordering import Ordering, number_rows, top_per_group
 from stockloom.sources import schemas
@@ -86,7 +86,7 @@ def rejected_sales(raw_sales: DataFrame) -> DataFrame:
         .when(F.col("quantity").isNull(), "missing_quantity")
         .when(F.col("quantity") < 0, "negative_quantity")
     )
-    judged = copies.join(firsts.hint("merge"), ["_key", "_share"])
+    judged = copies.join(never_broadcast(firsts), ["_key", "_share"])
     return judged.select(*raw_sales.columns, "first_ingest_order", reason.alias("reason")).dropna(subset="reason")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.execution import broadcast_if_small, materialize
+from stockloom.execution import broadcast_if_small, materialize, never_broadcast
 from stockloom.functions.aggregates import money_total
 from stockloom.functions.arithmetic import from_cents, or_zero, ratio, rounded_ratio, to_cents
 from stockloom.functions.dates import each_day, earliest_date, latest_date
@@ -69,7 +69,7 @@ def overlapping_promotions(promotions: DataFrame) -> DataFrame:
     joins_later = (F.col("date") > F.col("start_date")) | (F.col("joiner_id") > F.col("promotion_id"))
     overlap_end = F.least("end_date", "joiner_end")
     return (
-        running.join(starting.hint("merge"), _PRODUCT_DAY)
+        running.join(never_broadcast(starting), _PRODUCT_DAY)
         .where(joins_later)
         .select(
             F.least("promotion_id", "joiner_id").alias("overridden_id"),
@@ -135,7 +135,7 @@ def incremental_profit(promotions: DataFrame, sales: DataFrame, lookback_days: i
         return later - earlier
 
     figures = (
-        marks.join(_totals_before(marks, sales), _PRODUCT_DAY)
+        marks.join(never_broadcast(_totals_before(marks, sales)), _PRODUCT_DAY)
         .groupBy(*details)
         .agg(
             (F.datediff("end_date", "start_date") + 1).alias("promo_days"),

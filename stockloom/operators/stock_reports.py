@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.execution import never_broadcast
 from stockloom.functions.aggregates import mean_to_one_place, share_of_rows
 from stockloom.functions.arithmetic import or_zero, ratio, rounded_ratio
 from stockloom.functions.dates import around, latest_date
@@ -37,7 +38,7 @@ def overstocked_products(inventory: DataFrame, sales: DataFrame, limit: int = 15
     sold = sales.groupBy(*PAIR_DAY).agg(F.count("*").alias("sale_rows"), F.sum("quantity").alias("units"))
     weight, closing = F.coalesce("sale_rows", F.lit(1)), F.col("closing_stock")
     totals = (
-        inventory.join(sold.hint("merge"), list(PAIR_DAY), "left")
+        inventory.join(never_broadcast(sold), list(PAIR_DAY), "left")
         .groupBy("product_id")
         .agg(
             F.sum(closing * weight).alias("stock"),

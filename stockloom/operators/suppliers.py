@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.execution import broadcast_if_small, materialize
+from stockloom.execution import broadcast_if_small, materialize, never_broadcast
 from stockloom.functions.aggregates import deviation_from_sums, sample_deviation, share_of_rows, sum_of_squares
 from stockloom.functions.arithmetic import ratio, rounded_ratio
 from stockloom.functions.dates import each_day, earliest_date, latest_date
@@ -75,7 +75,7 @@ def achieved_lead_times(orders: DataFrame, deliveries: DataFrame, suppliers: Dat
     """
     group, lead = ["supplier_id", "quarter_start"], F.col("lead")
     frequencies = (
-        orders.join(deliveries.select("order_id", "actual_date"), "order_id")
+        orders.join(never_broadcast(deliveries.select("order_id", "actual_date")), "order_id")
         .withColumn("lead", F.datediff("actual_date", "order_date"))
         .where(lead >= 0)
         .groupBy("supplier_id", F.trunc("order_date", "quarter").alias("quarter_start"), lead)
@@ -108,7 +108,7 @@ def late_delivery_stockouts(orders: DataFrame, deliveries: DataFrame, inventory:
     late = materialize(
         orders.select("order_id", "supplier_id", *PAIR)
         .where(all_present("supplier_id", *PAIR))
-        .join(overdue.select("order_id", "promised_date", "actual_date"), "order_id")
+        .join(never_broadcast(overdue.select("order_id", "promised_date", "actual_date")), "order_id")
     )
     totals = late.groupBy("supplier_id").agg(
         F.count("*").alias("late_deliveries"), F.sum(F.datediff("actual_date", "promised_date")).alias("days_late")
@@ -121,7 +121,7 @@ def late_delivery_stockouts(orders: DataFrame, deliveries: DataFrame, inventory:
     )
     harm = (
         waits.withColumn("date", each_day("first_day", "last_day"))
-        .join(inventory.where(F.col("stockout_flag")).select(*PAIR_DAY).hint("merge"), list(PAIR_DAY))
+        .join(never_broadcast(inventory.where(F.col("stockout_flag")).select(*PAIR_DAY)), list(PAIR_DAY))
         .groupBy("supplier_id")
         .agg(
             F.count_distinct("order_id").alias("deliveries_with_stockout"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockloom.execution import broadcast_if_small, materialize
+from stockloom.execution import broadcast_if_small, materialize, never_broadcast
 from stockloom.functions.aggregates import money_total
 from stockloom.functions.arithmetic import is_true, or_zero
 from stockloom.functions.csv_fields import parse_field, split_fields
@@ -127,7 +127,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = _cells(first_per_key(lines.where(is_header), ["file_name"], ["line_id"]))
     has_values = is_true(F.col("value_count") > 0)
     choices = [F.when(has_values & F.col(f"fits_{name}"), name) for name in _INFERABLE_TYPES]
-    return headers.join(profiles.hint("merge"), cell, "left").select(
+    return headers.join(never_broadcast(profiles), cell, "left").select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         value.alias("column_name"),

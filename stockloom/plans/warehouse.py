@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.execution import map_concurrently, materialize
@@ -145,20 +145,25 @@ def _load_table(data: RetailData, name: str, parents: Mapping[str, DataFrame], f
 
 
 def _count_outcomes(loads: Mapping[str, _Load]) -> DataFrame:
-    def size(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
-
-    kind = F.col("reject_kind")
-    counts = {
-        name: load.rejected.agg(
-            size(load.offered).alias("input_rows"),
-            F.count_if(kind == constraints.BROKEN_RULE).alias("rule_rejects"),
-            F.count_if(kind == constraints.MISSING_PARENT).alias("reference_rejects"),
-            size(load.loaded).alias("loaded_rows"),
-        )
-        for name, load in loads.items()
+    outcomes = {
+        "input_rows": "offered",
+        "rule_rejects": constraints.BROKEN_RULE,
+        "reference_rejects": constraints.MISSING_PARENT,
+        "loaded_rows": "loaded",
     }
-    return stack_named(counts, "table_name")
+
+    def tally_marks(load: _Load) -> DataFrame:
+        keeps_empty_table_listed = load.loaded.sparkSession.range(1, numPartitions=1).select(F.lit("listed"))
+        return (
+            load.rejected.select(F.col("reject_kind").alias("outcome"))
+            .union(load.offered.select(F.lit("offered")))
+            .union(load.loaded.select(F.lit("loaded")))
+            .union(keeps_empty_table_listed)
+        )
+
+    marks = stack_named({name: tally_marks(load) for name, load in loads.items()}, "table_name")
+    counts = (F.count_if(F.col("outcome") == outcome).alias(column) for column, outcome in outcomes.items())
+    return marks.groupBy("table_name").agg(*counts)
 
 
 def _layout_of(name: str) -> Layout | None:

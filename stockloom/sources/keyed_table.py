@@ -82,9 +82,9 @@ class KeyedTable:
 
     def _join_nearby(self, keyed: DataFrame, how: str) -> DataFrame:
         """Join ``keyed`` to the stored rows of just the partitions that its keys fall in."""
-        touched = [row[0] for row in keyed.select(self._layout.value).distinct().collect()]
-        nearby = read_stored(self._spark, self._rows, self._schema, self._layout, touched)
-        keys = broadcast_if_small(keyed.select(*self._keys))
+        touched = dict(keyed.groupBy(self._layout.value).count().collect())
+        nearby = read_stored(self._spark, self._rows, self._schema, self._layout, touched.keys())
+        keys = broadcast_if_small(keyed.select(*self._keys), sum(touched.values()))
         return nearby.join(keys, same_key(nearby, keys, self._keys), how)
 
     def _is_new(self) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stockloom.execution import broadcast_if_small, never_broadcast
 from stockloom.functions.arithmetic import or_zero
 from stockloom.functions.dates import earliest_date
 from stockloom.functions.keys import all_present
@@ -48,7 +49,7 @@ class StockAlerts:
     """An alert whenever a pair's stock falls below its reorder point, becomes excessive or recovers."""
 
     def __init__(self, spark: SparkSession, path: str, policy: DataFrame, buckets: int = 8):
-        self._thresholds = policy.select(*PAIR, "reorder_point").where(all_present("reorder_point"))
+        self._thresholds = broadcast_if_small(policy.select(*PAIR, "reorder_point").where(all_present("reorder_point")))
         self._alerts = BatchLog(spark, f"{path}/alerts", _ALERTS)
         self._statuses = KeyedTable(spark, f"{path}/statuses", _STATUSES, PAIR, by_bucket("store_id", buckets))
 
@@ -77,7 +78,7 @@ class StockAlerts:
         return (
             inventory.where(all_present("closing_stock"))
             .join(self._thresholds, list(PAIR))
-            .join(self._statuses.read(), list(PAIR), "left")
+            .join(never_broadcast(self._statuses.read()), list(PAIR), "left")
             .withColumns({"stock_status": status, "previous_status": previous})
             .where(F.col("stock_status") != F.col("previous_status"))
         )

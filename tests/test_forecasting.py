@@ -98,6 +98,16 @@ def test_a_reloaded_model_scores_each_next_day_as_the_original_would(spark, smal
     assert_same_rows(rows_of(scored, "product_id", "forecast_date", "forecast_demand"), expected)
 
 
+def test_only_the_feature_that_explains_demand_is_important(spark):
+    noise = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(7)) for name in features.FEATURES}
+    rows = spark.range(500).withColumns(noise)
+    rows = rows.selectExpr("*", "id AS product_id", "id AS date", "9 * lag_7 AS quantity")
+    first, *others = boosting.feature_importance(boosting.fit_boosted(rows, FEW_TREES), rows).collect()
+    assert (first.feature, first.importance, first.rank_no) == ("lag_7", 1, 1)
+    assert first.mae_increase > 9
+    assert {(row.importance, row.mae_increase) for row in others} == {(0, 0)}
+
+
 def test_one_training_row_is_enough_for_a_model(spark):
     records = [("A", date, 4) for date in [*range(1, 32), 91]]
     scored = boosting.forecast_next_day(fit(spark, records), frame(spark, DAILY, records))
