@@ -56,6 +56,15 @@ def clean_sales(raw_sales: DataFrame) -> DataFrame:
     return fill_defaults(first_per_key(raw_sales, SALE_KEY, ["ingest_order"]).where(is_valid_sale()))
 
 
+def cluster_by_product(sales: DataFrame) -> DataFrame:
+    """Arrange sales for storing, with each product's rows together. A very large product is still split.
+
+    Cleaning scatters a product's rows over all tasks. Once they are together again, a total per
+    product or pair is nearly complete before its shuffle, which then moves almost nothing.
+    """
+    return sales.hint("rebalance", "product_id").sortWithinPartitions("product_id", "store_id", "date")
+
+
 def rejected_sales(raw_sales: DataFrame) -> DataFrame:
     """Every raw row that ``clean_sales`` drops, with its ``first_ingest_order`` and a ``reason``.
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.execution import materialize
-from stockloom.operators.cleaning import clean_sales
+from stockloom.operators.cleaning import clean_sales, cluster_by_product
 from stockloom.sources.folders import read_marker, write_marker
 from stockloom.sources.schemas import RAW_SALES
 from stockloom.sources.tables import input_signature, read_stored, read_table, write_table
@@ -60,7 +60,7 @@ class RetailData:
     def keep_clean_sales(self) -> None:
         """Store the clean sales beside the raw tables, for all jobs to read until the raw sales change."""
         signature = self._raw_signature()
-        write_table(clean_sales(self.raw_sales).sortWithinPartitions("date"), self._kept_sales)
+        write_table(cluster_by_product(clean_sales(self.raw_sales)), self._kept_sales)
         write_marker(self.spark, f"{self._kept_sales}/{_MADE_FROM}", signature)
 
     @cached_property

@@ -96,15 +96,17 @@ def incremental_sales_merge(
 ) -> DataFrame:
     """Merge the till feed into stored clean sales and daily store totals, one period of arrivals at a time.
 
-    A batch is known by the last day of arrival in it. Running again into the same folder skips the
-    batches that were applied, and merges again a period that has gained days since.
+    A batch is known by its period and its number of rows. Running again into the same folder skips
+    the batches that were applied, and merges again a period that has gained rows since.
     """
     raw_sales = RetailData(spark, data_dir).raw_sales
     aggregates = [*sales_totals(), F.max("load_date").alias("last_load_date")]
     totals = DailySalesTotals(spark, f"{output_folder(spark, output_dir)}/store_totals", "store_id", aggregates)
-    periods = raw_sales.groupBy(F.trunc("load_date", period)).agg(F.min("load_date"), F.max("load_date"))
-    for _, first_day, last_day in sorted(periods.collect()):
-        totals.merge(int(f"{last_day:%Y%m%d}"), raw_sales.where(F.col("load_date").between(first_day, last_day)))
+    first, last = F.min("load_date"), F.max("load_date")
+    identity = F.shiftrightunsigned(F.xxhash64(first, last, F.count("*")), 1)
+    batches = raw_sales.groupBy(F.trunc("load_date", period)).agg(first, last, identity)
+    for _, first_day, last_day, batch_no in sorted(batches.collect()):
+        totals.merge(batch_no, raw_sales.where(F.col("load_date").between(first_day, last_day)))
     return totals.read()
 
 

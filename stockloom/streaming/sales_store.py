@@ -54,10 +54,12 @@ class SalesStore:
         arrivals = raw_sales.withColumn("batch_no", F.lit(batch_no).cast("long"))
         contenders = arrivals.unionByName(known, allowMissingColumns=True)
         self._append(first_per_key(contenders, SALE_KEY, ["ingest_order", batch == batch_no]).where(batch == batch_no))
+        # In a feed that follows ingest_order no stored row is later than this batch, and nothing is exposed.
         exposed = known.where(F.col("ingest_order") > min(first_arrivals.values()))
         if not exposed.isEmpty():
-            added = self._first_copies(dates).where(batch == batch_no)
-            self.superseded.append(batch_no, exposed.join(added, same_key(exposed, added, SALE_KEY), "left_semi"))
+            rivals = self._first_copies(dates)
+            is_beaten = [*same_key(exposed, rivals, SALE_KEY), rivals.ingest_order < exposed.ingest_order]
+            self.superseded.append(batch_no, exposed.join(rivals, is_beaten, "left_semi"))
         write_marker(self._spark, marker)
         return dates
 

@@ -10,7 +10,7 @@ from stockloom.streaming import sales_store
 from stockloom.streaming.replay import Feed, replay
 from stockloom.streaming.sales_store import DailySalesTotals
 from stockloom.streaming.stock import StockBalances
-from tests.support import Stopped, assert_matches_sql, day, frame, rows_of, sale, stop_at_marker
+from tests.support import Stopped, assert_matches_sql, day, frame, rows_of, sale, stop_at_marker, write_tables
 
 
 @pytest.mark.parametrize(
@@ -48,6 +48,13 @@ def test_an_incremental_merge_resumes_and_can_be_repeated(spark, data_folders, t
     assert_matches_sql(stored.read(), folder, "first_valid_sales")
 
 
+def test_rows_that_join_a_merged_day_are_picked_up_by_the_next_run(spark, tmp_path):
+    for arrived in ([sale(1)], [sale(1), sale(2)]):
+        folder = write_tables(tmp_path / "data", fact_sales_raw=arrived)
+        totals = warehouse.incremental_sales_merge(spark, folder, str(tmp_path))
+        assert rows_of(totals, "sale_rows") == [(len(arrived),)]
+
+
 def test_an_earlier_invalid_copy_that_comes_late_withdraws_a_sale_and_its_total(spark, tmp_path):
     totals = DailySalesTotals(spark, str(tmp_path), "store_id", sales_totals())
     first_batch = [sale(5, transaction_id=1), sale(6, store_id="S2")]
