@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockloom.sources.folders import claim_output
+
 # RFC 4180: quotes are escaped by doubling, and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads a quoted empty field as null unless its text for null is something else. These two
 # code points are Unicode noncharacters, which are not used in exchanged text.
-_UNUSED_TEXT = "﷐﷯"
+_UNUSED_TEXT = "\ufdd0\ufdef"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
@@ -33,6 +35,7 @@ def read_csv_inferred(spark: SparkSession, path: str, date_columns: Sequence[str
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a folder of CSV files, replacing an earlier export, and return them as read back."""
+    claim_output(rows.sparkSession, path)
     rows.write.csv(path, mode="overwrite", lineSep="\n", **_DIALECT)
     return read_export(rows.sparkSession, path, rows.schema)
 

@@ -57,6 +57,20 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Note beside ``path`` that it is an output of this library, which later runs may replace.
+
+    Replacing an output empties its folder first, so anything else that already lies there is refused.
+    """
+    file_system, location = _locate(spark, path)
+    claim = f"{file_system.makeQualified(location).getParent()}/_outputs/{location.getName()}"
+    if exists(spark, claim):
+        return
+    if file_system.exists(location) and len(file_system.listStatus(location)) > 0:
+        raise FileExistsError(f"{path} was not written by stockloom, so it will not be replaced")
+    write_marker(spark, claim)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)

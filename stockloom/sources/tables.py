@@ -13,7 +13,7 @@ from stockloom.functions.aggregates import fingerprint
 from stockloom.functions.keys import is_among
 from stockloom.sources import schemas
 from stockloom.sources.csv_files import read_csv
-from stockloom.sources.folders import exists, is_complete, mark_complete
+from stockloom.sources.folders import claim_output, exists, is_complete, mark_complete
 
 # Only these tables hold free text. The others can be split at line ends when they come as CSV.
 _FREE_TEXT_TABLES = {"dim_supplier", "dim_store", "dim_product", "fact_promotions", "landing_lines"}
@@ -97,6 +97,7 @@ def write_table(
     Nothing is shuffled: each task writes a file for every partition that it holds. Rows in order of
     arrival are nearly in order of date already; others should first pass through ``layout.gather``.
     """
+    claim_output(rows.sparkSession, path)
     if layout is None:
         rows.write.parquet(path, mode="overwrite")
     else:

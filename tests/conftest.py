@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from stockloom.plans.forecasting import demand_forecast
 from stockloom.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import sample_folder, write_tables
@@ -40,6 +42,27 @@ def data_folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="session")
+def full_size_training(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Future[str]]:
+    """The coming output folder of a demand forecast with the default settings on the sample tables."""
+    folder = str(tmp_path_factory.mktemp("forecast"))
+
+    def train() -> str:
+        demand_forecast(spark, sample_folder("sf0.01"), folder)
+        return folder
+
+    pool = ThreadPoolExecutor(1)
+    yield pool.submit(train)
+    pool.shutdown(wait=False)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_training_early(request: pytest.FixtureRequest) -> None:
+    """Training takes minutes but little of the machine, so it runs beside the tests that come before its own."""
+    if any("full_size_training" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("full_size_training")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for the length of one test."""

@@ -14,13 +14,13 @@ LARGEST_INT = 2**31 - 1
 LAST_DAY = 420
 
 # The last two ids of each kind sort differently by code point than by UTF-16 unit.
-STORES = ["S1", "S2", "s2", "", 'S,"3"', "SＡ", "S\U0001f600"]
-PRODUCTS = ["P1", "P2", "P3", "P4", "P5", "P1 ", " P\r\n6", "P\\", "P-far-too-long", "PＡ", "P\U0001f600"]
+STORES = ["S1", "S2", "s2", "", 'S,"3"', "S\uff21", "S\U0001f600"]
+PRODUCTS = ["P1", "P2", "P3", "P4", "P5", "P1 ", " P\r\n6", "P\\", "P-far-too-long", "P\uff21", "P\U0001f600"]
 SUPPLIERS = ["V1", "V2", "V3", "V4", "V5", ""]
-PROMOTIONS = [f"M{number}" for number in range(40)] + ["MＡ", "M\U0001f600"]
+PROMOTIONS = [f"M{number}" for number in range(40)] + ["M\uff21", "M\U0001f600"]
 
-_BROKEN_FIELDS = ['"1,250"', "1e3", "+1", " 1", "1.", ".5", "-", "١", "2147483648", "9" * 45, "10.00", "yes", "1\n"]
-_BROKEN_FIELDS += ['"open', 'in"side', '"a"b', "2024-02-30", "2024-1-5", "0000-01-01", "9.99995", "a,b"]
+_BROKEN_FIELDS = ['"1,250"', "1e3", "+1", " 1", "1.", ".5", "-", "\u0661", "2147483648", "9" * 45, "10.00"]
+_BROKEN_FIELDS += ["yes", "1\n", '"open', 'in"side', '"a"b', "2024-02-30", "2024-1-5", "0000-01-01", "9.99995", "a,b"]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list]:

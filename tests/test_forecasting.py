@@ -128,56 +128,3 @@ def test_model_jobs_cope_with_odd_tables_and_give_no_rows_without_training_data(
     odd, empty = (job(spark, data_folders[tables], settings=FEW_TREES) for tables in ("odd", "empty"))
     assert odd.dtypes == empty.dtypes
     assert (odd.isEmpty(), empty.isEmpty()) == (False, True)
-
-
-@pytest.fixture(scope="module")
-def output(spark, data_folders, tmp_path_factory):
-    """The output folder of one model with the default settings, trained on the sample tables."""
-    folder = str(tmp_path_factory.mktemp("forecast"))
-    forecasting.demand_forecast(spark, data_folders["sample"], folder)
-    return folder
-
-
-@pytest.fixture
-def run(spark, data_folders, output, monkeypatch):
-    """Run a job that must find and load the full-size model."""
-    monkeypatch.setattr(boosting, "fit_boosted", lambda *_: pytest.fail("The saved model was not used"))
-    return lambda job: job(spark, data_folders["sample"], output)
-
-
-def test_the_full_size_model_beats_the_moving_average_and_reports_its_error(spark, run, output):
-    models = {row.model_name: row for row in run(forecasting.forecast_model_comparison).collect()}
-    boosted, baseline = models["boosted_trees"], models["moving_average"]
-    reported = spark.read.csv(f"{output}/demand_forecast_metrics.csv", header=True, inferSchema=True).first()
-    assert len(models) == 3
-    assert boosted.scored_rows == boosted.test_rows == baseline.test_rows
-    assert boosted.improvement == pytest.approx(1 - boosted.wape / baseline.wape)
-    assert boosted.improvement > 0
-    assert (reported.mae, reported.rmse, reported.wape) == pytest.approx((boosted.mae, boosted.rmse, boosted.wape))
-
-
-def test_daily_tracking_adds_up_the_exported_forecasts(spark, run, output):
-    exported = spark.read.csv(f"{output}/demand_forecast.csv", header=True, inferSchema=True)
-    expected = exported.groupBy("date").agg(F.count("*"), F.sum("actual_demand"), F.sum("forecast_demand"))
-    tracked = run(forecasting.forecast_vs_actual_daily).where("model_name = 'boosted_trees'")
-    assert_same_rows(tracked.drop("model_name", "bias").collect(), expected.collect())
-
-
-def test_next_day_forecasts_stay_near_the_recent_level(run):
-    rows = run(forecasting.forecast_saved_model_scoring).collect()
-    distance = sum(abs(row.forecast_demand - row.roll_mean_7) for row in rows)
-    assert 0 < distance <= sum(row.roll_mean_7 for row in rows) / 2
-
-
-def test_two_weeks_ahead_is_no_worse_than_a_flat_forecast(run):
-    rows = run(forecasting.forecast_recursive_horizon).dropna().collect()
-    error = sum(abs(row.forecast_demand - row.actual_demand) for row in rows)
-    assert 0 < error <= 1.1 * sum(abs(row.flat_forecast - row.actual_demand) for row in rows)
-
-
-def test_importances_share_out_the_nine_features(run):
-    ranked = run(forecasting.forecast_feature_importance).orderBy("rank_no").collect()
-    shares = [row.importance for row in ranked]
-    assert {row.feature for row in ranked} == set(features.FEATURES)
-    assert shares == sorted(shares, reverse=True)
-    assert sum(shares) == pytest.approx(1)

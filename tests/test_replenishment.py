@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from stockloom.operators import allocation, decisions, policy, price_search, scenarios
@@ -85,6 +85,7 @@ CENTS = st.one_of(st.integers(1, 8), st.integers(1, 10**7)).map(lambda cents: ce
     st.lists(st.tuples(CENTS, CENTS, st.integers(0, 10**6)), max_size=14),
     st.builds(Limits, st.integers(1, 10**8), st.integers(1, 10**6)),
 )
+@example([(19.99, 6.01, 10**13), (20.31, 6.1, 10**12), (0.07, 0.03, 10**13)], Limits(37, 3))
 def test_price_search_proves_the_brute_force_optimum(offers, limits):
     cost, margin, most = np.array(offers, float).reshape(-1, 3).T
 

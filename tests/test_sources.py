@@ -23,12 +23,22 @@ READINGS = schemas.schema_of(date=schemas.DATE, name=schemas.TEXT, value=schemas
 
 def test_csv_export_round_trips_any_text_and_replaces_earlier_output(spark, tmp_path):
     texts = ["".join(parts) for length in range(4) for parts in itertools.product('a ,"\\\n\r#é', repeat=length)]
-    texts += [None, "NULL", "﻿marked", "\x00", "\t", "x" * 20_000]
+    texts += [None, "NULL", "\ufeffmarked", "\x00", "\t", "x" * 20_000]
     rows = frame(spark, "first string, n int, last string", [(text, n, text) for n, text in enumerate(texts)])
     export_csv(rows.limit(5), str(tmp_path / "out"))
     assert rows_of(export_csv(rows, str(tmp_path / "out"))) == rows_of(rows)
 
 
+@pytest.mark.parametrize("write", [export_csv, write_table])
+@pytest.mark.parametrize("target", ["mine", "mine/notes.txt"])
+def test_writers_refuse_to_replace_what_they_did_not_write(spark, tmp_path, write, target):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "mine" / "notes.txt").read_text() == "keep"
+
+
 def test_input_tables_can_be_csv_files(spark, tmp_path):
     lines = [INVENTORY_HEADER, "2024-01-02,S1,P1 ,5,,2,3,True", '"2024-01-03","S1","P,2","5","","2","3","False"']
     (tmp_path / "fact_inventory.csv").write_text("\r\n".join(lines))
