@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, query the loaded star in SQL, and prepare a data folder."""
+"""The command line: list and run jobs, query the loaded star in SQL, try a scenario, and prepare a data folder."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from stockloom.jobs import AREAS, JOBS, accepts, jobs_of
 from stockloom.operators.allocation import DEFAULT_LIMITS
 from stockloom.operators.boosting import DEFAULT_SETTINGS, BoostingSettings
 from stockloom.operators.price_search import Limits
+from stockloom.operators.scenarios import SETTING_RANGES, USUAL_SETTINGS, score_scenarios, single_scenario
 from stockloom.plans.data import RetailData
 from stockloom.plans.uploads import import_sales_files
 from stockloom.plans.warehouse import publish_star
@@ -56,6 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     sql.set_defaults(command=_run_sql)
 
+    whatif = commands.add_parser("whatif", parents=[on_data], help="project one product under one scenario")
+    whatif.add_argument("product", help="the product's id")
+    for name, usual in USUAL_SETTINGS.items():
+        lowest, highest = SETTING_RANGES[name]
+        flag = f"--{name.replace('_', '-')}"
+        whatif.add_argument(flag, type=type(usual), default=usual, help=f"{lowest} to {highest}; usually {usual}")
+    whatif.set_defaults(command=_try_scenario)
+
     importer = commands.add_parser("import-sales", parents=[on_data], help="make the raw sales table from CSV files")
     importer.add_argument("source", help="a sales CSV file, or a folder of them")
     importer.set_defaults(command=lambda options: import_sales_files(_session(options), options.source, options.data))
@@ -111,3 +120,15 @@ def _run_sql(options: argparse.Namespace) -> None:
     spark = _session(options)
     publish_star(spark, options.star)
     spark.sql(options.statement).show(options.show, truncate=False)
+
+
+def _try_scenario(options: argparse.Namespace) -> None:
+    data = RetailData(_session(options), options.data)
+    try:
+        scenario = single_scenario(data.spark, **{name: getattr(options, name) for name in USUAL_SETTINGS})
+    except ValueError as implausible:
+        raise SystemExit(str(implausible)) from None
+    sales, product = (rows.where(rows.product_id == options.product) for rows in (data.sales, data.products))
+    if product.isEmpty():
+        raise SystemExit(f"There is no product {options.product!r}")
+    score_scenarios(sales, product, scenario).show(truncate=False, vertical=True)

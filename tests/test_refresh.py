@@ -83,6 +83,19 @@ def test_the_command_line_runs_a_job_on_exported_csv_tables(spark, tmp_path, cap
     assert_matches_sql(spark.read.parquet(str(tmp_path / "results/category_growth.parquet")), folder, "category_growth")
 
 
+def test_the_command_line_tries_a_scenario_on_one_product(spark, tmp_path, capsys):
+    products = [{"product_id": name, "cost_price": 60, "selling_price": 100} for name in ("P1", "P2")]
+    folder = write_tables(tmp_path, dim_product=products, fact_sales_raw=[sale(n, quantity=n) for n in (8, 10, 12)])
+    cli.main(["whatif", "P1", "--data", folder, "--discount", "0", "--demand-growth", "0.5"])
+    printed = capsys.readouterr().out
+    assert "monthly_profit  | 18000.0" in printed
+    assert "P2" not in printed
+    with pytest.raises(SystemExit, match="discount must be from"):
+        cli.main(["whatif", "P1", "--data", folder, "--discount", "0.9"])
+    with pytest.raises(SystemExit, match="no product"):
+        cli.main(["whatif", "P3", "--data", folder])
+
+
 def test_the_command_line_and_the_readme_list_every_job(capsys):
     cli.main(["list"])
     listing, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()

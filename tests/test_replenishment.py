@@ -19,17 +19,20 @@ CANDIDATES = "store_id string, product_id string, cost_price decimal(12,2), unit
 
 
 def best_margin_by_brute_force(offers, limits):
-    """The least value of the dual over every vertex: each crossing of two offers' break-even lines or the axes."""
-    cost, margin, most = np.array(offers, float).reshape(-1, 3).T
-    vertices = [(0, 0), *((m / c, 0) for c, m in zip(cost, margin)), *((0, m) for m in margin)]
-    for (c1, m1), (c2, m2) in itertools.combinations(set(zip(cost, margin)), 2):
-        if c1 != c2:
-            vertices.append(((m1 - m2) / (c1 - c2), (c1 * m2 - c2 * m1) / (c1 - c2)))
-    return min(
-        money * limits.budget + space * limits.capacity + most @ np.maximum(margin - money * cost - space, 0)
-        for money, space in vertices
-        if money >= 0 and space >= 0
-    )
+    """The least value of the dual over every vertex: each crossing of two offers' break-even lines or the axes.
+
+    Prices are in whole cents over a common divisor, so an offer that breaks even has a surplus of exactly 0.
+    """
+    cost, margin = (np.array([round(offer[part] * 100) for offer in offers], dtype=object) for part in (0, 1))
+    most, lines = np.array([offer[2] for offer in offers], float), sorted(set(zip(cost, margin)), reverse=True)
+    vertices = [(0, 0, 1), *((m, 0, c) for c, m in lines), *((0, m, 1) for _, m in lines)]
+    vertices += [(m1 - m2, c1 * m2 - c2 * m1, c1 - c2) for (c1, m1), (c2, m2) in itertools.combinations(lines, 2)]
+
+    def bound(money, space, divisor):
+        surplus = np.maximum(margin * divisor - money * cost - space, 0).astype(float)
+        return (money * 100 * limits.budget + space * limits.capacity + most @ surplus) / (100 * divisor)
+
+    return min(bound(*vertex) for vertex in vertices if min(vertex) >= 0 and vertex[2] > 0)
 
 
 def offers_of(plan):
