@@ -85,10 +85,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small file that records a step of a job."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
