@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm.languages import fit_languages, label_languages
+from stockloom.llm.mixing import mix_sources
+from stockloom.llm.near_duplicates import jaccard_join
+from stockloom.llm.ngram_scores import score_documents
 from stockloom.llm.packing import pack_documents
 from stockloom.llm.quality import assess_quality, trusted_documents
+from stockloom.llm.repeats import find_repeats
+from stockloom.llm.runtime import store
+from stockloom.llm.sharding import assign_shards, content_links
 from stockloom.llm.token_store import read_token_store, write_token_store
 from stockloom.llm.tokenization import word_vocabulary
+from stockloom.operators.ordering import number_rows
 from stockloom.sources.folders import output_folder
 
+SOURCE_WEIGHTS = (3, 1, 2)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -23,6 +32,13 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def source_weights(documents: DataFrame) -> DataFrame:
+    """``SOURCE_WEIGHTS`` dealt in turn to the sources, in code point order with null last."""
+    sources = number_rows(store(documents.select("source").distinct()), [F.asc_nulls_last("source")], "number")
+    turn = ((F.col("number") - 1) % len(SOURCE_WEIGHTS)).cast("int")
+    return sources.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language and language spans of every document. A fifth of the ids is ``held_out`` of the training."""
     documents = read_documents(spark, data_dir)
@@ -31,6 +47,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where a link is a Jaccard similarity of 0.75 on 5-word shingles."""
+    return jaccard_join(read_documents(spark, data_dir))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and a verdict for every document, trusting those that are labelled good and not toxic."""
     documents = read_documents(spark, data_dir)
@@ -40,14 +61,45 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice or more, and a digest of the rest."""
+    marked = find_repeats(read_documents(spark, data_dir))
+    return marked.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_documents(spark, data_dir), word_vocabulary())
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus takes from each document, with no source used more than twice."""
+    documents = read_documents(spark, data_dir)
+    return mix_sources(documents, source_weights(documents)).taken()
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the word trigrams of all other documents predict each document."""
+    return score_documents(read_documents(spark, data_dir))
+
+
 def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as a token store, and list each document's place and checksum as read back from the files."""
     folder = output_folder(spark, output_dir)
     write_token_store(read_documents(spark, data_dir), folder, word_vocabulary())
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of nearly equal bytes that keep copies and near copies together."""
+    documents = read_documents(spark, data_dir)
+    return assign_shards(documents, content_links(documents)).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
