@@ -121,7 +121,7 @@ class _MetricJoin:
             oversized = self._oversized(members)
             fitting = members.join(oversized, "region", "left_anti")
             tasks.append(fitting.select("region", "node", "is_probe", F.lit(True).alias("is_target")))
-            stalled, divisible = oversized.where("is_stalled"), oversized.where("NOT is_stalled")
+            stalled, divisible = oversized.where("is_stalled"), oversized.where("NOT is_stalled AND probes > 0")
             if not stalled.isEmpty():
                 crowds = store(members.join(stalled, "region"))
                 tasks.append(self._tiles(crowds))
