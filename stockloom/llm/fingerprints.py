@@ -115,7 +115,9 @@ def difference(old_summary: Column, new_summary: Column, width: int = WIDTH) ->
     def compare(old: Column, new: Column) -> Column:
         def attempt(outcome: Column, retry: Column) -> Column:
             def decode_at(cells: Column) -> Column:
-                sketches = (F.when(retry == 0, text.sketch).otherwise(_sketch(text.digests, cells)) for text in (old, new))
+                sketches = (
+                    F.when(retry == 0, text.sketch).otherwise(_sketch(text.digests, cells)) for text in (old, new)
+                )
                 return F.struct(decode(*sketches, cells).alias("changes"), retry.alias("retries"))
 
             wider = F.call_function("shiftleft", F.lit(width).cast("long"), 2 * retry)

@@ -39,7 +39,7 @@ class LanguageModel:
     """Scripts by languages."""
 
     def word_scores(self, words: ScriptWords) -> np.ndarray:
-        """The log-likelihood of each distinct word in each language, or minus infinity where its script rules that out."""
+        """Each distinct word's log-likelihood in each language; minus infinity where its script rules that out."""
         by_letter = sum(self.log_likelihoods.take(features, axis=0) for features in words.features())
         # Overlapping n-grams of several lengths tell the same thing several times.
         scores = np.add.reduceat(by_letter, words.feature_bounds()[:-1]) / LONGEST_NGRAM

@@ -197,7 +197,8 @@ class _MetricJoin:
         def join(region: pa.Table) -> pa.Table:
             return _join_region(region, space)
 
-        return tasks.join(self._sets, "node").groupBy("region").applyInArrow(join, "node long, other long, n_links long")
+        regions = tasks.join(self._sets, "node").groupBy("region")
+        return regions.applyInArrow(join, "node long, other long, n_links long")
 
 
 def _part() -> Column:
@@ -208,19 +209,19 @@ def _assign_to_cells(part: pa.Table, candidates: pa.Table, space: JaccardSpace,
     sets, pivots = Sets.of(part), space.pivots(Sets.of(candidates.sort_by("node")))
     common, union = sets.overlaps(pivots)
     is_core, is_probe = at_least(common, union, core_similarity), part["is_probe"].to_numpy()
-    return pa.concat_tables(
-        pa.table(
-            {
-                "region": pa.repeat(f"{part['region'][0].as_py()}/{cell}", len(part)),
-                "node": sets.nodes,
-                "size": sets.sizes,
-                "is_probe": is_probe & at_home,
-                "core_pivot": pa.array(np.full(len(part), pivots.nodes[cell]), mask=~is_core[:, cell] | (cell == OUTSIDE)),
-                "parent_probes": part["probes"],
-            }
-        ).filter(in_window)
-        for cell, at_home, in_window in space.cells(1 - common / union)
-    )
+    cells = []
+    for cell, at_home, in_window in space.cells(1 - common / union):
+        in_core = is_core[:, cell] & (cell != OUTSIDE)
+        columns = {
+            "region": pa.repeat(f"{part['region'][0].as_py()}/{cell}", len(part)),
+            "node": sets.nodes,
+            "size": sets.sizes,
+            "is_probe": is_probe & at_home,
+            "core_pivot": pa.array(np.full(len(part), pivots.nodes[cell]), mask=~in_core),
+            "parent_probes": part["probes"],
+        }
+        cells.append(pa.table(columns).filter(in_window))
+    return pa.concat_tables(cells)
 
 
 def _join_region(region: pa.Table, space: JaccardSpace) -> pa.Table:

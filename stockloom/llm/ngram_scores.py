@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.columns import ids_and_texts
-from stockloom.llm.kernels.arrays import from_binary, order_of, owners_of, run_bounds, small_batches, to_binary, to_lists
+from stockloom.llm.kernels.arrays import (
+    from_binary,
+    order_of,
+    owners_of,
+    run_bounds,
+    small_batches,
+    to_binary,
+    to_lists,
+)
 from stockloom.llm.kernels.words import chain, hash_buckets, split_words
 from stockloom.llm.runtime import ship_package, store
 

@@ -53,7 +53,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 4096, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to full length, its ``n_tokens``, and its documents and their offsets."""
+    """One row per sequence: its padded ``ids``, its ``n_tokens``, and its documents and their offsets."""
     gathered = pieces.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
         F.sum("length").alias("n_tokens"),

@@ -16,7 +16,7 @@ RECORD_BYTES = 16
 def assign_shards(
     documents: DataFrame, links: DataFrame, shards: int = 40, slack: float = 0.02, passes: int = 4
 ) -> DataFrame:
-    """Place every document in a shard by balanced label propagation over ``links`` (``doc_id``, ``other_id``, ``weight``).
+    """Place documents in shards by balanced label propagation over ``links`` (``doc_id``, ``other_id``, ``weight``).
 
     Documents start in the order of a hash of their text, cut into equal shares of bytes, so every shard
     begins within one document of the mean. In each pass, a document asks for the shard to which it has
@@ -43,7 +43,8 @@ def assign_shards(
         if requests.isEmpty():
             break
         moves = _grant(requests.where(_has_turn(number)), placed, mean, slack)
-        placed = store(placed.join(moves, "node", "left").withColumn("shard", F.coalesce("wanted", "shard")).drop("wanted"))
+        moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("wanted", "shard"))
+        placed = store(moved.drop("wanted"))
     counted = running_totals(placed, ["node"], {"count": F.lit(1)}, within=["shard"])
     return counted.select("doc_id", "size", "text_crc32", "shard", (F.col("count") - 1).alias("slot"))
 

@@ -69,7 +69,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document with its ``start`` in the store and its ``ids`` as little-endian unsigned 32-bit integers."""
+    """Every stored document with its ``start`` in the store, and its ``ids`` as little-endian 32-bit integers."""
     ship_package(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = read_manifest(spark, folder).select("file", "start").repartition(tasks, "file")

@@ -2,7 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from stockloom.llm.fingerprints import WIDTH, add_fingerprints, compare_versions, decode, paragraph_digest, parse_fingerprint
+from stockloom.llm.fingerprints import (
+    WIDTH,
+    add_fingerprints,
+    compare_versions,
+    decode,
+    paragraph_digest,
+    parse_fingerprint,
+)
 from tests.llm.support import assert_no_python, corpus, odd_rows, words
 from tests.support import frame, rows_of
 
@@ -43,8 +50,10 @@ def test_differences_of_any_size_are_recovered_exactly(spark):
 
 def test_stored_fingerprints_alone_give_a_small_difference_and_admit_a_large_one(spark):
     documents = corpus(spark, enumerate([lines(0, 500), lines(1, 502), lines(300, 900)]))
-    old, near, far = (parse_fingerprint(F.lit(row[1])) for row in rows_of(add_fingerprints(documents), "doc_id", "fingerprint"))
-    expected = [F.struct(paragraph_digest(F.lit(f"paragraph {n}")), F.lit(sign)) for n, sign in ((0, 1), (500, -1), (501, -1))]
+    stored = rows_of(add_fingerprints(documents), "doc_id", "fingerprint")
+    old, near, far = (parse_fingerprint(F.lit(text)) for _, text in stored)
+    signs = {"paragraph 0": 1, "paragraph 500": -1, "paragraph 501": -1}
+    expected = [F.struct(paragraph_digest(F.lit(text)), F.lit(sign)) for text, sign in signs.items()]
     small, large, *changes = spark.range(1).select(decode(old, near), decode(old, far), *expected).first()
     assert sorted(small) == sorted(changes)
     assert large is None

@@ -6,7 +6,6 @@ import string
 from fractions import Fraction
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,7 +33,7 @@ def all_pairs_join(rows, width=5, threshold=Fraction(3, 4)):
             if groups[one] != groups[other]:
                 groups = [groups[one] if group == groups[other] else group for group in groups]
     ids = [[row[0] for row, other in zip(rows, groups) if other == group and row[0] is not None] for group in groups]
-    return [(row[0], len(own), min(group, default=None), count) for row, own, group, count in zip(rows, sets, ids, links)]
+    return [(row[0], len(sets[n]), min(ids[n], default=None), links[n]) for n, row in enumerate(rows)]
 
 
 def crowded_rows():
@@ -75,7 +74,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_odd_rows_match_all_pairs_under_other_settings(spark):
     rows = [*odd_rows(), (None, edited(prose("twice", 80), 0, 9)), (None, "one")]
-    assert_same_rows(jaccard_join(corpus(spark, rows), Similarity(2, 0.6)).collect(), all_pairs_join(rows, 2, Fraction(3, 5)))
+    joined = jaccard_join(corpus(spark, rows), Similarity(shingle_words=2, threshold=0.6))
+    assert_same_rows(joined.collect(), all_pairs_join(rows, 2, Fraction(3, 5)))
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -93,7 +93,8 @@ def test_pivots_and_windows_find_each_link_once(seed, universe, threshold):
     found = [(probes[row], targets[column]) for probes, targets, linked in cells for row, column in np.argwhere(linked)]
     pairs = itertools.product(range(90), repeat=2)
     assert len(cells) > 1
-    assert sorted(found) == [(a, b) for a, b in pairs if len(plain[a] & plain[b]) >= threshold * len(plain[a] | plain[b])]
+    linked = [(a, b) for a, b in pairs if len(plain[a] & plain[b]) >= threshold * len(plain[a] | plain[b])]
+    assert sorted(found) == linked
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):

@@ -28,7 +28,8 @@ def in_line(pieces, sequence_length):
 def test_the_sample_corpus_is_packed_whole_and_neighbours_are_alike(spark, many_partitions):
     rows = {row[0]: row for row in sample_rows("sf0.01")}
     ids = dict(zip(rows, plain_ids(row[1] for row in rows.values())))
-    pieces, done = in_line(queries.sequence_packing(spark, sample_folder("sf0.01")).collect(), 4096), dict.fromkeys(rows, 0)
+    pieces = in_line(queries.sequence_packing(spark, sample_folder("sf0.01")).collect(), 4096)
+    done = dict.fromkeys(rows, 0)
     for piece in pieces:
         assert (piece.start, 4 * piece.doc_tokens) == (done[piece.doc_id], len(ids[piece.doc_id]))
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)])

@@ -60,10 +60,13 @@ def test_every_token_of_the_mix_is_packed(outputs):
     assert max(piece.sequence_id * 4096 + piece.offset + piece.length for piece in outputs[5]) == tokens
 
 
-@pytest.mark.parametrize(("rows", "packed_ids"), [([], set()), (odd_rows(), {None, 7, 8, 2**63 - 1})], ids=["empty", "odd"])
+@pytest.mark.parametrize(
+    ("rows", "packed_ids"), [([], set()), (odd_rows(), {None, 7, 8, 2**63 - 1})], ids=["empty", "odd"]
+)
 def test_the_whole_pipeline_on_odd_and_empty_tables(spark, tmp_path, rows, packed_ids):
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.sql("SELECT bigint(NULL) AS doc_id, 1 AS quality, int(NULL) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    labels = spark.sql("SELECT bigint(NULL) AS doc_id, 1 AS quality, int(NULL) AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == packed_ids
 
 

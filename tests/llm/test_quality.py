@@ -61,7 +61,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_word_pairs(spark):
     # Half as many trusted n-grams as raw ones. "a" is in both texts; "b" and "a b" are trusted; "c" and "a c" are not.
     shared, good, bad = math.log(2 / 1.5), math.log(2 / 1), math.log(1 / 1)
     scores = rows_of(assess_quality(documents, trusted, QualityRules(smoothing=1)), "doc_id", "score")
-    assert [score for _, score in scores] == pytest.approx([(shared + 2 * good) / 3, (shared + 2 * bad) / 3, None], abs=1e-6)
+    expected = [(shared + 2 * good) / 3, (shared + 2 * bad) / 3, None]
+    assert [score for _, score in scores] == pytest.approx(expected, abs=1e-6)
 
 
 def test_without_trusted_text_the_base_rules_decide_and_columns_are_untouched(spark):

@@ -69,10 +69,10 @@ def test_crowded_anchors_are_divided_without_changing_the_result(spark, length):
 def test_removal_leaves_whole_characters_and_drops_only_emptied_documents(spark):
     passage = prose("passage", 60)
     # The letters around the passage share their last and their first byte, so both cuts go through them.
-    documents = corpus(spark, [(1, f"one é{passage}é two"), (2, f"six ĩ{passage}è ten"), (3, passage), (4, None), (5, "")])
+    documents = corpus(spark, enumerate([f"one é{passage}é two", f"six ĩ{passage}è ten", None, "", passage]))
     cut = remove_repeats(documents)
     assert cut.dtypes == documents.dtypes
-    assert rows_of(cut.where("spans = 'own'"), "doc_id", "text") == [(1, "one  two"), (2, "six  ten"), (4, None), (5, "")]
+    assert rows_of(cut.where("spans = 'own'"), "doc_id", "text") == [*enumerate(["one  two", "six  ten", None, ""])]
 
 
 def test_an_empty_table_stays_empty(spark):

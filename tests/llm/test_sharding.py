@@ -14,7 +14,8 @@ LINKS = "doc_id long, other_id long, weight int"
 
 def assert_even_and_numbered(placed, rows, shards, slack=0.02):
     contents = [(row[0], (row[1] or "").encode()) for row in rows]
-    assert_same_rows([row[:3] for row in placed], [(doc_id, len(own) + 16, zlib.crc32(own)) for doc_id, own in contents])
+    expected = [(doc_id, len(own) + 16, zlib.crc32(own)) for doc_id, own in contents]
+    assert_same_rows([row[:3] for row in placed], expected)
     loads, slots = Counter(), defaultdict(list)
     for row in placed:
         loads[row.shard] += row.size
