@@ -24,3 +24,7 @@ class BatchLog:
         """All rows, or those of the batches numbered below ``before``."""
         rows = read_if_stored(self._spark, self._path, schema_of(*self._schema, batch_no=LONG))
         return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
+
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows of one batch; none if it stored nothing."""
+        return read_if_stored(self._spark, f"{self._path}/batch_no={batch_no}", self._schema)

@@ -38,12 +38,6 @@ class KeyedTable:
             return empty_table(self._spark, self._schema)
         return read_stored(self._spark, self._rows, self._schema, self._layout)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``. Other partitions are not read."""
-        if self._is_new():
-            return self.read()
-        return self._join_nearby(wanted, "left_semi")
-
     def is_applied(self, batch: int | str) -> bool:
         """Whether the batch of this name is already part of the table."""
         is_first = read_marker(self._spark, self._first_marker) == str(batch)
@@ -64,7 +58,7 @@ class KeyedTable:
             self._write_first(batch, self._layout.gather(typed))
             return
         changed = write_table(self._layout.gather(typed), self._changed)
-        write_table(self._join_nearby(changed, "left_anti"), self._unchanged)
+        write_table(self._untouched_neighbours(changed), self._unchanged)
         write_marker(self._spark, self._staged_marker, str(batch))
         self._publish_staged()
 
@@ -80,12 +74,12 @@ class KeyedTable:
         write_table(rows, self._rows, self._layout)
         write_marker(self._spark, self._first_marker, str(batch))
 
-    def _join_nearby(self, keyed: DataFrame, how: str) -> DataFrame:
-        """Join ``keyed`` to the stored rows of just the partitions that its keys fall in."""
-        touched = dict(keyed.groupBy(self._layout.value).count().collect())
+    def _untouched_neighbours(self, changed: DataFrame) -> DataFrame:
+        """The stored rows that stay as they are in just the partitions that ``changed`` falls in."""
+        touched = dict(changed.groupBy(self._layout.value).count().collect())
         nearby = read_stored(self._spark, self._rows, self._schema, self._layout, touched.keys())
-        keys = broadcast_if_small(keyed.select(*self._keys), sum(touched.values()))
-        return nearby.join(keys, same_key(nearby, keys, self._keys), how)
+        keys = broadcast_if_small(changed.select(*self._keys), sum(touched.values()))
+        return nearby.join(keys, same_key(nearby, keys, self._keys), "left_anti")
 
     def _is_new(self) -> bool:
         return not read_marker(self._spark, self._first_marker)

@@ -3,6 +3,6 @@
 Each job takes streaming DataFrames and returns a ``DataStreamWriter``, so the caller chooses the
 source, the trigger and the checkpoint location. None of them uses a watermark: a resend or a late
 row must be handled correctly however late it comes. State that grows with trade therefore lives in
-partitioned tables rather than in executor memory. A job's tables belong with its checkpoint: both
+stored tables rather than in executor memory. A job's tables belong with its checkpoint: both
 know batches by their numbers, so keep or discard them together.
 """

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.change_log import ChangeLog
 from stockloom.sources.schemas import DATE, FLAG, INT, LONG, TEXT, schema_of
-from stockloom.sources.tables import by_bucket
 
 _STATE = schema_of(order_id=TEXT, supplier_id=TEXT, fulfilment_status=TEXT, delay_days=INT, short_units=LONG)
 # What an order or its delivery note has told so far. Each column comes from only one of the two.
@@ -30,11 +29,8 @@ class OrderTracker:
     no such limit here, so each side is merged into the order's stored row as it arrives.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        # Ids that differ only in their last four characters share a bucket, so that a batch of
-        # recent orders rewrites few of them.
-        layout = by_bucket(F.left("order_id", F.length("order_id") - 4), buckets)
-        self._orders = KeyedTable(spark, path, schema_of(*_STATE, *_FACTS), ["order_id"], layout)
+    def __init__(self, spark: SparkSession, path: str):
+        self._orders = ChangeLog(spark, path, schema_of(*_STATE, *_FACTS), ["order_id"])
 
     def read(self) -> DataFrame:
         """The current state of every order that either stream has named."""

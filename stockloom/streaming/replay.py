@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stockloom.functions.aggregates import fingerprint
 from stockloom.sources.folders import is_complete
 from stockloom.sources.tables import write_once
 
@@ -20,7 +21,7 @@ class Feed:
     """A table that is delivered to a landing folder in slices of similar size, by ascending ``order_by``.
 
     Rows where that column is null come with the first slice. The borders between slices are stored,
-    so a run that resumes cuts the table in the same places.
+    so a run that resumes cuts the table in the same places. Resuming with other rows is refused.
     """
 
     def __init__(self, rows: DataFrame, order_by: str, folder: str, batches: int = DEFAULT_BATCHES):
@@ -48,16 +49,17 @@ class Feed:
     def _stored_borders(self) -> list:
         path = f"{self._folder}/borders"
         fractions = [(batch_no + 1) / self.batches for batch_no in range(self.batches)]
+        content = fingerprint(*self._rows.columns)
         outline = self._rows.agg(
             F.percentile_approx(self._order, fractions, _BORDER_ACCURACY).alias("cuts"),
             F.max(self._order).alias("last"),
-            F.count("*").alias("row_count"),
+            content.alias("content"),
             F.lit(self.batches).alias("batches"),
         )
         is_resumed = is_complete(self._spark, path)
-        cuts, last, row_count, batches = write_once(outline, path).first()
-        if is_resumed and (row_count, batches) != (self._rows.count(), self.batches):
-            raise ValueError(f"{self._folder} holds another replay: {row_count} rows in {batches} batches")
+        cuts, last, delivered, batches = write_once(outline, path).first()
+        if is_resumed and (delivered, batches) != (self._rows.agg(content).first()[0], self.batches):
+            raise ValueError(f"{self._folder} holds another replay, of other rows or in another number of batches")
         return [*cuts[:-1], last] if cuts else [None] * self.batches
 
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stockloom.functions.keys import all_present
 from stockloom.operators.audits import feed_fault_counts
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.change_log import ChangeLog
 from stockloom.sources.schemas import RAW_SALES
-from stockloom.sources.tables import by_month, empty_table
+from stockloom.sources.tables import empty_table
 from stockloom.streaming.sales_store import DailySalesTotals, SalesStore
 
 
@@ -25,13 +25,13 @@ def product_demand_table(spark: SparkSession, path: str) -> DailySalesTotals:
     return DailySalesTotals(spark, path, "product_id", totals, counted=all_present("date", "product_id"))
 
 
-def fault_count_table(spark: SparkSession, path: str) -> KeyedTable:
+def fault_count_table(spark: SparkSession, path: str) -> ChangeLog:
     """The stored fault counts per day of arrival and store."""
     schema = feed_fault_counts(empty_table(spark, RAW_SALES)).schema
-    return KeyedTable(spark, path, schema, ["load_date", "store_id"], by_month("load_date"))
+    return ChangeLog(spark, path, schema, ["load_date", "store_id"])
 
 
-def monitor_quality(raw_sales: DataFrame, counts: KeyedTable) -> DataStreamWriter:
+def monitor_quality(raw_sales: DataFrame, counts: ChangeLog) -> DataStreamWriter:
     """Keep running fault counts in Spark's state, one small row per store and day, and upsert those that change."""
 
     def store(changed: DataFrame, batch_no: int) -> None:
@@ -39,7 +39,6 @@ def monitor_quality(raw_sales: DataFrame, counts: KeyedTable) -> DataStreamWrite
             # Spark saves a batch's state only when its rows are consumed.
             changed.write.format("noop").mode("append").save()
         else:
-            # A stateful query runs without adaptive execution, so nothing else would gather these few rows.
-            counts.upsert(batch_no, changed.repartition(F.trunc("load_date", "month")))
+            counts.upsert(batch_no, changed)
 
     return feed_fault_counts(raw_sales).writeStream.outputMode("update").foreachBatch(store)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.execution import broadcast_if_small
 from stockloom.functions.keys import is_among, same_key
 from stockloom.operators.cleaning import SALE_KEY, fill_defaults, first_per_key, is_valid_sale
 from stockloom.sources import schemas
 from stockloom.sources.batch_log import BatchLog
+from stockloom.sources.change_log import ChangeLog
 from stockloom.sources.folders import exists, write_marker
-from stockloom.sources.keyed_table import KeyedTable
-from stockloom.sources.tables import by_month, empty_table, read_if_stored
+from stockloom.sources.tables import empty_table, read_if_stored
 
 Dates = Collection[datetime.date | None]
 
@@ -41,27 +42,36 @@ class SalesStore:
         valid = self._first_copies(dates).where(F.col("verdict") == "clean")
         return valid.join(self.superseded.read(), "ingest_order", "left_anti").select(*schemas.RAW_SALES.names)
 
-    def merge(self, batch_no: int, raw_sales: DataFrame) -> Dates:
-        """Take in a batch of raw rows, unless that was done before, and return the sale dates in it.
+    def added_by(self, batch_no: int) -> DataFrame:
+        """The clean sales that a batch brought."""
+        is_added = (F.col("verdict") == "clean") & (F.col("batch_no") == batch_no)
+        return self._first_copies(None).where(is_added).select(*schemas.RAW_SALES.names)
 
-        Only the keys stored for those dates are read, so the cost doesn't grow with history.
+    def merge(self, batch_no: int, raw_sales: DataFrame) -> None:
+        """Take in a batch of raw rows, unless that was done before.
+
+        Only the keys stored for the batch's dates are read, and only those that it repeats go any further.
         """
-        first_arrivals = dict(raw_sales.groupBy("date").agg(F.min("ingest_order")).collect())
-        dates, marker, batch = list(first_arrivals), f"{self._path}/_applied/{batch_no}", F.col("batch_no")
-        if not dates or exists(self._spark, marker):
-            return dates
-        known = self._first_copies(dates).where(batch != batch_no).select(*_IDENTITY, batch)
+        marker, batch = f"{self._path}/_applied/{batch_no}", F.col("batch_no")
+        if exists(self._spark, marker):
+            return
+        days = raw_sales.groupBy("date").agg(F.min("ingest_order"), F.count("*")).collect()
+        if not days:
+            return
+        dates, first_orders, counts = zip(*days)
+        stored = self._first_copies(dates).where(batch != batch_no).select(*_IDENTITY, batch)
+        keys = broadcast_if_small(raw_sales.select(*SALE_KEY), sum(counts))
+        known = stored.join(keys, same_key(stored, keys, SALE_KEY), "left_semi")
         arrivals = raw_sales.withColumn("batch_no", F.lit(batch_no).cast("long"))
         contenders = arrivals.unionByName(known, allowMissingColumns=True)
         self._append(first_per_key(contenders, SALE_KEY, ["ingest_order", batch == batch_no]).where(batch == batch_no))
         # In a feed that follows ingest_order no stored row is later than this batch, and nothing is exposed.
-        exposed = known.where(F.col("ingest_order") > min(first_arrivals.values()))
+        exposed = stored.where(F.col("ingest_order") > min(first_orders))
         if not exposed.isEmpty():
-            rivals = self._first_copies(dates)
+            rivals = self._first_copies(dates).where(batch == batch_no)
             is_beaten = [*same_key(exposed, rivals, SALE_KEY), rivals.ingest_order < exposed.ingest_order]
             self.superseded.append(batch_no, exposed.join(rivals, is_beaten, "left_semi"))
         write_marker(self._spark, marker)
-        return dates
 
     def _first_copies(self, dates: Dates | None) -> DataFrame:
         rows = read_if_stored(self._spark, f"{self._path}/first_copies", _FIRST_COPIES)
@@ -84,36 +94,57 @@ class SalesStore:
 
 
 class DailySalesTotals:
-    """A ``SalesStore`` with a stored table of ``aggregates`` per date and ``by``, over the sales that are ``counted``.
+    """A ``SalesStore`` with a stored table of totals per date and ``by``, over the sales that are ``counted``.
 
-    The aggregates must include the number of ``sale_rows``.
+    ``sums`` are aggregates that add up across batches, among them the number of ``sale_rows``.
+    ``maxima`` gives a name to the greatest value of each of some columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, by: str, aggregates: Sequence[Column], counted: Column | str = "true"
+        self,
+        spark: SparkSession,
+        path: str,
+        by: str,
+        sums: Sequence[Column],
+        maxima: Mapping[str, str] | None = None,
+        counted: Column | str = "true",
     ):
         self.sales = SalesStore(spark, f"{path}/sales")
-        self._keys, self._aggregates, self._counted = ["date", by], aggregates, counted
+        self._keys, self._maxima, self._counted = ["date", by], maxima or {}, counted
+        self._aggregates = [*sums, *(F.max(column).alias(name) for name, column in self._maxima.items())]
         schema = self._total(empty_table(spark, schemas.RAW_SALES)).schema
-        self._table = KeyedTable(spark, f"{path}/totals", schema, self._keys, by_month())
+        self._table = ChangeLog(spark, f"{path}/totals", schema, self._keys)
 
     def read(self) -> DataFrame:
         """The totals of every date and group that has a clean sale."""
         return self._table.read().where(F.col("sale_rows") > 0)
 
     def merge(self, batch_no: int, raw_sales: DataFrame) -> None:
-        """Merge a batch into the sales, and upsert the totals of the dates that it touches.
-
-        Those dates are totalled afresh rather than adjusted, so a late row needs no special care.
-        A group whose only sale was superseded by an invalid copy is blanked.
-        """
+        """Merge a batch into the sales, and add the sales that it brings to their groups' totals, however late."""
         if self._table.is_applied(batch_no):
             return
-        dates = self.sales.merge(batch_no, raw_sales)
-        totals = self._total(self.sales.read(dates))
-        disturbed = self.sales.superseded.read().where(is_among("date", dates)).select(*self._keys)
-        emptied = disturbed.subtract(totals.select(*self._keys))
-        self._table.upsert(batch_no, totals.unionByName(emptied, allowMissingColumns=True))
+        self.sales.merge(batch_no, raw_sales)
+        added = self._total(self.sales.added_by(batch_no))
+        figures = added.drop(*self._keys).columns
+        totals = (
+            added.unionByName(self._table.rows_for(added))
+            .groupBy(*self._keys)
+            .agg(*((F.max if name in self._maxima else F.sum)(name).alias(name) for name in figures))
+        )
+        self._table.upsert(batch_no, self._without_superseded(totals, batch_no))
+
+    def _without_superseded(self, totals: DataFrame, batch_no: int) -> DataFrame:
+        """Total afresh the few groups in which the batch has superseded a sale. One that is left empty is blanked."""
+        disturbed = self.sales.superseded.read_batch(batch_no).select(*self._keys).distinct()
+        dates = [row.date for row in disturbed.select("date").distinct().collect()]
+        if not dates:
+            return totals
+        group = F.struct(*self._keys)
+        groups = disturbed.select(group.alias("_group"))
+        afresh = self._total(self.sales.read(dates).join(groups, group == F.col("_group"), "left_semi"))
+        emptied = disturbed.subtract(afresh.select(*self._keys))
+        undisturbed = totals.join(groups, group == F.col("_group"), "left_anti")
+        return undisturbed.unionByName(afresh).unionByName(emptied, allowMissingColumns=True)
 
     def _total(self, sales: DataFrame) -> DataFrame:
         return sales.where(self._counted).groupBy(*self._keys).agg(*self._aggregates)

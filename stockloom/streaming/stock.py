@@ -17,9 +17,8 @@ from stockloom.functions.keys import all_present
 from stockloom.operators.decisions import is_below_reorder_point, is_overstocked
 from stockloom.operators.ledger import daily_totals, post_days, usable_movements
 from stockloom.sources.batch_log import BatchLog
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.change_log import ChangeLog
 from stockloom.sources.schemas import DATE, DOUBLE, INT, LONG, MOVEMENTS, PAIR, PAIR_DAY, TEXT, schema_of
-from stockloom.sources.tables import by_bucket
 
 _NORMAL = "normal"
 _ALERTS = schema_of(
@@ -48,10 +47,10 @@ _OPEN_BALANCES = schema_of(*_BALANCES, last_opening=LONG, last_demand=LONG, last
 class StockAlerts:
     """An alert whenever a pair's stock falls below its reorder point, becomes excessive or recovers."""
 
-    def __init__(self, spark: SparkSession, path: str, policy: DataFrame, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, policy: DataFrame):
         self._thresholds = broadcast_if_small(policy.select(*PAIR, "reorder_point").where(all_present("reorder_point")))
         self._alerts = BatchLog(spark, f"{path}/alerts", _ALERTS)
-        self._statuses = KeyedTable(spark, f"{path}/statuses", _STATUSES, PAIR, by_bucket("store_id", buckets))
+        self._statuses = ChangeLog(spark, f"{path}/statuses", _STATUSES, PAIR)
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""
@@ -75,10 +74,11 @@ class StockAlerts:
         status = F.when(is_below_reorder_point(), "low").when(is_overstocked(), "overstock").otherwise(_NORMAL)
         earlier_in_batch = F.lag(status).over(Window.partitionBy(*PAIR).orderBy("date"))
         previous = F.coalesce(earlier_in_batch, _in_date_order(F.col("last_status")), F.lit(_NORMAL))
+        statuses = self._statuses.rows_for(inventory.select(*PAIR).distinct())
         return (
             inventory.where(all_present("closing_stock"))
             .join(self._thresholds, list(PAIR))
-            .join(never_broadcast(self._statuses.read()), list(PAIR), "left")
+            .join(never_broadcast(statuses), list(PAIR), "left")
             .withColumns({"stock_status": status, "previous_status": previous})
             .where(F.col("stock_status") != F.col("previous_status"))
         )
@@ -87,10 +87,10 @@ class StockAlerts:
 class StockBalances:
     """The live stock of every pair, with the units that it has sold and lost, from its movements."""
 
-    def __init__(self, spark: SparkSession, path: str, policies: DataFrame, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, policies: DataFrame):
         self._initial = policies.select(*PAIR, "initial_stock")
         self._posted = BatchLog(spark, f"{path}/posted", MOVEMENTS)
-        self._balances = KeyedTable(spark, f"{path}/balances", _OPEN_BALANCES, PAIR, by_bucket("store_id", buckets))
+        self._balances = ChangeLog(spark, f"{path}/balances", _OPEN_BALANCES, PAIR)
 
     def read(self) -> DataFrame:
         """The balance of every pair with movements."""

@@ -5,7 +5,9 @@ from pyspark.errors import StreamingQueryException
 
 from stockloom.operators.sales_reports import sales_totals
 from stockloom.plans import streams, warehouse
-from stockloom.sources import keyed_table, schemas
+from stockloom.sources import change_log, schemas
+from stockloom.sources.change_log import ChangeLog
+from stockloom.sources.load_register import ChangedHistory
 from stockloom.streaming import sales_store
 from stockloom.streaming.replay import Feed, replay
 from stockloom.streaming.sales_store import DailySalesTotals
@@ -17,11 +19,11 @@ from tests.support import Stopped, assert_matches_sql, day, frame, rows_of, sale
     ("job", "stopping_module"),
     [
         (streams.stream_clean_sales, sales_store),
-        (streams.stream_daily_product_demand, keyed_table),
-        (streams.stream_quality_monitor, keyed_table),
-        (streams.stream_stock_alerts, keyed_table),
-        (streams.stream_stock_balance, keyed_table),
-        (streams.stream_order_fulfilment, keyed_table),
+        (streams.stream_daily_product_demand, change_log),
+        (streams.stream_quality_monitor, change_log),
+        (streams.stream_stock_alerts, change_log),
+        (streams.stream_stock_balance, change_log),
+        (streams.stream_order_fulfilment, change_log),
     ],
     ids=lambda value: value.__name__.rpartition(".")[2],
 )
@@ -39,7 +41,7 @@ def test_a_stream_that_stops_twice_loses_and_doubles_nothing(spark, data_folders
 
 def test_an_incremental_merge_resumes_and_can_be_repeated(spark, data_folders, tmp_path):
     folder = data_folders["odd"]
-    with stop_at_marker(keyed_table, "/_BATCH"), pytest.raises(Stopped):
+    with stop_at_marker(change_log, "_applied/1"), pytest.raises(Stopped):
         warehouse.incremental_sales_merge(spark, folder, str(tmp_path))
     for _ in range(2):
         totals = warehouse.incremental_sales_merge(spark, folder, str(tmp_path))
@@ -55,6 +57,55 @@ def test_rows_that_join_a_merged_day_are_picked_up_by_the_next_run(spark, tmp_pa
         assert rows_of(totals, "sale_rows") == [(len(arrived),)]
 
 
+@pytest.mark.parametrize(
+    "changed", [[sale(1, quantity=5)], [sale(1, load_date=200)], []], ids=["units", "moved", "gone"]
+)
+def test_a_merge_refuses_a_feed_whose_merged_rows_have_changed(spark, tmp_path, changed):
+    warehouse.incremental_sales_merge(spark, write_tables(tmp_path / "data", fact_sales_raw=[sale(1)]), str(tmp_path))
+    with pytest.raises(ChangedHistory):
+        warehouse.incremental_sales_merge(spark, write_tables(tmp_path / "data", fact_sales_raw=changed), str(tmp_path))
+
+
+def rows_in_new_files(spark, folder, action):
+    """How many Parquet rows an action writes under a folder."""
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return spark.read.parquet(*map(str, set(folder.rglob("*.parquet")) - before)).count()
+
+
+def test_one_movement_on_a_large_state_writes_one_movement_and_one_balance(spark, tmp_path):
+    balances = StockBalances(spark, str(tmp_path), frame(spark, schemas.REORDER_POLICIES, []))
+    balances.take_in(frame(spark, schemas.MOVEMENTS, [(n, 1, "S1", f"P{n}", 0, 5) for n in range(3000)]), 0)
+    one_more = frame(spark, schemas.MOVEMENTS, [(9999, 2, "S1", "P7", 2, 0)])
+    assert rows_in_new_files(spark, tmp_path, lambda: balances.take_in(one_more, 1)) == 2
+    assert rows_of(balances.read().groupBy("closing_stock").count()) == [(3, 1), (5, 2999)]
+
+
+def test_one_late_sale_writes_one_sale_and_one_total(spark, tmp_path):
+    totals = DailySalesTotals(spark, str(tmp_path), "product_id", sales_totals())
+    totals.merge(0, frame(spark, schemas.RAW_SALES, [sale(n, product_id=f"P{n}") for n in range(3000)]))
+    late = frame(spark, schemas.RAW_SALES, [sale(9999, product_id="P7", load_date=60)])
+    assert rows_in_new_files(spark, tmp_path, lambda: totals.merge(1, late)) == 2
+    assert rows_of(totals.read().groupBy("sale_rows").count()) == [(1, 2999), (2, 1)]
+
+
+def test_small_parts_of_a_change_log_are_merged_without_rewriting_the_large_one(spark, tmp_path):
+    schema = schemas.schema_of(key=schemas.INT, value=schemas.INT)
+    table, expected = ChangeLog(spark, str(tmp_path), schema, ["key"]), {}
+    batches = [dict.fromkeys(range(500), 0), {}, *({None: n, n % 3: None, 600 + n: n} for n in range(9))]
+    for batch_no, changes in enumerate(batches):
+        table.upsert(batch_no, frame(spark, schema, changes.items()))
+        expected |= changes
+    table.upsert(3, frame(spark, schema, [(0, 99)]))
+    (tmp_path / "_applied" / "11").touch()
+    assert len(rows_of(table.read())) == len(expected)
+    assert dict(rows_of(table.read())) == expected
+    assert rows_of(table.rows_for(frame(spark, schema, [(None,), (1,), (9999,)]))) == [(None, 8), (1, None)]
+    parts_in_use = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert "0" in parts_in_use
+    assert len(parts_in_use) <= 4
+
+
 def test_an_earlier_invalid_copy_that_comes_late_withdraws_a_sale_and_its_total(spark, tmp_path):
     totals = DailySalesTotals(spark, str(tmp_path), "store_id", sales_totals())
     first_batch = [sale(5, transaction_id=1), sale(6, store_id="S2")]
@@ -99,3 +150,5 @@ def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, tmp_path):
     assert [row for batch in batches for row in batch] == rows_of(rows)
     with pytest.raises(ValueError, match="another replay"):
         Feed(rows.limit(5), "n", str(tmp_path / "feed"))
+    with pytest.raises(ValueError, match="another replay"):
+        Feed(rows.replace(7, 8), "n", str(tmp_path / "feed"))
