@@ -21,6 +21,7 @@ def summarise_partition(batches: Iterable[pd.DataFrame], counters: int) -> Itera
     """Reduce rows of ``period``, ``item`` and ``weight`` to at most ``counters`` items per period.
 
     The weight that is trimmed away stays under a null item, so each period's total remains exact.
+    The result has the form of the input, so summaries are merged by summarising them again.
     """
     pending: list[pd.DataFrame] = []
     for batch in batches:
@@ -38,5 +39,6 @@ def _trim(rows: pd.DataFrame, counters: int) -> pd.DataFrame:
     place = items.groupby("period").cumcount()
     first_dropped = items["weight"].where(place == counters, 0).groupby(items["period"]).transform("max")
     kept = items.assign(weight=items["weight"] - first_dropped)[place < counters]
-    trimmed = rows.groupby("period")["weight"].sum() - kept.groupby("period")["weight"].sum()
+    totals = rows.groupby("period")["weight"].sum()
+    trimmed = totals - kept.groupby("period")["weight"].sum().reindex(totals.index, fill_value=0)
     return pd.concat([kept, trimmed.reset_index().assign(item=None)], ignore_index=True)

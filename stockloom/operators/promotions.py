@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from stockloom.execution import broadcast_if_small, materialize, never_broadcast
 from stockloom.functions.aggregates import money_total
 from stockloom.functions.arithmetic import from_cents, or_zero, ratio, rounded_ratio, to_cents
-from stockloom.functions.dates import each_day, earliest_date, latest_date
+from stockloom.functions.dates import each_day
 from stockloom.functions.keys import all_present
+from stockloom.operators.intervals import on_occurring_dates
 from stockloom.operators.ordering import top_ranked
-from stockloom.sources.schemas import FRACTION
+from stockloom.sources.schemas import FRACTION, TOTAL
 
 _PRODUCT_DAY = ["product_id", "date"]
 
@@ -30,22 +31,16 @@ def scheduled(promotions: DataFrame) -> DataFrame:
 
 def promotion_days(promotions: DataFrame) -> DataFrame:
     """One row per promoted product and day: the winning promotion, its discount and the number active."""
-    days = scheduled(promotions).withColumn("date", each_day("start_date", "end_date"))
-    return days.groupBy(*_PRODUCT_DAY).agg(
-        F.max("promotion_id").alias("promotion_id"),
-        or_zero(F.max_by("discount_pct", "promotion_id")).cast(FRACTION).alias("discount_pct"),
-        F.count("*").alias("active_promotions"),
-    )
+    return _winners(scheduled(promotions).withColumn("date", each_day("start_date", "end_date")))
 
 
 def attach_promotions(rows: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the ``promotion_id`` and ``discount_pct`` in force for each row's product and date, or null and 0.
 
-    Rows are never multiplied. Promotions are first cut to the period that the rows span, so an
-    open-ended one is not expanded to the end of time.
+    Rows are never multiplied. A promotion is expanded only to the dates on which its product has rows,
+    so an open-ended one costs no more than any other.
     """
-    first_day, last_day = F.greatest("start_date", earliest_date(rows)), F.least("end_date", latest_date(rows))
-    days = promotion_days(scheduled(promotions).withColumns({"start_date": first_day, "end_date": last_day}))
+    days = _winners(on_occurring_dates(promotions, "start_date", "end_date", rows, ["product_id"]))
     labelled = rows.join(broadcast_if_small(materialize(days)), _PRODUCT_DAY, "left")
     return labelled.select(*rows.columns, "promotion_id", or_zero("discount_pct").cast(FRACTION).alias("discount_pct"))
 
@@ -53,8 +48,8 @@ def attach_promotions(rows: DataFrame, promotions: DataFrame) -> DataFrame:
 def overlapping_promotions(promotions: DataFrame) -> DataFrame:
     """Every two promotions of one product that share days, with the days that they share.
 
-    Two promotions overlap exactly when one starts on a day that the other covers. Joining starts
-    to covered days finds those couples and never looks at promotions that don't meet.
+    Two promotions overlap exactly when one starts on a day that the other covers. Each promotion is
+    expanded to just its product's start dates that it covers, and joined to those that start then.
     """
     promotions = scheduled(promotions)
     starting = promotions.select(
@@ -63,9 +58,7 @@ def overlapping_promotions(promotions: DataFrame) -> DataFrame:
         F.col("promotion_id").alias("joiner_id"),
         F.col("end_date").alias("joiner_end"),
     )
-    running = promotions.withColumn("_until", F.least("end_date", latest_date(promotions, "start_date"))).withColumn(
-        "date", each_day("start_date", "_until")
-    )
+    running = on_occurring_dates(promotions, "start_date", "end_date", starting, ["product_id"])
     joins_later = (F.col("date") > F.col("start_date")) | (F.col("joiner_id") > F.col("promotion_id"))
     overlap_end = F.least("end_date", "joiner_end")
     return (
@@ -98,6 +91,17 @@ def promotion_roi(promotions: DataFrame, sales: DataFrame, limit: int = 15) -> D
     return top_ranked(returns, [F.desc_nulls_first("roi"), "promotion_id"], limit)
 
 
+def promotion_scorecard(promotions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every promotion, with or without sales, with the totals of the sales that name it and its return."""
+    cost = F.col("marketing_cost")
+    return promotions.join(_sales_per_promotion(sales, cost_of_goods="cost"), "promotion_id", "left").select(
+        *("promotion_id", "product_id", "start_date", "end_date", "discount_pct", "campaign_type", "channel", cost),
+        *(or_zero(count).alias(count) for count in ("sale_rows", "units")),
+        *(or_zero(amount).cast(TOTAL).alias(amount) for amount in ("revenue", "cost_of_goods", "profit")),
+        rounded_ratio(or_zero("profit") - cost, cost, 24, 3).alias("roi"),
+    )
+
+
 def promotion_summary(
     promotions: DataFrame, sales: DataFrame, by: Sequence[str] = ("discount_pct", "campaign_type", "channel")
 ) -> DataFrame:
@@ -149,6 +153,14 @@ def incremental_profit(promotions: DataFrame, sales: DataFrame, lookback_days: i
     return figures.withColumn("incremental_profit", gain).drop("start_date", "end_date", "marketing_cost")
 
 
+def _winners(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_PRODUCT_DAY).agg(
+        F.max("promotion_id").alias("promotion_id"),
+        or_zero(F.max_by("discount_pct", "promotion_id")).cast(FRACTION).alias("discount_pct"),
+        F.count("*").alias("active_promotions"),
+    )
+
+
 def _totals_before(marks: DataFrame, sales: DataFrame) -> DataFrame:
     """Before each marked product-day: all profit in cents, that of unpromoted ("quiet") days, and their number."""
     opened = F.when(F.col("milestone") == "start", 1).when(F.col("milestone") == "finish", -1).otherwise(0)
@@ -173,10 +185,11 @@ def _totals_before(marks: DataFrame, sales: DataFrame) -> DataFrame:
     return stretches.withColumns(totals).where(all_present("opened")).select(*_PRODUCT_DAY, *totals)
 
 
-def _sales_per_promotion(sales: DataFrame) -> DataFrame:
+def _sales_per_promotion(sales: DataFrame, **further_sums: str) -> DataFrame:
     return sales.groupBy("promotion_id").agg(
         F.count("*").alias("sale_rows"),
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
+        *(F.sum(column).alias(name) for name, column in further_sums.items()),
     )

@@ -14,6 +14,8 @@ from stockloom.operators.ordering import top_per_group
 from stockloom.sources.schemas import PAIR
 
 QUANTILE_PROBABILITIES = (0.25, 0.50, 0.75, 0.95, 0.99)
+# The summaries of all tasks are merged in this many lanes per month, and then those into one.
+_MERGE_LANES = 128
 
 
 def revenue_quantiles(
@@ -66,24 +68,36 @@ def active_assortment(sketches: DataFrame) -> DataFrame:
     return groups.select("breakdown", "region", "month_start", "selling_rows", "active_products", "active_pairs")
 
 
-def best_sellers(sales: DataFrame, limit: int = 10, counters: int = 2000) -> DataFrame:
-    """Each month's best-selling products, with a fixed number of ``counters`` per month and task.
+def monthly_heavy_hitters(sales: DataFrame, counters: int = 2000) -> DataFrame:
+    """At most ``counters`` products per month with their ``estimated_units``, and the other units under a null product.
 
+    Tasks summarise their own sales, and the summaries are merged in a tree that trims at every level.
     An estimate never exceeds the true units, and falls short by at most the month's units divided
-    by ``counters + 1``.
+    by ``counters + 1``, however many tasks there are.
     """
-    if counters < limit:
-        raise ValueError(f"{counters} counters can't hold {limit} best sellers")
-    sold = sales.where(all_present("date", "product_id") & (F.col("quantity") > 0)).select(
+    summary = sales.where(all_present("date", "product_id") & (F.col("quantity") > 0)).select(
         F.unix_date(F.trunc("date", "month")).alias("period"),
         F.col("product_id").alias("item"),
         F.col("quantity").cast("long").alias("weight"),
     )
-    merged = materialize(
-        sold.mapInPandas(lambda batches: summarise_partition(batches, counters), sold.schema.toNullable())
-        .groupBy(F.date_from_unix_date("period").alias("month_start"), F.col("item").alias("product_id"))
-        .agg(F.sum("weight").alias("estimated_units"))
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.mapInPandas(lambda batches: summarise_partition(batches, counters), rows.schema.toNullable())
+
+    for groups in (["period", F.pmod(F.hash("item"), F.lit(_MERGE_LANES))], ["period"]):
+        summary = summarise(summary).repartition(*groups)
+    return summarise(summary).select(
+        F.date_from_unix_date("period").alias("month_start"),
+        F.col("item").alias("product_id"),
+        F.col("weight").alias("estimated_units"),
     )
+
+
+def best_sellers(sales: DataFrame, limit: int = 10, counters: int = 2000) -> DataFrame:
+    """Each month's best-selling products according to ``monthly_heavy_hitters``, with the month's exact units."""
+    if counters < limit:
+        raise ValueError(f"{counters} counters can't hold {limit} best sellers")
+    merged = materialize(monthly_heavy_hitters(sales, counters))
     months = merged.groupBy("month_start").agg(F.sum("estimated_units").alias("month_units"))
     order = [F.desc("estimated_units"), "product_id"]
     best = top_per_group(merged.where(all_present("product_id")), ["month_start"], order, limit, "rank_no")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stockloom.execution import broadcast_if_small, materialize, never_broadcast
 from stockloom.functions.aggregates import deviation_from_sums, sample_deviation, share_of_rows, sum_of_squares
 from stockloom.functions.arithmetic import ratio, rounded_ratio
-from stockloom.functions.dates import each_day, earliest_date, latest_date
 from stockloom.functions.keys import all_present
+from stockloom.operators.intervals import on_occurring_dates
 from stockloom.operators.ordering import rank_summary
 from stockloom.sources.schemas import PAIR, PAIR_DAY
 
@@ -101,8 +101,8 @@ def achieved_lead_times(orders: DataFrame, deliveries: DataFrame, suppliers: Dat
 def late_delivery_stockouts(orders: DataFrame, deliveries: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per supplier, its late deliveries and the stockout days that fell while a store waited for them.
 
-    A wait runs from the day after the promised date through the day of delivery. Waits are expanded
-    into days, within the period that has stock rows, and matched to stockouts by equality.
+    A wait runs from the day after the promised date through the day of delivery. It is expanded
+    only to its pair's stockout days, so a stray far date costs nothing.
     """
     overdue = deliveries.where(F.col("actual_date") > F.col("promised_date"))
     late = materialize(
@@ -113,15 +113,9 @@ def late_delivery_stockouts(orders: DataFrame, deliveries: DataFrame, inventory:
     totals = late.groupBy("supplier_id").agg(
         F.count("*").alias("late_deliveries"), F.sum(F.datediff("actual_date", "promised_date")).alias("days_late")
     )
-    waits = late.withColumns(
-        {
-            "first_day": F.greatest(F.date_add("promised_date", 1), earliest_date(inventory)),
-            "last_day": F.least("actual_date", latest_date(inventory)),
-        }
-    )
+    stockouts = inventory.where(F.col("stockout_flag"))
     harm = (
-        waits.withColumn("date", each_day("first_day", "last_day"))
-        .join(never_broadcast(inventory.where(F.col("stockout_flag")).select(*PAIR_DAY)), list(PAIR_DAY))
+        on_occurring_dates(late, F.date_add("promised_date", 1), "actual_date", stockouts, PAIR)
         .groupBy("supplier_id")
         .agg(
             F.count_distinct("order_id").alias("deliveries_with_stockout"),
