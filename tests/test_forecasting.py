@@ -1,5 +1,6 @@
 """Features, baselines and the boosted model: no leakage, exact formulas and held-out accuracy."""
 
+import bisect
 import math
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from stockloom.operators import accuracy, baselines, boosting, features
+from stockloom.operators.binning import lower_edges
 from stockloom.operators.boosting import BoostingSettings
 from stockloom.plans import forecasting
 from stockloom.sources.models import load_model, save_model
@@ -35,7 +37,8 @@ def fit(spark, records):
 def predict_by_hand(model, history, date):
     lags = [history[-lag] for lag in (1, 7, 14, 28)]
     means = [sum(history[-days:]) / days for days in (7, 14, 30)]
-    return model.stages[-1].predict(Vectors.dense([*lags, *means, date.weekday(), date.month]))
+    values = zip(model.stages[0].getSplitsArray(), [*lags, *means, date.weekday(), date.month])
+    return model.stages[-1].predict(Vectors.dense([bisect.bisect_right(splits, value) - 1 for splits, value in values]))
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +77,18 @@ def test_holdout_demand_influences_neither_the_model_nor_forecasts_from_the_cuto
     assert forecasts(fit(spark, changed), changed) == forecasts(small_model, weekly_pattern())
 
 
+def test_forecasts_agree_between_one_and_seven_training_tasks(spark, data_folders):
+    train, test = features.time_split(forecasting.demand_features(spark, data_folders["sample"]))
+    one, seven = (boosting.fit_boosted(train, BoostingSettings(trees=8), tasks) for tasks in (1, 7))
+    assert train.count() > (boosting.DEFAULT_SETTINGS.bins + 1) ** 2
+    assert_same_rows(boosting.forecast_boosted(one, test).collect(), boosting.forecast_boosted(seven, test).collect())
+
+
+def test_bins_are_even_keep_equal_values_together_and_are_never_tiny(spark, many_partitions):
+    rows = spark.range(100).selectExpr("id AS even", "if(id < 74, 0, id) AS lumpy", "if(id < 99, 5, 6) AS flat")
+    assert lower_edges(rows, rows.columns, bins=4) == {"even": [0, 25, 50, 75], "lumpy": [0, 74], "flat": [5]}
+
+
 def test_forecasting_ahead_matches_a_plain_loop(spark, small_model):
     records, expected = weekly_pattern(), []
     for product in ("small", "large"):
