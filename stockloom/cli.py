@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import logging
 from collections.abc import Sequence
 
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.jobs import AREAS, JOBS, accepts, jobs_of
 from stockloom.operators.allocation import DEFAULT_LIMITS
 from stockloom.operators.boosting import DEFAULT_SETTINGS, BoostingSettings
+from stockloom.operators.policy import DEFAULT_ASSUMPTIONS, Assumptions
 from stockloom.operators.price_search import Limits
 from stockloom.operators.scenarios import SETTING_RANGES, USUAL_SETTINGS, score_scenarios, single_scenario
 from stockloom.plans.data import RetailData
+from stockloom.plans.reports import DEFAULT_SPLITS, SplitDates
+from stockloom.plans.star import publish_star
 from stockloom.plans.uploads import import_sales_files
-from stockloom.plans.warehouse import publish_star
 from stockloom.session import build_session
 from stockloom.sources.csv_files import export_csv
 from stockloom.sources.tables import write_table
@@ -49,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--budget", type=float, default=DEFAULT_LIMITS.budget, help="for jobs that make an order plan")
     run.add_argument("--capacity", type=float, default=DEFAULT_LIMITS.capacity, help="for jobs that make an order plan")
     run.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees, help="for jobs that use the boosted model")
+    run.add_argument("--source", help="plain sales CSV files, for clean_uploaded_sales to read")
+    for name, usual in vars(DEFAULT_ASSUMPTIONS).items():
+        run.add_argument(_flag(name), type=float, default=usual, help=f"for jobs that plan stock; usually {usual}")
+    for name, usual in DEFAULT_SPLITS._asdict().items():
+        run.add_argument(_flag(name), type=_date, default=usual, help=f"for the standing reports; usually {usual}")
     run.set_defaults(command=_run_job)
 
     sql = commands.add_parser("sql", parents=[on_spark], help="query the tables and views of a loaded star")
@@ -61,8 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     whatif.add_argument("product", help="the product's id")
     for name, usual in USUAL_SETTINGS.items():
         lowest, highest = SETTING_RANGES[name]
-        flag = f"--{name.replace('_', '-')}"
-        whatif.add_argument(flag, type=type(usual), default=usual, help=f"{lowest} to {highest}; usually {usual}")
+        hint = f"{lowest} to {highest}; usually {usual}"
+        whatif.add_argument(_flag(name), type=type(usual), default=usual, help=hint)
     whatif.set_defaults(command=_try_scenario)
 
     importer = commands.add_parser("import-sales", parents=[on_data], help="make the raw sales table from CSV files")
@@ -74,6 +82,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _date(text: str) -> str:
+    return datetime.date.fromisoformat(text).isoformat()
+
+
 def _job_name(text: str) -> str:
     if text not in JOBS:
         raise argparse.ArgumentTypeError(f"there is no job {text!r}; 'stockloom list' shows them all")
@@ -104,6 +120,9 @@ def _run_job(options: argparse.Namespace) -> None:
         "output_dir": options.output,
         "limits": Limits(options.budget, options.capacity),
         "settings": BoostingSettings(trees=options.trees),
+        "assumptions": Assumptions(**{name: getattr(options, name) for name in vars(DEFAULT_ASSUMPTIONS)}),
+        "splits": SplitDates(*(getattr(options, name) for name in SplitDates._fields)),
+        "source": options.source,
     }
     result = job(_session(options), options.data, **{name: offered[name] for name in offered if accepts(job, name)})
     _store(result, options).show(options.show, truncate=False)

@@ -30,13 +30,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(side: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark one side of a join for a broadcast if it has few rows, and for a sort-merge join if not.
 
     Left alone, Spark judges by compressed file size, which understates repetitive keys many times
     over. The side should be narrow and, unless its ``row_count`` is known, cheap to count.
     """
-    is_small = (side.count() if row_count is None else row_count) <= BROADCAST_ROWS
+    is_small = fits_broadcast(side.count() if row_count is None else row_count)
     return F.broadcast(side) if is_small else never_broadcast(side)
 
 

@@ -9,6 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from stockloom.plans import (
+    dashboard_set,
     dashboards,
     exploration,
     forecasting,
@@ -18,6 +19,7 @@ from stockloom.plans import (
     refresh,
     replenishment,
     reports,
+    star,
     stock,
     streams,
     suppliers,
@@ -32,6 +34,7 @@ AREAS = (
     quality,
     uploads,
     warehouse,
+    star,
     reports,
     dashboards,
     stock,
@@ -42,6 +45,7 @@ AREAS = (
     forecasting,
     replenishment,
     streams,
+    dashboard_set,
     refresh,
 )
 

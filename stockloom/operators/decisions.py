@@ -57,8 +57,10 @@ def decide(policy: DataFrame, latest: DataFrame, plan: DataFrame, overstock: flo
     )
 
 
-def inventory_risk_summary(kpis: DataFrame, decisions: DataFrame, by: Sequence[str] = ("store_id",)) -> DataFrame:
-    """Current stock, mean stockout rate, and the numbers of short, overstocked and to-order pairs per group."""
+def inventory_risk_summary(
+    kpis: DataFrame, decisions: DataFrame, by: Sequence[str] = ("store_id",), further: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group: stock, mean stockout rate, the short, overstocked and to-order pairs, and ``further`` totals."""
     return (
         decisions.join(kpis.select(*PAIR, "stockout_rate"), list(PAIR))
         .groupBy(*by)
@@ -69,10 +71,35 @@ def inventory_risk_summary(kpis: DataFrame, decisions: DataFrame, by: Sequence[s
             F.count_if("below_reorder_point").alias("below_reorder_pairs"),
             F.count_if("overstocked").alias("overstocked_pairs"),
             F.count_if(_orders_now()).alias("order_pairs"),
+            *further,
         )
     )
 
 
+def product_risk(
+    kpis: DataFrame, decisions: DataFrame, products: DataFrame, overstock: float = OVERSTOCK_MULTIPLE
+) -> DataFrame:
+    """``inventory_risk_summary`` by product, with the units below reorder points and above overstock lines."""
+    stock, point = F.col("closing_stock"), F.col("reorder_point")
+    distances = [
+        or_zero(F.sum(F.when(is_below_reorder_point(), point - stock))).alias("shortfall_units"),
+        or_zero(F.sum(F.when(is_overstocked(overstock), stock - overstock * point))).alias("excess_units"),
+    ]
+    risks = inventory_risk_summary(kpis, decisions, ["product_id"], distances)
+    return risks.join(products.select("product_id", "category"), "product_id").select(
+        "product_id",
+        "category",
+        "pair_count",
+        "current_stock",
+        "mean_stockout_rate",
+        "below_reorder_pairs",
+        "shortfall_units",
+        "overstocked_pairs",
+        "excess_units",
+        "order_pairs",
+    )
+
+
 def excess_stock_capital(
     policy: DataFrame, latest: DataFrame, products: DataFrame, overstock: float = OVERSTOCK_MULTIPLE
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +13,7 @@ from stockloom.functions.aggregates import deviation_from_sums, sample_deviation
 from stockloom.functions.arithmetic import ratio
 from stockloom.functions.keys import all_present
 from stockloom.functions.smoothing import DEFAULT_ALPHA, smoothing_weight
+from stockloom.operators.decisions import OVERSTOCK_MULTIPLE
 from stockloom.operators.suppliers import sourced_products, usable_lead_time
 from stockloom.sources.schemas import INVENTORY_POLICY, PAIR, PAIR_DAY
 
@@ -22,6 +25,26 @@ HOLDING_RATE = 0.15
 DAYS_PER_YEAR = 365
 
 
+@dataclass(frozen=True)
+class Assumptions:
+    """The planning assumptions that a job works under."""
+
+    service_level: float = SERVICE_LEVEL
+    ordering_cost: float = ORDERING_COST
+    holding_rate: float = HOLDING_RATE
+    overstock_multiple: float = OVERSTOCK_MULTIPLE
+
+    def __post_init__(self) -> None:
+        # Stored results are known by the text of their assumptions, in which 500 and 500.0 must not differ.
+        for name, value in list(vars(self).items()):
+            object.__setattr__(self, name, float(value))
+        if not (self.service_level < 1 and all(0 < value < math.inf for value in vars(self).values())):
+            raise ValueError(f"Assumptions must be positive and finite, and the service level below 1: {self}")
+
+
+DEFAULT_ASSUMPTIONS = Assumptions()
+
+
 def demand_stats(sales: DataFrame) -> DataFrame:
     """The mean ``d_avg`` and sample deviation ``sigma_d`` of each pair's sales. Days without sales don't count."""
     pairs = sales.where(all_present(*PAIR)).groupBy(*PAIR)
@@ -53,14 +76,28 @@ def economic_order_quantity(
     return policy.withColumns({"annual_demand": annual_demand, "holding_cost": holding_cost, "eoq": eoq})
 
 
-def inventory_policy(sales: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The complete policy of every pair under the default planning assumptions."""
-    policy = economic_order_quantity(reorder_points(demand_stats(sales), products, suppliers))
+def inventory_policy(
+    sales: DataFrame, products: DataFrame, suppliers: DataFrame, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
+    """The complete policy of every pair."""
+    return policy_from_stats(demand_stats(sales), products, suppliers, assumptions)
+
+
+def policy_from_stats(
+    stats: DataFrame, products: DataFrame, suppliers: DataFrame, assumptions: Assumptions
+) -> DataFrame:
+    """The complete policy from ``demand_stats``, which several sets of assumptions can share."""
+    points = reorder_points(stats, products, suppliers, assumptions.service_level)
+    policy = economic_order_quantity(points, assumptions.ordering_cost, assumptions.holding_rate)
     return policy.select(*INVENTORY_POLICY.names)
 
 
 def forecast_reorder_points(
-    sales: DataFrame, products: DataFrame, suppliers: DataFrame, alpha: float = DEFAULT_ALPHA
+    sales: DataFrame,
+    products: DataFrame,
+    suppliers: DataFrame,
+    service_level: float = SERVICE_LEVEL,
+    alpha: float = DEFAULT_ALPHA,
 ) -> DataFrame:
     """Each pair's reorder point from its smoothed current demand, beside the one from its all-time mean.
 
@@ -87,7 +124,7 @@ def forecast_reorder_points(
         .where(F.col("selling_days") > 0)
     )
     forecast_point = F.col("forecast_daily_demand") * F.col("base_lead_time_days") + F.col("safety_stock")
-    return reorder_points(stats, products, suppliers).select(
+    return reorder_points(stats, products, suppliers, service_level).select(
         *PAIR,
         "selling_days",
         "forecast_daily_demand",

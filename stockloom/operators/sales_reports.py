@@ -13,6 +13,9 @@ from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import rank_summary, running_totals, top_per_group, top_ranked
 from stockloom.sources.schemas import PAIR, TOTAL
 
+# The first day of the later period over which growth is usually judged.
+GROWTH_SPLIT = "2024-07-01"
+
 
 def low_margin_products(sales: DataFrame, limit: int = 15) -> DataFrame:
     """The thinnest margins among the products whose revenue is above that of the average product."""
@@ -26,7 +29,7 @@ def low_margin_products(sales: DataFrame, limit: int = 15) -> DataFrame:
 
 
 def category_growth(
-    sales: DataFrame, products: DataFrame, split: Column | str = "2024-07-01", period_days: int | None = None
+    sales: DataFrame, products: DataFrame, split: Column | str = GROWTH_SPLIT, period_days: int | None = None
 ) -> DataFrame:
     """Each category's revenue before ``split`` and from it on, fastest growth first.
 

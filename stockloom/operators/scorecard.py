@@ -7,21 +7,27 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.aggregates import money_total, share_of_rows
 from stockloom.functions.arithmetic import or_zero, ratio
-from stockloom.functions.dates import latest_date
 from stockloom.operators.sales_reports import sales_totals
+from stockloom.operators.stock_reports import latest_stock
 
 
 def chain_scorecard(sales: DataFrame, inventory: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row of sales totals, the stock on the ledger's last day at cost, and stockout and on-time rates.
+    """One row of sales totals, the stock on hand at cost, and stockout and on-time rates.
 
-    Negative stock counts as none, and stock without a positive cost adds no value.
+    Each pair counts with its own latest stock row. The part of the stock that was last counted before
+    the ledger's last day is also shown as stale. Negative or unknown stock counts as none, and stock
+    without a positive cost adds no value.
     """
     units, cost = F.col("closing_stock"), F.col("cost_price")
-    on_hand = (
-        inventory.where((F.col("date") == latest_date(inventory)) & (units > 0))
-        .join(products.where(cost > 0).select("product_id", cost), "product_id", "left")
-        .agg(F.struct(or_zero(F.sum(units)).alias("stock_units"), money_total(units * cost).alias("stock_value")))
+    stale_units = F.when(F.col("days_stale") > 0, units)
+    figures = F.struct(
+        or_zero(F.sum(units)).alias("stock_units"),
+        money_total(units * cost).alias("stock_value"),
+        or_zero(F.sum(stale_units)).alias("stale_stock_units"),
+        money_total(stale_units * cost).alias("stale_stock_value"),
     )
+    costs = products.where(cost > 0).select("product_id", cost)
+    on_hand = latest_stock(inventory).where(units > 0).join(costs, "product_id", "left").agg(figures)
     totals = sales.agg(*sales_totals())
     return totals.withColumn("on_hand", on_hand.scalar()).select(
         *totals.columns,

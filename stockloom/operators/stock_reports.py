@@ -13,6 +13,9 @@ from stockloom.functions.keys import all_present
 from stockloom.operators.ordering import rank_summary, top_ranked
 from stockloom.sources.schemas import PAIR, PAIR_DAY
 
+# The first day that usually counts as recent demand.
+DEMAND_CUTOFF = "2024-10-01"
+
 
 def inventory_kpis(inventory: DataFrame) -> DataFrame:
     """Mean closing stock, units sold and stockout rate of every pair."""
@@ -57,7 +60,7 @@ def overstocked_products(inventory: DataFrame, sales: DataFrame, limit: int = 15
 
 
 def rising_demand(
-    sales: DataFrame, inventory: DataFrame, cutoff: str = "2024-10-01", period_days: int | None = None, limit: int = 15
+    sales: DataFrame, inventory: DataFrame, cutoff: str = DEMAND_CUTOFF, period_days: int | None = None, limit: int = 15
 ) -> DataFrame:
     """The biggest products that sold more from ``cutoff`` on than before it, with their recent mean stock.
 

@@ -18,7 +18,7 @@ from stockloom.functions.aggregates import money_total
 from stockloom.functions.arithmetic import is_true, or_zero
 from stockloom.functions.csv_fields import parse_field, split_fields
 from stockloom.functions.keys import all_present
-from stockloom.operators.cleaning import first_per_key
+from stockloom.operators.cleaning import SALE_KEY, fill_defaults, first_per_key, is_valid_sale
 from stockloom.sources import schemas
 from stockloom.sources.schemas import PAIR_DAY
 
@@ -76,6 +76,13 @@ def sales_load_report(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
     return report.withColumns({name: or_zero(name) for name in ("loaded_rows", "loaded_units", "loaded_profit")})
 
 
+def clean_records(parsed: DataFrame) -> DataFrame:
+    """Of the good sales lines, the first copy of each sale by file name and line, if that copy is valid."""
+    good = parsed.where(F.col("line_status") == "good").drop("line_text")
+    firsts = first_per_key(good, SALE_KEY, ["file_name", "line_no", "line_id"])
+    return fill_defaults(firsts.where(is_valid_sale())).select("file_name", "line_no", *schemas.SALES.names)
+
+
 def parse_recounts(lines: DataFrame) -> DataFrame:
     """Parse stock recounts. A readable line without a date, store or product gets the status 'no_key'."""
     status = F.col("line_status")

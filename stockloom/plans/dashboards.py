@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.dates import latest_date
 from stockloom.operators import sales_reports, scorecard, sketches
+from stockloom.operators.cleaning import is_valid_sale
 from stockloom.plans.data import RetailData
 from stockloom.sources.folders import output_folder
 from stockloom.sources.tables import write_table
 
-# Whole weeks, so that two periods hold the same number of weekends.
-_TRADING_YEAR_DAYS = 52 * 7
-
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain on one line: revenue, profit, stock on hand, stockouts and suppliers' punctuality."""
@@ -21,12 +20,21 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.chain_scorecard(data.sales, data.inventory, data.products, data.deliveries)
 
 
-def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's revenue in the last 52 weeks of the stock ledger against the 52 weeks before."""
+def like_for_like_growth(spark: SparkSession, data_dir: str, *, weeks: int = 52) -> DataFrame:
+    """Each category's revenue in the last 52 weeks of trade against the 52 weeks before.
+
+    If there are fewer weeks of sales, both periods shrink to the same number of whole weeks, so that they
+    hold as many weekends. Their bounds are part of the result. Less than two weeks of sales give no rows.
+    """
     data = RetailData(spark, data_dir)
-    split = F.date_sub(latest_date(data.inventory), _TRADING_YEAR_DAYS - 1)
-    growth = sales_reports.category_growth(data.sales, data.products, split, _TRADING_YEAR_DAYS)
-    return growth.withColumnsRenamed({"h1_revenue": "prior_revenue", "h2_revenue": "recent_revenue"})
+    first, last = _trading_span(data, 2 * 7 * weeks)
+    days = ((last - first).days + 1) // 14 * 7 if last else 0
+    prior_start, recent_start = (last and last - datetime.timedelta(periods * days - 1) for periods in (2, 1))
+    growth = sales_reports.category_growth(data.sales_between(prior_start, last), data.products, F.lit(recent_start))
+    bounds = {"prior_start": prior_start, "recent_start": recent_start, "recent_end": last}
+    return growth.withColumnsRenamed({"h1_revenue": "prior_revenue", "h2_revenue": "recent_revenue"}).withColumns(
+        {name: F.lit(bound).cast("date") for name, bound in bounds.items()}
+    )
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +69,16 @@ def approx_active_assortment(spark: SparkSession, data_dir: str, output_dir: str
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten best sellers, estimated without keeping a total for every product."""
     return sketches.best_sellers(RetailData(spark, data_dir).sales)
+
+
+def _trading_span(data: RetailData, days: int) -> tuple[datetime.date | None, datetime.date | None]:
+    """The first and the last date with a valid till row among the latest ``days`` of trade.
+
+    A sale dated after the end of the stock ledger is a stray, and doesn't move the span.
+    """
+    date = F.col("date")
+    (ledger_end,) = data.inventory.agg(F.max(date)).first()
+    dated = data.raw_sales.where(is_valid_sale() & (date <= (ledger_end or datetime.date.max)))
+    (last,) = dated.agg(F.max(date)).first()
+    (first,) = dated.where(date > F.date_sub(F.lit(last), days)).agg(F.min(date)).first()
+    return first, last

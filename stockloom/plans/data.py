@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.execution import materialize
 from stockloom.operators.cleaning import clean_sales, cluster_by_product
@@ -52,6 +54,13 @@ class RetailData:
         """The clean sales."""
         return clean_sales(self.raw_sales) if self._stored_sales is None else self._stored_sales
 
+    def sales_between(self, first: datetime.date | None, last: datetime.date | None) -> DataFrame:
+        """The clean sales of some days. All copies of a sale have one date, so only those days are cleaned."""
+        is_wanted = F.col("date").between(first, last)
+        if self._stored_sales is None:
+            return clean_sales(self.raw_sales.where(is_wanted))
+        return self._stored_sales.where(is_wanted)
+
     def reusable_sales(self, *columns: str) -> DataFrame:
         """These columns of the clean sales, cleaned once for a job that reads them several times."""
         sales = self.sales.select(*columns)

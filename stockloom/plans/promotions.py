@@ -24,6 +24,12 @@ def overlapping_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.overlapping_promotions(RetailData(spark, data_dir).promotions)
 
 
+def promotion_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every promotion with its discount, units, revenue, profit, marketing cost and return."""
+    data = RetailData(spark, data_dir)
+    return promotions.promotion_scorecard(data.promotions, data.sales)
+
+
 def promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, marketing cost and return by depth of discount, type of campaign and channel."""
     data = RetailData(spark, data_dir)

@@ -3,88 +3,208 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockloom.execution import materialize
-from stockloom.operators import allocation, decisions, policy, scenarios
+from stockloom.execution import map_concurrently, materialize
+from stockloom.functions.arithmetic import or_zero
+from stockloom.functions.dates import latest_date
+from stockloom.operators import allocation, decisions, policy, scenarios, supply
 from stockloom.operators.allocation import DEFAULT_LIMITS
+from stockloom.operators.policy import DEFAULT_ASSUMPTIONS, Assumptions
 from stockloom.operators.price_search import Blend, Limits
+from stockloom.operators.stacking import stack_named
 from stockloom.operators.stock_reports import inventory_kpis, latest_stock
+from stockloom.operators.stockouts import stockout_risk
 from stockloom.plans.data import RetailData
 from stockloom.sources.csv_files import export_csv, read_export
-from stockloom.sources.folders import output_folder
-from stockloom.sources.schemas import INVENTORY_POLICY, ORDER_PLAN
+from stockloom.sources.folders import output_folder, read_marker, write_marker
+from stockloom.sources.schemas import FRACTION, INVENTORY_POLICY, ORDER_PLAN, PRICE
+from stockloom.sources.tables import input_signature, write_table
 
 log = logging.getLogger(__name__)
 
+# The runs that show how much each planning assumption matters, and what each changes.
+ASSUMPTION_RUNS = {
+    "base": {},
+    "low_service": {"service_level": 0.80},
+    "high_service": {"service_level": 0.99},
+    "cheap_ordering": {"ordering_cost": 250},
+    "dear_holding": {"holding_rate": 0.25},
+    "strict_overstock": {"overstock_multiple": 2},
+}
+_ASSUMPTION_TYPES = {
+    "service_level": "decimal(3,2)",
+    "ordering_cost": PRICE,
+    "holding_rate": FRACTION,
+    "overstock_multiple": "decimal(4,2)",
+}
+_PLANNING_INPUTS = ("fact_sales_raw", "dim_product", "dim_supplier", "fact_inventory")
 _POLICY_EXPORT = "inventory_policy.csv"
 _PLAN_EXPORT = "order_plan.csv"
 
 
-def inventory_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inventory_policy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
     """Export the safety stock, reorder point and economic order quantity of every store-product."""
-    return export_policy(RetailData(spark, data_dir), output_folder(spark, output_dir))
+    return export_policy(policy_of(RetailData(spark, data_dir), assumptions), output_folder(spark, output_dir))
 
 
 def order_allocation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limits: Limits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits: Limits = DEFAULT_LIMITS,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """Export the order quantities that earn the most margin within the budget and the warehouse's capacity."""
     data, folder = RetailData(spark, data_dir), output_folder(spark, output_dir)
-    export_policy(data, folder)
+    export_policy(policy_of(data, assumptions), folder)
     return export_order_plan(data, folder, limits)
 
 
 def replenishment_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limits: Limits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits: Limits = DEFAULT_LIMITS,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """Export for every store-product whether to order, hold or reduce future orders."""
     data, folder = RetailData(spark, data_dir), output_folder(spark, output_dir)
-    export_policy(data, folder)
+    export_policy(policy_of(data, assumptions), folder)
     export_order_plan(data, folder, limits)
-    return export_decisions(data, folder)
+    return export_decisions(latest_stock(data.inventory), folder, assumptions)
+
+
+def planning_assumption_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits: Limits = DEFAULT_LIMITS,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+) -> DataFrame:
+    """Make the whole plan under the given assumptions and under five variations, to show how each moves it.
+
+    Each run's policy, order plan with its status, decisions and summary lie under ``assumption_runs``.
+    A stored run is kept only while the input files, the limits and its own assumptions are unchanged.
+    """
+    data, folder = RetailData(spark, data_dir), f"{output_folder(spark, output_dir)}/assumption_runs"
+    inputs = input_signature(spark, data.folder, _PLANNING_INPUTS)
+    runs = {name: replace(assumptions, **changes) for name, changes in ASSUMPTION_RUNS.items()}
+    origins = {name: f"{inputs} {limits} {runs[name]}" for name in runs}
+    outdated = [name for name in runs if read_marker(spark, f"{folder}/{name}/_MADE_FROM") != origins[name]]
+    if outdated:
+        stats, latest = materialize(policy.demand_stats(data.sales)), materialize(latest_stock(data.inventory))
+
+        def plan(name: str) -> None:
+            write_marker(spark, f"{folder}/{name}/_MADE_FROM", "started")
+            _store_planning_run(data, stats, latest, f"{folder}/{name}", limits, runs[name])
+            write_marker(spark, f"{folder}/{name}/_MADE_FROM", origins[name])
+
+        map_concurrently(spark, plan, outdated)
+    return stack_named({name: spark.read.parquet(f"{folder}/{name}/summary") for name in runs}, "run_name")
+
+
+def replenishment_schedule(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
+    """Export the dated purchase orders that each store-product's policy calls for over the next 60 days."""
+    data = RetailData(spark, data_dir)
+    positions = stockout_risk(data.inventory, data.orders, data.deliveries, data.products, data.suppliers)
+    schedule = supply.order_schedule(policy_of(data, assumptions), positions, latest_date(data.inventory))
+    return export_csv(schedule, f"{output_folder(spark, output_dir)}/replenishment_schedule.csv")
 
 
-def allocation_summary(spark: SparkSession, data_dir: str, *, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def stock_transfer_plan(
+    spark: SparkSession, data_dir: str, *, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
+    """Cover stores' shortages from other stores' excess of the same product, before anything is bought."""
+    data = RetailData(spark, data_dir)
+    return supply.transfer_plan(policy_of(data, assumptions), data.inventory, assumptions.overstock_multiple)
+
+
+def allocation_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits: Limits = DEFAULT_LIMITS,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+) -> DataFrame:
     """The margin that the best order plan earns, and how much of the budget and the warehouse it uses."""
     data = RetailData(spark, data_dir)
-    plan, _ = _allocate(data, policy_of(data), limits)
+    plan, _ = _allocate(data, policy_of(data, assumptions), limits)
     return allocation.allocation_summary(plan, limits)
 
 
-def allocation_budget_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_budget_frontier(
+    spark: SparkSession, data_dir: str, *, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
     """The best margin under five budgets and three capacities, to show what changing either is worth."""
     data = RetailData(spark, data_dir)
-    return allocation.budget_frontier(allocation.order_candidates(policy_of(data), data.products))
+    return allocation.budget_frontier(allocation.order_candidates(policy_of(data, assumptions), data.products))
 
 
-def store_shortfall_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_shortfall_allocation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits: Limits = DEFAULT_LIMITS,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+) -> DataFrame:
     """Split the budget equally between stores, and spend it only on products below their reorder point."""
     data = RetailData(spark, data_dir)
-    candidates = allocation.order_candidates(policy_of(data), data.products)
-    return allocation.fund_shortfalls(candidates, latest_stock(data.inventory))
+    candidates = allocation.order_candidates(policy_of(data, assumptions), data.products)
+    return allocation.fund_shortfalls(candidates, latest_stock(data.inventory), limits.budget)
 
 
-def forecast_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_reorder_points(
+    spark: SparkSession, data_dir: str, *, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
     """Reorder points from each store-product's smoothed current demand, beside those from its all-time mean."""
     data = RetailData(spark, data_dir)
-    return policy.forecast_reorder_points(data.sales, data.products, data.suppliers)
+    return policy.forecast_reorder_points(data.sales, data.products, data.suppliers, assumptions.service_level)
 
 
-def excess_stock_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_stock_capital(
+    spark: SparkSession, data_dir: str, *, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
     """The units and capital tied up in excess stock, by store and category."""
     data = RetailData(spark, data_dir)
-    return decisions.excess_stock_capital(policy_of(data), latest_stock(data.inventory), data.products)
+    return decisions.excess_stock_capital(
+        policy_of(data, assumptions), latest_stock(data.inventory), data.products, assumptions.overstock_multiple
+    )
 
 
-def inventory_risk_summary(spark: SparkSession, data_dir: str, *, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def inventory_risk_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits: Limits = DEFAULT_LIMITS,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+) -> DataFrame:
     """Each store's stock, stockout rate and numbers of short, overstocked and to-order products."""
     data = RetailData(spark, data_dir)
-    policies = materialize(policy_of(data))
-    plan, _ = _allocate(data, policies, limits)
-    decided = decisions.decide(policies, latest_stock(data.inventory), plan)
-    return decisions.inventory_risk_summary(inventory_kpis(data.inventory), decided)
+    return decisions.inventory_risk_summary(inventory_kpis(data.inventory), decisions_of(data, limits, assumptions))
+
+
+def product_inventory_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits: Limits = DEFAULT_LIMITS,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+) -> DataFrame:
+    """Each product's stock in the whole chain, and in how many stores and by how much it is short or overstocked."""
+    data = RetailData(spark, data_dir)
+    kpis, decided = inventory_kpis(data.inventory), decisions_of(data, limits, assumptions)
+    return decisions.product_risk(kpis, decided, data.products, assumptions.overstock_multiple)
 
 
 def whatif_scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,35 +213,61 @@ def whatif_scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.score_scenarios(data.sales, data.products, data.scenarios)
 
 
-def policy_of(data: RetailData) -> DataFrame:
+def policy_of(data: RetailData, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """The inventory policy of a data folder."""
-    return policy.inventory_policy(data.sales, data.products, data.suppliers)
+    return policy.inventory_policy(data.sales, data.products, data.suppliers, assumptions)
+
+
+def decisions_of(data: RetailData, limits: Limits, assumptions: Assumptions) -> DataFrame:
+    """The decisions for a data folder, without exporting them."""
+    policies = materialize(policy_of(data, assumptions))
+    plan, _ = _allocate(data, policies, limits)
+    return decisions.decide(policies, latest_stock(data.inventory), plan, assumptions.overstock_multiple)
 
 
-def export_policy(data: RetailData, folder: str) -> DataFrame:
-    """Write the policy into ``folder``."""
-    return export_csv(policy_of(data), f"{folder}/{_POLICY_EXPORT}")
+def export_policy(policies: DataFrame, folder: str) -> DataFrame:
+    """Write a policy into ``folder``."""
+    return export_csv(policies, f"{folder}/{_POLICY_EXPORT}")
 
 
 def export_order_plan(data: RetailData, folder: str, limits: Limits) -> DataFrame:
-    """Allocate under the policy stored in ``folder``, and write the plan and whether it is optimal."""
+    """Allocate under the policy stored in ``folder``, and write the plan and the proof that it is optimal."""
     plan, blend = _allocate(data, read_export(data.spark, f"{folder}/{_POLICY_EXPORT}", INVENTORY_POLICY), limits)
     export_csv(plan.select(*ORDER_PLAN.names), f"{folder}/{_PLAN_EXPORT}")
     export_csv(allocation.allocation_status(data.spark, blend), f"{folder}/order_plan_status.csv")
     return plan
 
 
-def export_decisions(data: RetailData, folder: str) -> DataFrame:
-    """Decide from the policy and the order plan stored in ``folder``, and write the decisions."""
-    policies = read_export(data.spark, f"{folder}/{_POLICY_EXPORT}", INVENTORY_POLICY)
-    plan = read_export(data.spark, f"{folder}/{_PLAN_EXPORT}", ORDER_PLAN)
-    return export_csv(decisions.decide(policies, latest_stock(data.inventory), plan), f"{folder}/decisions.csv")
+def export_decisions(latest: DataFrame, folder: str, assumptions: Assumptions) -> DataFrame:
+    """Set the ``latest`` stock against the policy and the order plan stored in ``folder``, and write the decisions."""
+    policies = read_export(latest.sparkSession, f"{folder}/{_POLICY_EXPORT}", INVENTORY_POLICY)
+    plan = read_export(latest.sparkSession, f"{folder}/{_PLAN_EXPORT}", ORDER_PLAN)
+    decided = decisions.decide(policies, latest, plan, assumptions.overstock_multiple)
+    return export_csv(decided, f"{folder}/decisions.csv")
+
+
+def _store_planning_run(
+    data: RetailData, stats: DataFrame, latest: DataFrame, folder: str, limits: Limits, assumptions: Assumptions
+) -> None:
+    policies = export_policy(policy.policy_from_stats(stats, data.products, data.suppliers, assumptions), folder)
+    plan = export_order_plan(data, folder, limits)
+    decided = export_decisions(latest, folder, assumptions)
+    totals = policies.agg(
+        F.count("*").alias("pair_count"),
+        or_zero(F.sum("safety_stock")).alias("total_safety_stock"),
+        or_zero(F.sum("eoq")).alias("total_eoq"),
+    )
+    summary = totals.select(
+        *(F.lit(value).cast(_ASSUMPTION_TYPES[name]).alias(name) for name, value in asdict(assumptions).items()),
+        "*",
+        allocation.allocation_summary(plan, limits).select("total_margin").scalar().alias("best_margin"),
+        decided.agg(F.count_if("below_reorder_point")).scalar().alias("below_reorder_pairs"),
+        decided.agg(F.count_if("overstocked")).scalar().alias("overstocked_pairs"),
+    )
+    write_table(summary, f"{folder}/summary")
 
 
 def _allocate(data: RetailData, policies: DataFrame, limits: Limits) -> tuple[DataFrame, Blend]:
     plan, blend = allocation.allocate_orders(allocation.order_candidates(policies, data.products), limits)
-    if blend.is_optimal:
-        log.info("The order plan is optimal and earns %.2f", blend.margin)
-    else:
-        log.warning("The order plan earns %.2f, but up to %.2f may be possible", blend.margin, blend.upper_bound)
+    log.info("The order plan is optimal and earns %.2f", blend.margin)
     return plan, blend

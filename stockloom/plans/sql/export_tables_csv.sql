@@ -6,3 +6,7 @@ UNION ALL SELECT 'fact_sales_raw', count(*), true FROM fact_sales_raw
 UNION ALL SELECT 'fact_inventory', count(*), true FROM fact_inventory
 UNION ALL SELECT 'fact_orders', count(*), true FROM fact_orders
 UNION ALL SELECT 'fact_supplier_deliveries', count(*), true FROM fact_supplier_deliveries
+UNION ALL SELECT 'stock_movements', count(*), true FROM stock_movements
+UNION ALL SELECT 'reorder_policies', count(*), true FROM reorder_policies
+UNION ALL SELECT 'whatif_scenarios', count(*), true FROM whatif_scenarios
+UNION ALL SELECT 'landing_lines', count(*), true FROM landing_lines

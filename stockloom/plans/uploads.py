@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from stockloom.execution import materialize
 from stockloom.functions.aggregates import fingerprint
 from stockloom.operators import uploads
-from stockloom.operators.ordering import number_rows
+from stockloom.operators.ordering import number_rows, running_totals
 from stockloom.plans.data import RetailData
 from stockloom.sources import schemas
-from stockloom.sources.csv_files import read_csv
+from stockloom.sources.csv_files import export_csv, read_csv
 from stockloom.sources.folders import output_folder
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.tables import by_month, write_table
@@ -29,6 +29,20 @@ def sales_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return uploads.sales_load_report(parsed, write_table(records, f"{folder}/staged_sales"))
 
 
+def clean_uploaded_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: str | None = None
+) -> DataFrame:
+    """Turn dirty sales CSV files into clean ones. A bad line is set aside, and the rest of its file counts.
+
+    The files are those that have landed in the data folder, or else the plain files at ``source``.
+    """
+    folder = output_folder(spark, output_dir)
+    lines = read_lines(spark, source) if source else RetailData(spark, data_dir).landing_lines.where("feed = 'sales'")
+    parsed = materialize(uploads.parse_lines(lines, schemas.SALES))
+    _set_aside(parsed, f"{folder}/bad_sales_lines")
+    return export_csv(uploads.clean_records(parsed), f"{folder}/clean_uploaded_sales.csv")
+
+
 def inventory_csv_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert uploaded stock recounts into a stored copy of the inventory, and show what they changed.
 
@@ -67,5 +81,20 @@ def import_sales_files(spark: SparkSession, source: str, data_dir: str) -> None:
     raw_sales.select(*schemas.RAW_SALES.names).write.parquet(f"{data_dir}/fact_sales_raw.parquet")
 
 
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of text files in the form of ``landing_lines``. A large file is read and numbered by many tasks."""
+    # Spark gives the name as it stands in a URL, except that a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(source).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        file_name.alias("file_name"),
+        F.col("value").alias("line_text"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
+    numbered = running_totals(lines, ["file_block_start", "line_id"], {"line_no": F.lit(1)}, within=["file_path"])
+    return numbered.select("line_id", "file_name", F.col("line_no").cast("int"), "line_text")
+
+
 def _set_aside(parsed: DataFrame, path: str) -> None:
     write_table(parsed.where(~F.col("line_status").isin("header", "good")).select(*_SET_ASIDE_COLUMNS), path)

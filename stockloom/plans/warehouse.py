@@ -1,46 +1,23 @@
-"""Jobs that load and maintain the stored star schema."""
+"""Jobs that load, merge and export the warehouse's tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.execution import map_concurrently, materialize
+from stockloom.execution import map_concurrently
 from stockloom.functions.aggregates import fingerprint
-from stockloom.operators import constraints
 from stockloom.operators.calendars import calendar_spanning
 from stockloom.operators.cleaning import as_sales_fact
-from stockloom.operators.ordering import number_rows
 from stockloom.operators.sales_reports import sales_totals
 from stockloom.operators.stacking import stack_named
-from stockloom.operators.stock_reports import inventory_kpis
-from stockloom.operators.suppliers import supplier_performance
 from stockloom.plans.data import RetailData
-from stockloom.plans.quality import WAREHOUSE_INPUTS
-from stockloom.sources import schemas
-from stockloom.sources.csv_files import export_csv
 from stockloom.sources.folders import output_folder
-from stockloom.sources.tables import Layout, by_month, read_stored, write_table
+from stockloom.sources.load_register import register_loads
+from stockloom.sources.schemas import INPUT_TABLES
+from stockloom.sources.tables import by_month, export_table, has_table, write_table
 from stockloom.streaming.sales_store import DailySalesTotals
 
-# Parents come before their children. The tables of one tier are loaded at the same time.
-STAR_TIERS = (
-    ("dim_supplier", "dim_store", "dim_date"),
-    ("dim_product",),
-    ("fact_promotions", "fact_orders"),
-    ("fact_sales", "fact_inventory", "fact_supplier_deliveries"),
-)
-_STORED_BY_MONTH = ("fact_sales", "fact_inventory")
-
-
-class _Load(NamedTuple):
-    offered: DataFrame
-    rejected: DataFrame
-    loaded: DataFrame
-
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every day of the period that the stock ledger covers."""
@@ -53,120 +30,36 @@ def load_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(fact, f"{output_folder(spark, output_dir)}/fact_sales", by_month())
 
 
-def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate and store the nine star tables, publish them for SQL, and count what each accepted."""
-    folder = output_folder(spark, output_dir)
-    counts = store_star(RetailData(spark, data_dir), folder)
-    publish_star(spark, folder)
-    return counts
-
-
-def store_star(data: RetailData, folder: str) -> DataFrame:
-    """Load the star under ``star`` and the rejected rows, with their reasons, under ``quarantine``.
-
-    Foreign keys are checked against the parents as loaded, so a rejection cascades to all that depends on it.
-    """
-    loads: dict[str, _Load] = {}
-
-    def load(name: str) -> _Load:
-        return _load_table(data, name, {parent: done.loaded for parent, done in loads.items()}, folder)
-
-    for tier in STAR_TIERS:
-        loads.update(map_concurrently(data.spark, load, tier))
-    return _count_outcomes(loads)
-
-
-def publish_star(spark: SparkSession, folder: str) -> None:
-    """Make the star that was loaded into ``folder``, and its two views, available to this session's SQL."""
-    tables = {
-        name: read_stored(spark, f"{folder}/star/{name}", schemas.TABLES[name], _layout_of(name))
-        for tier in STAR_TIERS
-        for name in tier
-    }
-    views = {
-        "v_supplier_performance": supplier_performance(tables["fact_supplier_deliveries"], tables["dim_supplier"]),
-        "v_inventory_kpis": inventory_kpis(tables["fact_inventory"]),
-    }
-    for name, rows in (tables | views).items():
-        rows.createOrReplaceTempView(name)
-
-
 def incremental_sales_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str = "quarter"
 ) -> DataFrame:
     """Merge the till feed into stored clean sales and daily store totals, one period of arrivals at a time.
 
-    A batch is known by its period and its number of rows. Running again into the same folder skips
-    the batches that were applied, and merges again a period that has gained rows since.
+    Running again into the same folder merges just the rows that have arrived since. If rows that were
+    merged have been changed or removed, it raises ``ChangedHistory`` and leaves the folder as it is.
     """
-    raw_sales = RetailData(spark, data_dir).raw_sales
-    aggregates = [*sales_totals(), F.max("load_date").alias("last_load_date")]
-    totals = DailySalesTotals(spark, f"{output_folder(spark, output_dir)}/store_totals", "store_id", aggregates)
-    first, last = F.min("load_date"), F.max("load_date")
-    identity = F.shiftrightunsigned(F.xxhash64(first, last, F.count("*")), 1)
-    batches = raw_sales.groupBy(F.trunc("load_date", period)).agg(first, last, identity)
-    for _, first_day, last_day, batch_no in sorted(batches.collect()):
-        totals.merge(batch_no, raw_sales.where(F.col("load_date").between(first_day, last_day)))
+    raw_sales, folder = RetailData(spark, data_dir).raw_sales, f"{output_folder(spark, output_dir)}/store_totals"
+    totals = DailySalesTotals(spark, folder, "store_id", sales_totals(), maxima={"last_load_date": "load_date"})
+    for batch_no, load in enumerate(register_loads(raw_sales, period, f"{folder}/_loads")):
+        totals.merge(batch_no, load.rows_of(raw_sales))
     return totals.read()
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the dimensions and facts as CSV for other tools, and prove each export by reading it back.
+    """Export every input table as CSV for other tools, and prove each export by reading it back as the jobs do.
 
-    The folder ``tables`` that this writes is itself a data folder that the jobs can read.
+    The folder ``tables`` that this writes is itself a data folder, on which every job gives the same result.
     """
-    data, folder = RetailData(spark, data_dir), output_folder(spark, output_dir)
+    data, folder = RetailData(spark, data_dir), f"{output_folder(spark, output_dir)}/tables"
+    names = [name for name in INPUT_TABLES if has_table(spark, data.folder, name)]
+    if not names:
+        raise FileNotFoundError(f"There is no input table in {data_dir}")
 
     def export(name: str) -> DataFrame:
         rows = data.table(name)
         content = fingerprint(*rows.columns)
-        return export_csv(rows, f"{folder}/tables/{name}.csv").agg(
+        return export_table(rows, folder, name).agg(
             F.count("*").alias("exported_rows"), (content == rows.agg(content).scalar()).alias("is_identical")
         )
 
-    return stack_named(map_concurrently(spark, export, WAREHOUSE_INPUTS), "table_name")
-
-
-def _load_table(data: RetailData, name: str, parents: Mapping[str, DataFrame], folder: str) -> _Load:
-    is_rejected = F.col("reject_kind").isNotNull()
-    if name == "fact_sales":
-        labelled = constraints.label_rejects(data.sales, name, parents)
-        # Rejected sales sort last, so the loaded ones are numbered from 1 without gaps.
-        judged = number_rows(labelled, [is_rejected, "ingest_order"], "sale_no")
-        accepted = judged.withColumn("transaction_id", F.col("sale_no")).where(~is_rejected)
-    else:
-        offered = calendar_spanning(data.inventory) if name == "dim_date" else data.table(name)
-        labelled = constraints.label_rejects(offered, name, parents)
-        judged = materialize(labelled)
-        accepted = judged.where(~is_rejected)
-    return _Load(
-        offered=judged,
-        rejected=write_table(judged.where(is_rejected).select(*labelled.columns), f"{folder}/quarantine/{name}"),
-        loaded=write_table(accepted.select(*schemas.TABLES[name].names), f"{folder}/star/{name}", _layout_of(name)),
-    )
-
-
-def _count_outcomes(loads: Mapping[str, _Load]) -> DataFrame:
-    outcomes = {
-        "input_rows": "offered",
-        "rule_rejects": constraints.BROKEN_RULE,
-        "reference_rejects": constraints.MISSING_PARENT,
-        "loaded_rows": "loaded",
-    }
-
-    def tally_marks(load: _Load) -> DataFrame:
-        keeps_empty_table_listed = load.loaded.sparkSession.range(1, numPartitions=1).select(F.lit("listed"))
-        return (
-            load.rejected.select(F.col("reject_kind").alias("outcome"))
-            .union(load.offered.select(F.lit("offered")))
-            .union(load.loaded.select(F.lit("loaded")))
-            .union(keeps_empty_table_listed)
-        )
-
-    marks = stack_named({name: tally_marks(load) for name, load in loads.items()}, "table_name")
-    counts = (F.count_if(F.col("outcome") == outcome).alias(column) for column, outcome in outcomes.items())
-    return marks.groupBy("table_name").agg(*counts)
-
-
-def _layout_of(name: str) -> Layout | None:
-    return by_month() if name in _STORED_BY_MONTH else None
+    return stack_named(map_concurrently(spark, export, names), "table_name")

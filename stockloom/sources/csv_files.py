@@ -27,6 +27,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks:
     return spark.read.schema(schema).csv(path, mode="FAILFAST", multiLine=line_breaks, **_DIALECT)
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value in these CSV files goes on past the end of a line, which leaves a quote unmatched."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)).isEmpty()
+
+
 def read_csv_inferred(spark: SparkSession, path: str, date_columns: Sequence[str] = ()) -> DataFrame:
     """Read CSV files that have no declared schema, with types inferred from all of their rows."""
     rows = spark.read.csv(path, inferSchema=True, multiLine=True, **_DIALECT)

@@ -120,6 +120,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
 
 
+def newest_complete(spark: SparkSession, folder: str) -> str | None:
+    """Of the subfolders of ``folder`` that are named by ``unique_name``, the newest that is fully written."""
+    markers = matching_paths(spark, f"{folder}/*/{COMPLETE_MARKER}")
+    return markers[-1].removesuffix(f"/{COMPLETE_MARKER}") if markers else None
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

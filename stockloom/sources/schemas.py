@@ -131,6 +131,8 @@ TABLES = {
     "whatif_scenarios": SCENARIOS,
     "landing_lines": LANDING_LINES,
 }
+# The tables of a data folder. Jobs make the other two.
+INPUT_TABLES = tuple(name for name in TABLES if name not in ("dim_date", "fact_sales"))
 
 INVENTORY_POLICY = schema_of(
     store_id=TEXT,

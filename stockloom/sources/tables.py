@@ -12,20 +12,26 @@ from pyspark.sql.types import DataType, StructType
 from stockloom.functions.aggregates import fingerprint
 from stockloom.functions.keys import is_among
 from stockloom.sources import schemas
-from stockloom.sources.csv_files import read_csv
-from stockloom.sources.folders import claim_output, exists, is_complete, mark_complete
+from stockloom.sources.csv_files import export_csv, holds_line_breaks, read_csv, read_export
+from stockloom.sources.folders import claim_output, exists, is_complete, mark_complete, write_marker
 
-# Only these tables hold free text. The others can be split at line ends when they come as CSV.
-_FREE_TEXT_TABLES = {"dim_supplier", "dim_store", "dim_product", "fact_promotions", "landing_lines"}
+_EXTENSIONS = ("parquet", "csv")
+# Marks a CSV table as written by this library, in whose files a quoted empty field is text and not null.
+_EXPORT_MARKER = "_EXPORTED"
 
 
 class SchemaMismatch(ValueError):
     """An input table doesn't have its declared columns."""
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a data folder holds an input table."""
+    return any(exists(spark, f"{folder}/{name}.{extension}") for extension in _EXTENSIONS)
+
+
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where an input table lies: ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files."""
-    for extension in ("parquet", "csv"):
+    for extension in _EXTENSIONS:
         path = f"{folder}/{name}.{extension}"
         if exists(spark, path):
             return path
@@ -35,9 +41,19 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     path, schema = table_path(spark, folder, name), schemas.TABLES[name]
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema, line_breaks=name in _FREE_TEXT_TABLES)
-    return spark.read.schema(schema).parquet(path)
+    if not path.endswith(".csv"):
+        return spark.read.schema(schema).parquet(path)
+    if exists(spark, f"{path}/{_EXPORT_MARKER}"):
+        return read_export(spark, path, schema)
+    return read_csv(spark, path, schema, line_breaks=holds_line_breaks(spark, path))
+
+
+def export_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write an input table of a data folder as CSV, without loss, and return it as ``read_table`` finds it."""
+    spark, path = rows.sparkSession, f"{folder}/{name}.csv"
+    export_csv(rows, path)
+    write_marker(spark, f"{path}/{_EXPORT_MARKER}")
+    return read_table(spark, folder, name)
 
 
 def check_schema(spark: SparkSession, folder: str, name: str) -> None:
@@ -84,11 +100,6 @@ def by_month(date_column: str = "date") -> Layout:
     return Layout("month_start", schemas.DATE, F.trunc(date_column, "month"), (date_column,))
 
 
-def by_bucket(key: Column | str, buckets: int) -> Layout:
-    """A fixed number of folders, chosen by a hash of ``key``."""
-    return Layout("bucket", schemas.INT, F.pmod(F.hash(key), F.lit(buckets)))
-
-
 def write_table(
     rows: DataFrame, path: str, layout: Layout | None = None, *, keep_other_partitions: bool = False
 ) -> DataFrame:

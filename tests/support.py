@@ -22,14 +22,18 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StructType
 
 from stockloom.plans.sql import equivalent_sql
 from stockloom.sources import schemas
+from stockloom.sources.schemas import INPUT_TABLES
 
 Record = Mapping[str, object] | Sequence[object]
 
-INPUT_TABLES = [name for name in schemas.TABLES if name not in ("dim_date", "fact_sales")]
+# Spark's names for the DuckDB types that are spelled differently.
+_SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -93,9 +97,10 @@ def query_tables(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str, *, ignoring: Sequence[str] = ()) -> None:
-    """Compare a result's column names and rows with those of the named SQL statement."""
+    """Compare a result's column names, types and rows with those of the named SQL statement."""
     expected, result = query_tables(data_dir, equivalent_sql(name)), result.drop(*ignoring)
-    assert result.columns == [column[0] for column in expected.description]
+    types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
+    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types], (result.dtypes, types)
     assert_same_rows(result.collect(), expected.fetchall())
 
 

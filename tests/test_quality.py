@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom.operators import audits, cleaning, constraints
 from stockloom.operators.faults import FaultRates, inject_faults
-from stockloom.plans import quality, reports, uploads, warehouse
+from stockloom.plans import quality, reports, uploads
 from stockloom.plans.data import RetailData
 from stockloom.sources import schemas
 from tests.support import assert_matches_sql, frame, physical_plan, rows_of, sale, write_tables
@@ -113,28 +113,6 @@ def test_the_audit_finds_every_planted_fault(spark):
     assert [row.row_count for row in report.collect()][:4] == [129, 29, 12, 6]
 
 
-def test_star_load_cascades_rejections_quarantines_them_and_publishes_views(spark, tmp_path):
-    folder = write_tables(
-        tmp_path / "data",
-        dim_supplier=[("V1", "Good", None, 2), ("V2", "Bad", None, -1)],
-        dim_store=[("S1",)],
-        dim_product=[{"product_id": f"P{n}", "product_name": "Thing", "primary_supplier_id": f"V{n}"} for n in (1, 2)],
-        fact_sales_raw=[sale(10, quantity=1), sale(20, product_id="P2"), sale(30, quantity=3), sale(40, date=9)],
-        fact_inventory=[(1, "S1", "P1", 5, 0, 4, 1, False)],
-        fact_orders=[("O1", "V1", "S1", "P1", 1, 5), ("O2", "V1", "S1", "P2", 1, 5)],
-        fact_supplier_deliveries=[("O1", "V1", 3, 3), ("O2", "V1", 3, 9)],
-    )
-    warehouse.load_star_schema(spark, folder, str(tmp_path))
-    assert ("fact_sales", 4, 0, 2, 2) in rows_of(warehouse.load_star_schema(spark, folder, str(tmp_path)))
-    assert rows_of(spark.sql("SELECT transaction_id, quantity FROM fact_sales")) == [(1, 1), (2, 3)]
-    assert rows_of(spark.sql("SELECT total_deliveries, on_time_delivery_pct FROM v_supplier_performance")) == [(1, 1)]
-    assert rows_of(spark.sql("SELECT total_units_sold FROM v_inventory_kpis")) == [(4,)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine/fact_sales")), "transaction_id", "reject_reason") == [
-        (20, "product_id is not in dim_product"),
-        (40, "date is not in dim_date"),
-    ]
-
-
 def test_a_file_with_one_bad_line_loads_nothing_and_the_line_is_kept(spark, tmp_path):
     # Made-up uploads; the second file has an unreadable quantity.
     good, bad = "1,2024-01-01,S1,P1,2,5,0,10,6,4.005,", "2,2024-01-01,S1,P1,two,5,0,10,6,4,"
@@ -152,3 +130,19 @@ def test_upserting_the_same_recounts_again_changes_nothing(spark, data_folders,
     assert_matches_sql(again, data_folders["odd"], "inventory_csv_upsert")
     set_aside = spark.read.parquet(str(tmp_path / "bad_inventory_lines"))
     assert set(rows_of(set_aside, "line_status")) == {("bad",), ("no_key",)}
+
+
+def test_plain_files_are_cleaned_like_their_landed_lines(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    # Made-up uploads in which every sale comes many times, and every seventh line is broken.
+    records = [f"{n % 40},2024-01-01,S1,P1,{n},2,,2,1,1," if n % 7 else '"broken' for n in range(200)]
+    files = {"b.csv": ["header", *records], "a +%20.csv": ["header", "", *records[:149:-1]]}
+    (tmp_path / "files").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "files" / name).write_text("\r\n".join(lines))
+    landed = [("sales", name, n, text) for name in files for n, text in enumerate(files[name], start=1)]
+    folder = write_tables(tmp_path / "data", landing_lines=[(n, *line) for n, line in enumerate(landed)])
+    cleaned = uploads.clean_uploaded_sales(spark, "unused", str(tmp_path), source=str(tmp_path / "files"))
+    assert_matches_sql(cleaned, folder, "clean_uploaded_sales")
+    set_aside = rows_of(spark.read.parquet(str(tmp_path / "bad_sales_lines")), "file_name", "line_no")
+    assert set_aside == sorted((name, n) for _, name, n, text in landed if text in ("", '"broken'))

@@ -67,6 +67,31 @@ def test_new_input_makes_a_finished_refresh_run_again(spark, tmp_path):
         assert rows_of(refresh.full_refresh_run(spark, folder, str(tmp_path / "out"))) == expected_summary(folder)
 
 
+def test_a_refresh_gives_the_same_counts_on_the_csv_export_of_odd_tables(spark, data_folders, tmp_path):
+    warehouse.export_tables_csv(spark, data_folders["odd"], str(tmp_path))
+    summary = refresh.full_refresh_run(spark, str(tmp_path / "tables"), str(tmp_path / "out"), settings=FEW_TREES)
+    assert rows_of(summary) == expected_summary(data_folders["odd"])
+    signature = (tmp_path / "out" / "_completed" / "inventory_policy").read_text()
+    assert "service_level=0.95" in signature
+    assert "growth_split='2024-07-01'" in signature
+
+
+def test_the_command_line_sets_assumptions_and_split_dates(spark, tmp_path):
+    def run(job, *flags):
+        cli.main(["run", job, "--data", folder, "--output", str(tmp_path / "out"), *flags])
+        return spark.read.parquet(str(tmp_path / "out" / "results" / f"{job}.parquet")).first()
+
+    folder = write_tables(
+        tmp_path / "data",
+        dim_supplier=[("V1", "Name", None, 4)],
+        dim_product=[{"product_id": "P1", "cost_price": 73, "primary_supplier_id": "V1"}],
+        fact_sales_raw=[sale(n, date=n, quantity=n) for n in (8, 10, 12)],
+    )
+    policy = run("inventory_policy", "--service-level", "0.5", "--ordering-cost", "2", "--holding-rate", "0.5")
+    assert (policy.safety_stock, policy.eoq) == (0, 20)
+    assert run("category_growth", "--growth-split", "2024-01-09").growth_pct == 1
+
+
 def test_a_refresh_writes_nothing_if_an_input_has_the_wrong_columns(spark, tmp_path):
     folder = write_tables(tmp_path / "data")
     frame(spark, "store_id string", []).write.parquet(f"{folder}/dim_store.parquet", mode="overwrite")

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from stockloom.operators import allocation, decisions, policy, price_search, scenarios
+from stockloom import execution
+from stockloom.operators import allocation, decisions, policy, price_search, scenarios, supply
 from stockloom.operators.price_search import Limits, Totals
 from stockloom.plans import replenishment
 from stockloom.plans.data import RetailData
@@ -141,7 +142,10 @@ def test_decision_jobs_match_their_sql_and_each_other(spark, data_folders, table
     summary = replenishment.inventory_risk_summary(spark, folder)
     assert_matches_sql(decided, folder, "stock_positions", ignoring=["recommended_order_qty", "decision"])
     assert_matches_sql(summary, folder, "store_stock_positions", ignoring=["order_pairs"])
-    assert sum(row.order_pairs for row in summary.collect()) == decided.where("decision LIKE 'ORDER %'").count()
+    by_product = replenishment.product_inventory_risk(spark, folder)
+    assert_matches_sql(by_product, folder, "product_stock_positions", ignoring=["order_pairs"])
+    for risks in (summary, by_product):
+        assert sum(row.order_pairs for row in risks.collect()) == decided.where("decision LIKE 'ORDER %'").count()
 
 
 def test_scenario_formulas(spark):
@@ -152,7 +156,50 @@ def test_scenario_formulas(spark):
     assert scored.first()[2:] == pytest.approx((10, 13.475, 7.3560, 74.7310, 34_361.25, 10_106.25), abs=1e-4)
 
 
-def test_scenarios_beyond_one_bundle_give_the_same_scores(spark, data_folders):
-    data = RetailData(spark, data_folders["sample"])
-    scored = scenarios.score_scenarios(data.sales, data.products, data.scenarios, bundle_size=3)
-    assert_matches_sql(scored, data.folder, "whatif_scenario_scores")
+def test_scenarios_too_many_to_broadcast_give_the_same_scores(spark, data_folders, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", 3)
+    scored = replenishment.whatif_scenario_scores(spark, data_folders["sample"])
+    assert_matches_sql(scored, data_folders["sample"], "whatif_scenario_scores")
+
+
+def test_a_search_that_cannot_close_its_gap_fails_instead_of_returning_a_plan(monkeypatch):
+    def find_nothing(margins, usage):
+        return np.zeros(len(margins)), np.zeros(3)
+
+    monkeypatch.setattr(price_search, "_best_shares", find_nothing)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        price_search.find_blends(lambda trials: [Totals(1.0, 1.0, 1.0)] * len(trials), [Limits(5, 5)])
+
+
+def test_givers_and_takers_are_served_in_the_order_of_their_queues(spark):
+    # With a reorder point of 10, A and B offer 7 each and C offers 3. X needs 10, and Y and Z need 4 each.
+    stocks = {"A": 32, "B": 32, "C": 28, "X": -5, "Y": 6, "Z": 6, "content": 25, "unknown": None}
+    inventory = [(2, store, "P1", 0, 0, 0, units) for store, units in stocks.items()]
+    inventory.append((1, "stale", "P1", 0, 0, 0, 99))
+    records = [{"store_id": row[1], "product_id": "P1", "reorder_point": 10} for row in inventory]
+    points = frame(spark, schemas.INVENTORY_POLICY, records)
+    plan = supply.transfer_plan(points, frame(spark, schemas.INVENTORY, inventory))
+    transfers = rows_of(plan, "from_store_id", "to_store_id", "units")
+    assert transfers == [("A", "X", 7), ("B", "X", 3), ("B", "Y", 4), ("C", "Z", 3)]
+
+
+def test_planning_runs_are_optimal_and_redone_only_where_an_assumption_changes(spark, data_folders, tmp_path):
+    def files_of(run):
+        return set((tmp_path / "assumption_runs" / run / "decisions.csv").glob("*.csv"))
+
+    folder, lower = data_folders["odd"], policy.Assumptions(service_level=0.8)
+    first = {row[0]: row for row in replenishment.planning_assumption_runs(spark, folder, str(tmp_path)).collect()}
+    plan = replenishment.order_allocation(spark, folder, assumptions=policy.Assumptions(ordering_cost=250)).collect()
+    best = best_margin_by_brute_force(offers_of(plan), allocation.DEFAULT_LIMITS)
+    assert (first["cheap_ordering"].pair_count, first["cheap_ordering"].best_margin) == (len(plan), pytest.approx(best))
+    base_files, high_files = files_of("base"), files_of("high_service")
+    second = replenishment.planning_assumption_runs(spark, folder, str(tmp_path), assumptions=lower)
+    assert second.where("run_name = 'base'").first()[1:] == pytest.approx(first["low_service"][1:])
+    assert base_files and files_of("base").isdisjoint(base_files)
+    assert high_files and files_of("high_service") == high_files
+
+
+@pytest.mark.parametrize("change", [{"service_level": 1}, {"ordering_cost": 0}, {"holding_rate": float("nan")}])
+def test_impossible_assumptions_are_refused(change):
+    with pytest.raises(ValueError, match="Assumptions must be"):
+        policy.Assumptions(**change)

@@ -10,6 +10,7 @@ import pytest
 from stockloom.execution import materialize
 from stockloom.plans.data import RetailData
 from stockloom.plans.uploads import import_sales_files
+from stockloom.plans.warehouse import export_tables_csv
 from stockloom.sources import keyed_table, schemas
 from stockloom.sources.csv_files import export_csv, read_csv_inferred
 from stockloom.sources.folders import ensure_checkpoint_folder
@@ -49,6 +50,20 @@ def test_input_tables_can_be_csv_files(spark, tmp_path):
     ]
 
 
+def test_a_fact_file_may_hold_a_quoted_line_break(spark, tmp_path):
+    (tmp_path / "fact_inventory.csv").write_text(f'{INVENTORY_HEADER}\n2024-01-02,S1,"P\n1",5,0,2,3,True\n')
+    assert rows_of(read_table(spark, str(tmp_path), "fact_inventory"), "product_id", "sold") == [("P\n1", 2)]
+
+
+def test_jobs_read_an_export_as_they_read_its_source(spark, tmp_path):
+    twins = [sale(1, store_id=""), sale(2, transaction_id=1, store_id=None)]
+    folder = write_tables(tmp_path / "data", fact_sales_raw=twins, fact_inventory=[(1, "S1", "P\r\n1")])
+    assert set(rows_of(export_tables_csv(spark, folder, str(tmp_path)), "is_identical")) == {(True,)}
+    exported = RetailData(spark, str(tmp_path / "tables"))
+    assert rows_of(exported.sales, "store_id") == [(None,), ("",)]
+    assert rows_of(exported.inventory, "product_id") == [("P\r\n1",)]
+
+
 def test_a_bad_csv_value_fails_the_read(spark, tmp_path):
     (tmp_path / "fact_inventory.csv").write_text(f"{INVENTORY_HEADER}\n2024-01-02,S1,P1,five,0,2,3,True\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
