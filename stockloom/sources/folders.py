@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -57,6 +59,17 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def passing_scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Create a scratch folder, and remove it as soon as the ``with`` block ends."""
+    path = new_scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        file_system, created = _locate(spark, path)
+        file_system.delete(created, True)
+
+
 def claim_output(spark: SparkSession, path: str) -> None:
     """Note beside ``path`` that it is an output of this library, which later runs may replace.
 
