@@ -45,13 +45,13 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 def order_of(keys: np.ndarray) -> np.ndarray:
-    """The permutation that sorts non-negative integers.
+    """The permutation that sorts non-negative integers, and keeps equal ones in their order.
 
     Where a key and its position fit into one integer, sorting those is several times faster than ``argsort``.
     """
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(keys)
+        return np.argsort(keys, kind="stable")
     packed = keys.astype(np.int64, copy=False) << bits
     packed |= np.arange(len(keys))
     packed.sort()
@@ -59,6 +59,13 @@ def order_of(keys: np.ndarray) -> np.ndarray:
     return packed
 
 
+def dense_ranks(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct values, given the ``order`` that sorts them."""
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = owners_of(run_bounds(values[order]))
+    return ranks
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per sequence, holding the bytes of its elements."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

@@ -3,31 +3,28 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from stockloom.llm.kernels.arrays import owners_of, run_bounds
-from stockloom.llm.kernels.words import chain, split_words
+from stockloom.llm.kernels.words import chain
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text as ascending 64-bit hashes, and the bounds of the texts among them.
+def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """From hashed words, the distinct shingles of each text as ascending hashes, and the texts' bounds among them.
 
-    A to Z are lower-cased first. A text of fewer than ``width`` words is one shingle, and one without words has none.
+    A text of fewer than ``width`` words is one shingle, and one without words has none.
     """
-    words = split_words(pc.ascii_lower(texts))
-    owners = owners_of(words.bounds)
+    owners = owners_of(bounds)
     # Zeros after each text pad the one shingle of a short text, and keep it from the next text's words.
     places = np.arange(len(owners)) + owners * width
-    spaced = np.zeros(len(owners) + len(texts) * width, np.uint64)
-    spaced[places] = words.vocabulary_hashes()[words.indexes]
+    spaced = np.zeros(len(owners) + len(bounds) * width, np.uint64)
+    spaced[places] = words
     hashes = spaced
     for shift in range(1, width):
         hashes = chain(hashes[:-1], spaced[shift:])
-    last_starts = np.maximum(words.bounds[1:] - width, words.bounds[:-1])
+    last_starts = np.maximum(bounds[1:] - width, bounds[:-1])
     is_start = np.arange(len(owners)) <= last_starts[owners]
     hashes, owners = hashes[places[is_start]], owners[is_start]
-    numbers = np.arange(len(texts) + 1)
+    numbers = np.arange(len(bounds))
     for shingles in np.split(hashes, np.searchsorted(owners, numbers)):
         shingles.sort()
     firsts = run_bounds(owners, hashes)[:-1]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockloom.llm.columns import document_key
 from stockloom.llm.components import connected_components
 from stockloom.llm.kernels.jaccard_space import OUTSIDE, JaccardSpace, Sets, at_least, smallest_reachable
-from stockloom.llm.runtime import ship_package, store
+from stockloom.llm.runtime import ship_package, store, stored_for_now
 from stockloom.llm.shingle_sets import meeting_points, profile_documents, sociable_sets
 from stockloom.operators.ordering import top_per_group
 
@@ -24,6 +24,12 @@ _PIVOT_CANDIDATES = 64
 # A cell that keeps more than this share of its region's probes is not divided by pivots again.
 _STALLED_SHARE = 0.75
 
+_SET_COLUMNS = ("node", "size", "copies", "shingles")
+_MEMBERS = (
+    "region string, node long, size long, copies long, shingles binary, "
+    "is_probe boolean, core_pivot long, parent_probes long"
+)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -73,14 +79,14 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _classify(documents: DataFrame, similarity: Similarity, counts_links: bool) -> DataFrame:
     """Each row's profile, component and links. Without ``counts_links``, ``n_links`` may be too high."""
     ship_package(documents.sparkSession)
-    profiles = profile_documents(documents, similarity.shingle_words)
-    sets = sociable_sets(documents, profiles, similarity.shingle_words, similarity.threshold)
-    findings = _MetricJoin(sets, similarity, counts_links).findings()
-    placed = store(
-        _with_components(sets.drop("shingles"), findings)
-        .join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
-    )
+    profiles = profile_documents(documents, similarity.shingle_words, similarity.threshold)
+    with stored_for_now(sociable_sets(profiles)) as sets:
+        findings = _MetricJoin(meeting_points(sets), similarity, counts_links).findings(sets)
+        placed = store(
+            _with_components(sets.select("node", "digest", "copies", "first_doc_id"), findings)
+            .join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
+        )
     names = store(placed.groupBy("component").agg(F.min("first_doc_id").alias("component_id")))
     return profiles.join(placed.join(names, "component"), "digest", "left").withColumns(
         {"component_id": F.coalesce("component_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
@@ -93,43 +99,41 @@ def _with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 class _MetricJoin:
-    """The recursion over regions. Its tables list who is in which region, and fetch shingles only for a task."""
+    """The recursion over regions. A *member* is a set in a region, at home there if it ``is_probe``."""
 
-    def __init__(self, sets: DataFrame, similarity: Similarity, counts_links: bool) -> None:
-        self._sets = sets.select("node", "size", "copies", "shingles")
-        self._points = meeting_points(sets, similarity.threshold)
+    def __init__(self, points: DataFrame, similarity: Similarity, counts_links: bool) -> None:
+        self._points = points
         self._space, self._task_load = JaccardSpace(similarity.threshold), similarity.task_load
         # The core of a cell needs no comparing with itself. Within half a link's reach of the pivot all
         # its sets are linked; within the whole reach they are at least connected, through the pivot.
         self._core_similarity = (1 + similarity.threshold) / 2 if counts_links else similarity.threshold
 
-    def findings(self) -> DataFrame:
+    def findings(self, sets: DataFrame) -> DataFrame:
         """Rows that connect a ``node`` to an ``other``, and whose ``n_links`` add up to its links to other sets."""
-        neighbourhoods = _with_components(self._sets, self._points.withColumnRenamed("point", "other"))
-        members = store(
-            neighbourhoods.select(
-                F.col("component").cast("string").alias("region"),
-                "node",
-                "size",
-                F.lit(True).alias("is_probe"),
-                F.lit(None).cast("long").alias("core_pivot"),
-                F.lit(None).cast("long").alias("parent_probes"),
-            )
+        neighbourhoods = _with_components(sets, self._points.withColumnRenamed("point", "other")).select(
+            F.col("component").cast("string").alias("region"),
+            *_SET_COLUMNS,
+            F.lit(True).alias("is_probe"),
+            F.lit(None).cast("long").alias("core_pivot"),
+            F.lit(None).cast("long").alias("parent_probes"),
         )
+        with stored_for_now(neighbourhoods) as members:
+            return store(self._join(members))
+
+    def _join(self, members: DataFrame) -> DataFrame:
         tasks, settled = [], []
         while True:
             oversized = self._oversized(members)
-            fitting = members.join(oversized, "region", "left_anti")
-            tasks.append(fitting.select("region", "node", "is_probe", F.lit(True).alias("is_target")))
+            fitting = members.join(oversized, "region", "left_anti").select("region", *_SET_COLUMNS, "is_probe")
+            tasks.append(fitting.withColumns({"tile": F.lit(0), "is_target": F.lit(True)}))
             stalled, divisible = oversized.where("is_stalled"), oversized.where("NOT is_stalled AND probes > 0")
             if not stalled.isEmpty():
                 crowds = store(members.join(stalled, "region"))
                 tasks.append(self._tiles(crowds))
                 settled.append(self._core_links(crowds))
             if divisible.isEmpty():
-                break
+                return reduce(DataFrame.unionByName, settled, self._compare(reduce(DataFrame.unionByName, tasks)))
             members = self._divide(store(members.join(divisible, "region")))
-        return store(reduce(DataFrame.unionByName, settled, self._compare(reduce(DataFrame.unionByName, tasks))))
 
     def _oversized(self, members: DataFrame) -> DataFrame:
         """The regions that exceed a task, each with the number of ``parts`` that would fill half a task."""
@@ -148,45 +152,43 @@ class _MetricJoin:
         def assign(part: pa.Table, candidates: pa.Table) -> pa.Table:
             return _assign_to_cells(part, candidates, space, core_similarity)
 
-        shingles = self._sets.select("node", "shingles")
+        parts = members.select("region", _part(), *_SET_COLUMNS, "is_probe", "probes")
         drawn = [F.xxhash64("node", "region"), "node"]
-        candidates = (
+        candidates = store(
             top_per_group(members.where("is_probe"), ["region"], drawn, _PIVOT_CANDIDATES, "draw")
-            .select("region", "node")
-            .join(members.select("region", _part()).distinct(), "region")
-            .join(shingles, "node")
+            .select("region", "node", "shingles")
         )
-        parts = members.select("region", _part(), "node", "size", "is_probe", "probes").join(shingles, "node")
-        schema = "region string, node long, size long, is_probe boolean, core_pivot long, parent_probes long"
-        grouped = parts.groupBy("region", "part").cogroup(store(candidates).groupBy("region", "part"))
-        return store(grouped.applyInArrow(assign, schema))
+        handed_out = store(parts.select("region", "part").distinct()).join(candidates, "region")
+        grouped = parts.groupBy("region", "part").cogroup(handed_out.groupBy("region", "part"))
+        return store(grouped.applyInArrow(assign, _MEMBERS))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Cut cells that pivots cannot divide into tasks of one part's probes against one part's targets.
 
         A set goes only to the parts that share a meeting point with it, and the core never meets itself.
         """
-        part = F.when(F.col("core_pivot").isNull(), _part()).otherwise(-1 - _part())
-        marks = store(members.select("region", "node", "is_probe", part.alias("part")).join(self._points, "node"))
-        present = store(
-            marks.groupBy("region", "point", F.col("part").alias("other")).agg(F.max("is_probe").alias("has_probes"))
-        )
+        parts, part, other = F.col("parts"), F.col("part"), F.col("other")
+        # The core has parts of its own, numbered after the others.
+        dealt = members.withColumn("part", _part() + F.when(F.col("core_pivot").isNull(), 0).otherwise(parts))
+        marks = store(dealt.select("region", "node", "is_probe", "parts", "part").join(self._points, "node"))
+        by_part = marks.groupBy("region", "point", part.alias("other"))
+        present = store(by_part.agg(F.max("is_probe").alias("has_probes")))
         roles = F.array(
-            F.when(F.col("is_probe"), F.concat_ws(":", "region", "part", "other")),
-            F.when(F.col("has_probes"), F.concat_ws(":", "region", "other", "part")),
+            F.when(F.col("is_probe"), 2 * parts * part + other), F.when(F.col("has_probes"), 2 * parts * other + part)
         )
         return (
             marks.join(present, ["region", "point"])
-            .where((F.col("part") >= 0) | (F.col("other") >= 0))
-            .select("node", F.posexplode(roles).alias("role", "region"))
+            .where((part < parts) | (other < parts))
+            .select("region", "node", F.posexplode(roles).alias("role", "tile"))
             .dropna()
-            .groupBy("region", "node")
+            .groupBy("region", "tile", "node")
             .agg((F.min("role") == 0).alias("is_probe"), (F.max("role") == 1).alias("is_target"))
+            .join(members.select("region", *_SET_COLUMNS), ["region", "node"])
         )
 
     def _core_links(self, members: DataFrame) -> DataFrame:
         """What the triangle inequality says of the cores that ``_tiles`` leaves uncompared."""
-        core = members.where(F.col("core_pivot").isNotNull()).join(self._sets.select("node", "copies"), "node")
+        core = members.where(F.col("core_pivot").isNotNull())
         totals = store(core.groupBy("region").agg(F.sum("copies").alias("core_copies")))
         n_links = F.when(F.col("is_probe"), F.col("core_copies") - F.col("copies")).otherwise(0)
         return core.join(totals, "region").select("node", F.col("core_pivot").alias("other"), n_links.alias("n_links"))
@@ -197,7 +199,10 @@ class _MetricJoin:
         def join(region: pa.Table) -> pa.Table:
             return _join_region(region, space)
 
-        regions = tasks.join(self._sets, "node").groupBy("region")
+        # The tiles of a region are equally large, so they are dealt to consecutive partitions rather than by hash.
+        lanes = int(tasks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = tasks.withColumn("lane", F.pmod(F.hash("region") + F.col("tile"), F.lit(lanes)).cast("int"))
+        regions = dealt.repartitionById(lanes, "lane").groupBy("lane", "region", "tile")
         return regions.applyInArrow(join, "node long, other long, n_links long")
 
 
@@ -214,8 +219,7 @@ def _assign_to_cells(part: pa.Table, candidates: pa.Table, space: JaccardSpace,
         in_core = is_core[:, cell] & (cell != OUTSIDE)
         columns = {
             "region": pa.repeat(f"{part['region'][0].as_py()}/{cell}", len(part)),
-            "node": sets.nodes,
-            "size": sets.sizes,
+            **{name: part[name] for name in _SET_COLUMNS},
             "is_probe": is_probe & at_home,
             "core_pivot": pa.array(np.full(len(part), pivots.nodes[cell]), mask=~in_core),
             "parent_probes": part["probes"],

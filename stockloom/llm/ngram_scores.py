@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -11,23 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.columns import ids_and_texts
-from stockloom.llm.kernels.arrays import (
-    from_binary,
-    order_of,
-    owners_of,
-    run_bounds,
-    small_batches,
-    to_binary,
-    to_lists,
-)
-from stockloom.llm.kernels.words import chain, hash_buckets, split_words
+from stockloom.llm.kernels.arrays import dense_ranks, order_of, owners_of, to_lists
+from stockloom.llm.kernels.words import chain
 from stockloom.llm.runtime import ship_package, store
+from stockloom.llm.word_blocks import (
+    WORDS_PER_BUCKET,
+    counts_elsewhere,
+    look_up_counts,
+    total_words,
+    word_blocks,
+    words_of_block,
+)
 
-_BLOCKS = "doc_ids array<long>, n_words long, bounds binary, vocabulary binary, indexes binary"
 _SCORES = "doc_id long, n_words long, log_score double, n_matched array<long>"
-# An n-gram's bucket stands for the high bits of its hash, so only the low 48 bits travel with its count.
-_ENTRY_PARTS = {"low": "<u4", "middle": "<u2", "counts": "<u4"}
 
 
 def score_documents(
@@ -35,7 +30,7 @@ def score_documents(
     reference: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    words_per_bucket: int = 1 << 20,
+    words_per_bucket: int = WORDS_PER_BUCKET,
 ) -> DataFrame:
     """Score every word by how often it follows its context in ``reference``, and sum the logs per document.
 
@@ -44,9 +39,8 @@ def score_documents(
     scores ``(count(word) + 1) / (all words + 1)``. Words are split at ASCII white space, with A to Z in
     lower case. Without a ``reference``, each document is scored against all the other documents.
 
-    For each n-gram length, blocks of documents are exploded to their distinct n-grams with counts, which
-    are partitioned by hash. Each partition sums its part of the count table and joins the n-grams to it.
-    A frequent word thus arrives once per block, not once per use. No count is pruned.
+    For each n-gram length, the exploded n-grams are partitioned by hash. Each partition sums its part of
+    the count table and joins the n-grams to it (see ``word_blocks``). No count is pruned.
 
     The result has a row per input row: ``doc_id``, ``n_words``, ``log_score`` (natural), ``perplexity``,
     and ``n_matched``, whose element ``n`` counts the words whose longest seen n-gram has length ``n``.
@@ -56,120 +50,49 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive, and backoff above 0 and at most 1")
     ship_package(documents.sparkSession)
-    blocks = _blocks(documents)
-    counted = blocks if reference is None else _blocks(reference)
-    all_words, scored_words = (side.agg(F.sum("n_words")).first()[0] or 0 for side in (counted, blocks))
+    blocks, is_counted = store(word_blocks(documents)), reference is None
+    reference_blocks = None if is_counted else store(word_blocks(reference))
+    scored_words = total_words(blocks)
+    all_words = scored_words if is_counted else total_words(reference_blocks)
     buckets = max(all_words, scored_words) // words_per_bucket + 1
-    lookups = [
-        _look_up(blocks, None if reference is None else counted, length, buckets) for length in range(1, order + 1)
-    ]
+    lookups = []
+    for length in range(1, order + 1):
+        counts = look_up_counts(blocks, partial(_ngrams, length=length), buckets, reference_blocks)
+        lookups.append(store(counts).withColumn("length", F.lit(length)))
 
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_block(block, counts, order, backoff, all_words, is_counted)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_block(block, answers, order, backoff, all_words, is_counted)
 
-    is_counted = reference is None
     grouped = blocks.groupBy("block").cogroup(reduce(DataFrame.union, lookups).groupBy("block"))
     perplexity = F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity")
     return grouped.applyInArrow(score, _SCORES).select("doc_id", "n_words", "log_score", perplexity, "n_matched")
 
 
-def _blocks(documents: DataFrame) -> DataFrame:
-    """The words of the documents, a few megabytes of text per row. Stored, so that every step sees the same blocks."""
-    blocks = ids_and_texts(documents).mapInArrow(_split_blocks, _BLOCKS)
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
-def _look_up(blocks: DataFrame, reference: DataFrame | None, length: int, buckets: int) -> DataFrame:
-    """Per ``block`` and ``bucket``: how often each of its n-grams, in hash order, occurs ``elsewhere``."""
-    schema = ", ".join(["block long", "bucket long", *(f"{name} binary" for name in _ENTRY_PARTS)])
-    is_counted = reference is None
-    if not is_counted:
-        blocks = blocks.unionByName(reference.drop("block"), allowMissingColumns=True)
-
-    def join(bucket: pa.Table) -> pa.Table:
-        return _join_to_counts(bucket, is_counted)
-
-    ngrams = blocks.mapInArrow(partial(_explode, length=length, buckets=buckets), schema)
-    answers = ngrams.groupBy("bucket").applyInArrow(join, "block long, bucket long, elsewhere binary")
-    return store(answers).withColumn("length", F.lit(length))
+def _ngram_ends(bounds: np.ndarray, length: int) -> np.ndarray:
+    """The places of the words at which an n-gram ends that lies within one document."""
+    return np.flatnonzero(np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds)) >= length - 1)
 
 
-def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        words = split_words(pc.ascii_lower(batch["text"]))
-        # With the first bytes of all indexes together, then the second and so on, the unused high bytes compress away.
-        byte_planes = words.indexes.astype("<u4").view(np.uint8).reshape(-1, 4).T
-        yield pa.record_batch(
-            {
-                "doc_ids": to_lists(batch["doc_id"], np.array([0, len(batch)])),
-                "n_words": words.bounds[-1:],
-                "bounds": [words.bounds.tobytes()],
-                "vocabulary": [words.vocabulary_hashes().tobytes()],
-                "indexes": [byte_planes.tobytes()],
-            }
-        )
-
-
-def _words_of_block(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of one block, and the bounds of its documents."""
-    indexes = from_binary(block["indexes"], np.uint8)[0].reshape(4, -1).T.ravel().view("<u4")
-    return from_binary(block["vocabulary"], np.uint64)[0].take(indexes), from_binary(block["bounds"], np.int64)[0]
-
-
-def _ngrams(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the n-grams that lie within a document, and the places of their last words."""
+def _ngrams(words: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
     hashes = words
     for shift in range(1, length):
         hashes = chain(hashes[:-1], words[shift:])
-    ends = np.flatnonzero(np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds)) >= length - 1)
-    return hashes[ends - (length - 1)], ends
-
-
-def _explode(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        hashes = np.sort(_ngrams(*_words_of_block(block), length)[0])
-        runs = run_bounds(hashes)
-        hashes = hashes[runs[:-1]]
-        targets = hash_buckets(hashes, buckets)
-        packets = run_bounds(targets)
-        parts = zip(_ENTRY_PARTS.items(), (hashes, hashes >> np.uint64(32), np.diff(runs)))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(packets) - 1),
-                "bucket": targets[packets[:-1]],
-                **{name: to_binary(values.astype(dtype), packets) for (name, dtype), values in parts},
-            }
-        )
-
-
-def _join_to_counts(bucket: pa.Table, is_counted: bool) -> pa.Table:
-    """Sum one partition of the count table, and tell each block the counts of its n-grams without its own."""
-    (low, bounds), (middle, _), (counts, _) = (from_binary(bucket[name], dtype) for name, dtype in _ENTRY_PARTS.items())
-    is_asking = bucket["block"].is_valid()
-    if not is_counted:
-        counts = counts * np.repeat(~is_asking.to_numpy(), np.diff(bounds))
-    hashes = middle.astype(np.int64) << 32 | low
-    ngrams = _dense_ranks(hashes, np.argsort(hashes))
-    elsewhere = (np.bincount(ngrams, counts)[ngrams] - counts).astype("<f4")
-    answers = {"block": bucket["block"], "bucket": bucket["bucket"], "elsewhere": to_binary(elsewhere, bounds)}
-    return pa.table(answers).filter(is_asking)
+    return hashes[_ngram_ends(bounds, length) - (length - 1)]
 
 
 def _score_block(
     block: pa.Table, answers: pa.Table, order: int, backoff: float, all_words: int, is_counted: bool
 ) -> pa.Table:
-    words, bounds = _words_of_block(block)
+    words, bounds = words_of_block(block)
     owners, n_words = owners_of(bounds), np.diff(bounds)
-    answers = answers.sort_by("bucket")
 
     def counts_by_last_word(length: int) -> np.ndarray:
-        hashes, ends = _ngrams(words, bounds, length)
-        ngrams = _dense_ranks(hashes, np.argsort(hashes))
-        elsewhere = from_binary(answers["elsewhere"].filter(pc.equal(answers["length"], length)), "<f4")[0]
-        seen = elsewhere[ngrams].astype(float)
+        of_length = answers.filter(pc.equal(answers["length"], length))
+        ngrams, elsewhere = counts_elsewhere(_ngrams(words, bounds, length), of_length)
+        ends, seen = _ngram_ends(bounds, length), elsewhere[ngrams]
         if is_counted:
             uses = ngrams * len(n_words) + owners[ends]
-            uses = _dense_ranks(uses, order_of(uses))
+            uses = dense_ranks(uses, order_of(uses))
             seen += np.bincount(ngrams)[ngrams] - np.bincount(uses)[uses]
         counts = np.zeros(len(words))
         counts[ends] = seen
@@ -192,10 +115,3 @@ def _score_block(
             "n_matched": to_lists(n_matched, np.arange(len(bounds)) * (order + 1)),
         }
     )
-
-
-def _dense_ranks(values: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Each value's place among the distinct values, given the ``order`` that sorts them."""
-    ranks = np.empty(len(values), np.int64)
-    ranks[order] = owners_of(run_bounds(values[order]))
-    return ranks

@@ -5,13 +5,19 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.sources.folders import new_scratch_folder, write_bytes
+from stockloom.sources.folders import new_scratch_folder, passing_scratch_folder, write_bytes
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Session settings for the time that a scratch table is being written.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Rows can hold megabytes. Small row groups bound the memory of writers and readers, and keep files splittable.
 _PARQUET_OPTIONS = {
@@ -30,15 +36,14 @@ def store(rows: DataFrame) -> DataFrame:
     The table cuts the lineage, so nothing reads those files again. Freeing them at once keeps the
     disk that an operator needs at its largest step instead of the sum of its steps.
     """
-    spark = rows.sparkSession
-    path = f"{new_scratch_folder(spark)}/rows"
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, f"{new_scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, for a large table that nothing reads after the ``with`` block, whose end removes it."""
+    with passing_scratch_folder(rows.sparkSession) as folder:
+        yield _write(rows, f"{folder}/rows")
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -59,3 +64,19 @@ def ship_package(spark: SparkSession) -> None:
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _contexts_with_package.add(context)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    usual = {name: spark.conf.get(name) for name in _WHILE_STORING}
+    try:
+        _configure(spark, _WHILE_STORING)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    finally:
+        _configure(spark, usual)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

@@ -1,157 +1,108 @@
-"""From documents to the distinct shingle sets that may have a near duplicate, and the neighbourhoods they form.
+"""From documents to the distinct shingle sets that may have a near duplicate, and the points where those meet.
 
 Under the Jaccard metric nearly all texts lie at distance 1 from each other, where no pivot tells them
-apart. The two steps here take that emptiness out before a metric join. Neither can lose a link.
+apart. Prefix filtering takes that emptiness out before a metric join, and loses no link: with all
+shingles ordered from rare to frequent, two linked sets share one that has at least the threshold's
+share of each set at or after it. Boilerplate comes last in that order, so it seldom brings sets together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.columns import document_key, whole_text
-from stockloom.llm.kernels.arrays import from_binary, order_of, owners_of, run_bounds, small_batches, to_binary
+from stockloom.llm.kernels.arrays import bounds_of, from_binary, order_of, owners_of, small_batches, to_binary
 from stockloom.llm.kernels.shingles import shingle_sets
-from stockloom.llm.kernels.words import hash_buckets
-from stockloom.llm.runtime import store
+from stockloom.llm.runtime import store, stored_for_now
+from stockloom.llm.word_blocks import (
+    WORDS_PER_BUCKET,
+    counts_elsewhere,
+    look_up_counts,
+    total_words,
+    word_blocks,
+    words_of_block,
+)
 
-_SHINGLES_PER_BUCKET = 1 << 20
+# Looked-up counts are exact up to here. Greater ones rank as equal, so that every block orders shingles alike.
+_EXACT_COUNTS = 1 << 24
 
 
-def profile_documents(documents: DataFrame, width: int) -> DataFrame:
-    """Per row: ``key``, ``doc_id``, ``n_shingles``, and a ``digest`` that is equal for equal shingle sets."""
-    schema = "key binary, doc_id long, n_shingles long, digest binary"
-    return store(_keyed_texts(documents).mapInArrow(partial(_profile, width=width), schema))
+def profile_documents(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Per row: ``key``, ``doc_id``, ``n_shingles``, and a ``digest`` that is equal for equal shingle sets.
 
-
-def sociable_sets(documents: DataFrame, profiles: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The distinct sets of which at least ``threshold`` also occurs in other documents; no other can have a link.
-
-    Each has a ``node`` number, its ``digest``, ``size`` and ``shingles``, its number of ``copies`` and the
-    ``first_doc_id`` among them. However many copies a text has, it takes one row from here on.
-    """
-    texts = _keyed_texts(documents)
-    buckets = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // _SHINGLES_PER_BUCKET + 1
-    private = store(
-        texts.select(F.xxhash64("key").alias("owner"), "text")
-        .mapInArrow(partial(_post, width=width, buckets=buckets), "bucket long, tails binary, owners binary")
-        .groupBy("bucket")
-        .applyInArrow(_count_private, "owner long, n_private long")
-        .groupBy("owner")
-        .agg(F.sum("n_private").alias("n_private"))
-    )
-    # Totals per owner, so that two keys with one hash can only let a set through, not keep one out.
-    owners = (
-        profiles.where(F.col("n_shingles") > 0)
-        .groupBy(F.xxhash64("key").alias("owner"))
-        .agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("size"))
-        .join(private, "owner", "left")
-        .where(_reaches(F.col("total") - F.coalesce("n_private", F.lit(0)), threshold))
-    )
-    chosen = store(
-        profiles.join(owners, F.xxhash64("key") == F.col("owner"), "left_semi")
-        .groupBy("digest")
-        .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.min("doc_id").alias("first_doc_id"))
-    )
-    schema = "digest binary, copies long, first_doc_id long, size long, shingles binary"
-    return store(
-        chosen.join(texts.drop("doc_id"), "key")
-        .dropDuplicates(["key"])
-        .mapInArrow(partial(_spell_out, width=width), schema)
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-
-def meeting_points(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of ``node`` and ``point``, such that any two linked sets have a point in common.
-
-    With all shingles ordered from rare to frequent, two linked sets share one that leaves at least
-    ``threshold`` of each set at or after it (prefix filtering). A shingle is represented by the smallest
-    node that holds it. Frequent shingles come last, so boilerplate seldom brings sets together.
+    ``prefix`` holds the rare shingles that another document has too. Only a row with some can have a
+    link, and only for such a row are its ``shingles`` kept.
     """
-    held = store(sets.select("node", "size", "shingles").mapInArrow(_explode, "node long, size long, shingle long"))
-    shared = store(
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("point"))
-        .where(F.col("holders") > 1)
-    )
-    from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("point"))
-    return store(
-        held.join(shared, "shingle")
-        .groupBy("node", "size", "holders", "point")
-        .count()
-        .withColumn("remaining", F.sum("count").over(from_the_end))
-        .where(_reaches(F.col("remaining"), threshold))
-        .select("node", "point")
-        .distinct()
-    )
-
 
-def _reaches(shingles: Column, threshold: Fraction) -> Column:
-    return shingles * threshold.denominator >= F.col("size") * threshold.numerator
+    def extract(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return shingle_sets(words, bounds, width)[0]
 
+    def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _profile_block(block, answers, width, threshold)
 
-def _keyed_texts(documents: DataFrame) -> DataFrame:
-    return documents.select(document_key().alias("key"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    schema = "key binary, doc_id long, n_shingles long, digest binary, prefix binary, shingles binary"
+    with stored_for_now(word_blocks(documents)) as blocks:
+        with stored_for_now(look_up_counts(blocks, extract, total_words(blocks) // WORDS_PER_BUCKET + 1)) as counts:
+            return store(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(profile, schema))
 
 
-def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        hashes, bounds = shingle_sets(batch["text"], width)
-        digests = [xxhash.xxh3_128_digest(shingles) for shingles in np.split(hashes, bounds[1:-1])]
-        yield pa.record_batch(
-            {"key": batch["key"], "doc_id": batch["doc_id"], "n_shingles": np.diff(bounds), "digest": digests}
+def sociable_sets(profiles: DataFrame) -> DataFrame:
+    """The distinct sets that may have a link. However many ``copies`` a text has, it takes one row from here on."""
+    return (
+        profiles.where(F.length("prefix") > 0)
+        .groupBy("digest", F.col("n_shingles").alias("size"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("doc_id").alias("first_doc_id"),
+            *(F.first(name).alias(name) for name in ("prefix", "shingles")),
         )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
 
 
-def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send each shingle, by its high bits, to a bucket as its low 32 bits and its owner.
+def meeting_points(sets: DataFrame) -> DataFrame:
+    """Rows of ``node`` and ``point``, such that any two linked sets have a point in common.
 
-    Two holders prove a shingle shared, so a batch sends no more of them. Low bits that agree by
-    chance only make a private shingle look shared.
+    A point is the smallest node that has one of the set's prefix shingles in its own prefix.
     """
-    for batch in small_batches(batches, "text"):
-        hashes, bounds = shingle_sets(batch["text"], width)
-        order = np.argsort(hashes)
-        ranked, is_sent = hashes[order], np.ones(len(hashes), bool)
-        is_sent[order[2:][ranked[2:] == ranked[:-2]]] = False
-        hashes, owners = hashes[is_sent], np.repeat(batch["owner"].to_numpy(), np.diff(bounds))[is_sent]
-        targets = hash_buckets(hashes, buckets)
-        order = order_of(targets)
-        runs = run_bounds(targets[order])
-        yield pa.record_batch(
-            {
-                "bucket": targets[order[runs[:-1]]],
-                "tails": to_binary(hashes.astype(np.uint32)[order], runs),
-                "owners": to_binary(owners[order], runs),
-            }
-        )
-
-
-def _count_private(bucket: pa.Table) -> pa.Table:
-    tails, owners = from_binary(bucket["tails"], np.uint32)[0], from_binary(bucket["owners"], np.int64)[0]
-    order = order_of(tails)
-    runs = run_bounds(tails[order])
-    owners, counts = np.unique(owners[order[runs[:-1][np.diff(runs) == 1]]], return_counts=True)
-    return pa.table({"owner": owners, "n_private": counts})
-
-
-def _spell_out(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        hashes, bounds = shingle_sets(batch["text"], width)
-        carried = {name: batch[name] for name in ("digest", "copies", "first_doc_id")}
-        yield pa.record_batch({**carried, "size": np.diff(bounds), "shingles": to_binary(hashes, bounds)})
+    with stored_for_now(sets.select("node", "prefix").mapInArrow(_explode, "node long, shingle long")) as held:
+        points = held.groupBy("shingle").agg(F.min("node").alias("point"), F.max("node").alias("last"))
+        shared = store(points.where("point < last").drop("last"))
+        return store(held.join(shared, "shingle").select("node", "point").distinct())
+
+
+def _profile_block(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    hashes, bounds = shingle_sets(*words_of_block(block), width)
+    owners, sizes = owners_of(bounds), np.diff(bounds)
+    shingles, elsewhere = counts_elsewhere(hashes, answers)
+    holders = np.minimum(elsewhere + np.bincount(shingles), _EXACT_COUNTS).astype(np.int64)
+    rarity = np.empty(len(holders), np.int64)
+    rarity[order_of(holders)] = np.arange(len(holders))
+    least_overlaps = -(-sizes * threshold.numerator // threshold.denominator)
+    rare_first = order_of(owners * len(holders) + rarity[shingles])
+    rarest = rare_first[np.arange(len(owners)) <= (bounds[1:] - least_overlaps)[owners]]
+    prefixes = rarest[holders[shingles[rarest]] > 1]
+    shared_counts = np.bincount(owners[prefixes], minlength=len(sizes))
+    is_sociable = shared_counts > 0
+    return pa.table(
+        {
+            "key": block["keys"][0].values,
+            "doc_id": block["doc_ids"][0].values,
+            "n_shingles": sizes,
+            "digest": [xxhash.xxh3_128_digest(own) for own in np.split(hashes, bounds[1:-1])],
+            "prefix": to_binary(hashes[prefixes], bounds_of(shared_counts)),
+            "shingles": to_binary(hashes[is_sociable[owners]], bounds_of(sizes * is_sociable)),
+        }
+    )
 
 
 def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "shingles"):
-        hashes, bounds = from_binary(batch["shingles"], np.int64)
-        rows = owners_of(bounds)
-        yield pa.record_batch({"node": batch["node"].take(rows), "size": batch["size"].take(rows), "shingle": hashes})
+    for batch in small_batches(batches, "prefix"):
+        hashes, bounds = from_binary(batch["prefix"], np.int64)
+        yield pa.record_batch({"node": batch["node"].take(owners_of(bounds)), "shingle": hashes})
