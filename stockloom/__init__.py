@@ -5,4 +5,4 @@ DataFrames into DataFrames, ``streaming`` keeps tables current from live feeds,
 wires all of these into jobs that take a session and a data folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -80,6 +80,7 @@ def test_holdout_demand_influences_neither_the_model_nor_forecasts_from_the_cuto
 def test_forecasts_agree_between_one_and_seven_training_tasks(spark, data_folders):
     train, test = features.time_split(forecasting.demand_features(spark, data_folders["sample"]))
     one, seven = (boosting.fit_boosted(train, BoostingSettings(trees=8), tasks) for tasks in (1, 7))
+    assert " in {" not in one.stages[-1].toDebugString, "bins must be split by order, not as categories"
     assert train.count() > (boosting.DEFAULT_SETTINGS.bins + 1) ** 2
     assert_same_rows(boosting.forecast_boosted(one, test).collect(), boosting.forecast_boosted(seven, test).collect())
 
