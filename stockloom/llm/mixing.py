@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.execution import broadcast_if_small
-from stockloom.llm.columns import SPACE, WORD, bind, document_key, whole_text
+from stockloom.llm.columns import SPACE, WORD, bind, document_key, whole_text, words_of
 from stockloom.llm.runtime import store
-from stockloom.operators.ordering import running_totals
+from stockloom.operators.ordering import number_rows, running_totals
 
 _SHUFFLE_PASSES = 24
 _TICKETS_PER_ROW = 1024
@@ -49,6 +50,26 @@ class Mix:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
         )
 
+    def blocks(self, documents: DataFrame) -> DataFrame:
+        """The mix as a trainer reads it: for each ``shard`` and ``slot``, a block's ``words`` and their ``doc_ids``."""
+        wanted = self.pieces.groupBy("key", "doc_id", "source").agg(
+            F.collect_list(F.struct("shard", "slot", "offset", "first_word", "n_words")).alias("pieces")
+        )
+
+        def fill(words: Column) -> Column:
+            return F.transform(
+                "pieces", lambda piece: piece.withField("words", F.slice(words, piece.first_word + 1, piece.n_words))
+            )
+
+        texts = documents.select(document_key("source").alias("key"), "text").dropDuplicates(["key"])
+        parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "words")))
+        return (
+            texts.join(store(wanted), "key")
+            .select("doc_id", "source", F.inline(bind(words_of(F.col("text")), fill)))
+            .groupBy("shard", "slot", "source")
+            .agg(parts.doc_id.alias("doc_ids"), F.flatten(parts.words).alias("words"))
+        )
+
     def excerpts(self, documents: DataFrame) -> DataFrame:
         """The mixed ``documents`` with their own columns: a row for each epoch that takes words of a document.
 
@@ -106,6 +127,13 @@ def mix_sources(documents: DataFrame, weights: DataFrame, settings: MixSettings
     return Mix(sized, sources, pieces)
 
 
+def weights_in_turn(documents: DataFrame, weights: Sequence[float] = (3, 1, 2)) -> DataFrame:
+    """A ``weight`` for each ``source``: the given ones dealt in turn, in code point order with null last."""
+    sources = number_rows(store(documents.select("source").distinct()), [F.asc_nulls_last("source")], "number")
+    turn = ((F.col("number") - 1) % len(weights)).cast("int")
+    return sources.select("source", F.lit(list(weights))[turn].alias("weight"))
+
+
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of 0 to ``size - 1``, chosen by ``key``, sends ``index``.
 

@@ -6,38 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm.languages import fit_languages, label_languages
-from stockloom.llm.mixing import mix_sources
+from stockloom.llm.mixing import mix_sources, weights_in_turn
 from stockloom.llm.near_duplicates import jaccard_join
 from stockloom.llm.ngram_scores import score_documents
 from stockloom.llm.packing import pack_documents
 from stockloom.llm.quality import assess_quality, trusted_documents
 from stockloom.llm.repeats import find_repeats
-from stockloom.llm.runtime import store
 from stockloom.llm.sharding import assign_shards, content_links
+from stockloom.llm.tables import read_documents, read_labels
 from stockloom.llm.token_store import read_token_store, write_token_store
 from stockloom.llm.tokenization import word_vocabulary
-from stockloom.operators.ordering import number_rows
 from stockloom.sources.folders import output_folder
 
-SOURCE_WEIGHTS = (3, 1, 2)
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judgements of some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
-    return spark.read.parquet(f"{data_dir}/labels.parquet")
-
-
-def source_weights(documents: DataFrame) -> DataFrame:
-    """``SOURCE_WEIGHTS`` dealt in turn to the sources, in code point order with null last."""
-    sources = number_rows(store(documents.select("source").distinct()), [F.asc_nulls_last("source")], "number")
-    turn = ((F.col("number") - 1) % len(SOURCE_WEIGHTS)).cast("int")
-    return sources.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
-
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language and language spans of every document. A fifth of the ids is ``held_out`` of the training."""
@@ -76,7 +56,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with no source used more than twice."""
     documents = read_documents(spark, data_dir)
-    return mix_sources(documents, source_weights(documents)).taken()
+    return mix_sources(documents, weights_in_turn(documents)).taken()
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:

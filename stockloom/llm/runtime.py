@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.sources.folders import new_scratch_folder, passing_scratch_folder, write_bytes
 
-# Session settings for the time that a scratch table is being written.
+# Session settings for the time that a scratch table is being written, unless the user has chosen others.
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -28,6 +29,7 @@ _PARQUET_OPTIONS = {
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_settings_lock = threading.Lock()
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -68,15 +70,13 @@ def ship_package(spark: SparkSession) -> None:
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    usual = {name: spark.conf.get(name) for name in _WHILE_STORING}
+    with _settings_lock:
+        unset = [name for name in _WHILE_STORING if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _WHILE_STORING[name])
     try:
-        _configure(spark, _WHILE_STORING)
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     finally:
-        _configure(spark, usual)
+        for name in unset:
+            spark.conf.unset(name)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
-    for name, value in settings.items():
-        spark.conf.set(name, value)

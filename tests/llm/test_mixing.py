@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.llm import queries
-from stockloom.llm.mixing import MixSettings, mix_sources, permuted
+from stockloom.llm.mixing import MixSettings, mix_sources, permuted, weights_in_turn
 from tests.llm.support import assert_no_python, corpus, odd_rows, prose, sample_rows, words
 from tests.support import frame, rows_of, sample_folder
 
@@ -45,7 +45,7 @@ def test_the_sample_corpus_meets_its_targets_to_the_word(spark):
 
 def test_odd_rows_meet_their_targets_and_their_excerpts_hold_the_taken_words(spark):
     documents = corpus(spark, odd_rows())
-    mix = mix_sources(documents, queries.source_weights(documents))
+    mix = mix_sources(documents, weights_in_turn(documents))
     taken, excerpts = mix.taken().collect(), mix.excerpts(documents)
     assert_meets_targets(taken, odd_rows())
     assert excerpts.dtypes == documents.dtypes
@@ -72,6 +72,10 @@ def test_shards_are_full_mixed_and_the_same_for_any_split(spark, many_partitions
     hot_slots = Counter(shard for (shard, _), block in blocks.items() if block[0].source == "hot")
     full_shards = [hot_slots[shard] for shard in range(len(blocks) // 50)]
     assert 27 <= min(full_shards) < max(full_shards) <= 47
+    for block in mix.blocks(corpus(spark, rows)).collect():
+        own = blocks.pop((block.shard, block.slot))
+        assert block.words == [f"{piece.doc_id}.{piece.first_word + k}" for piece in own for k in range(piece.n_words)]
+    assert not blocks
     excerpts = mix.excerpts(corpus(spark, rows)).collect()
     assert Counter(word for row in excerpts for word in words(row.text)) == Counter(word for _, word in used)
 
@@ -85,7 +89,7 @@ def test_sources_without_weight_give_nothing_and_the_rest_stop_at_their_cap(spar
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     documents = corpus(spark, rows)
-    mix = mix_sources(documents, queries.source_weights(documents))
+    mix = mix_sources(documents, weights_in_turn(documents))
     assert rows_of(mix.taken(), "target", "taken") == [(0, 0)] * len(rows)
     assert mix.excerpts(documents).collect() == []
 

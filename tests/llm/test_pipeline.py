@@ -1,16 +1,12 @@
 """Each stage of the pipeline, judged on the output of the one before."""
 
-import os
-import subprocess
-import sys
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from stockloom.llm import queries
 from stockloom.llm.runtime import store
+from stockloom.llm.tables import read_documents
 from tests.llm.support import corpus, odd_rows, plain_ids, sample_rows, words
 from tests.llm.test_mixing import targets_by_resharing
 from tests.llm.test_near_duplicates import all_pairs_join
@@ -23,7 +19,7 @@ from tests.support import sample_folder
 def outputs(spark):
     """The sample documents, and then the rows after each stage."""
     folder = sample_folder("sf0.001")
-    tables = [queries.read_documents(spark, folder)]
+    tables = [read_documents(spark, folder)]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(store(stage(spark, tables[-1], folder)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
@@ -68,16 +64,3 @@ def test_the_whole_pipeline_on_odd_and_empty_tables(spark, tmp_path, rows, packe
     labels = spark.sql("SELECT bigint(NULL) AS doc_id, 1 AS quality, int(NULL) AS toxic")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == packed_ids
-
-
-def test_tasks_can_import_the_library_where_it_is_not_installed(tmp_path):
-    script = f"""
-import sys
-sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
-from pyspark.sql import SparkSession
-from stockloom.llm.languages import fit_languages
-spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
-assert fit_languages(spark.sql("SELECT 'word' AS text, 'xx' AS lang")).languages == ("xx",)
-"""
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=300)

@@ -7,6 +7,7 @@ import pytest
 
 from stockloom.llm import queries
 from stockloom.llm.quality import QualityRules, assess_quality, keep_good_documents, trusted_documents
+from stockloom.llm.tables import read_documents, read_labels
 from tests.llm.support import assert_no_python, corpus, odd_rows, prose, sample_rows, words
 from tests.support import assert_same_rows, rows_of, sample_folder
 
@@ -48,7 +49,7 @@ def test_statistics_of_odd_rows_and_of_texts_on_the_limits(spark):
 
 def test_documents_that_the_model_did_not_trust_are_sorted_as_their_labels_say(spark):
     folder = sample_folder("sf0.1")
-    documents, labels = queries.read_documents(spark, folder), queries.read_labels(spark, folder)
+    documents, labels = read_documents(spark, folder), read_labels(spark, folder)
     assessed = assess_quality(documents.repartition(4), trusted_documents(documents, labels.where("doc_id % 2 = 0")))
     held_out = assessed.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
     kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
