@@ -7,17 +7,20 @@ An empty table passes through as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.llm.mixing import mix_sources
+from stockloom.llm.mixing import mix_sources, weights_in_turn
 from stockloom.llm.near_duplicates import drop_near_duplicates
 from stockloom.llm.packing import pack_documents
 from stockloom.llm.quality import keep_good_documents, trusted_documents
-from stockloom.llm.queries import read_documents, read_labels, source_weights
 from stockloom.llm.repeats import remove_repeats
 from stockloom.llm.runtime import store
+from stockloom.llm.tables import read_documents, read_labels
 from stockloom.llm.tokenization import word_vocabulary
+from stockloom.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, shorten or leave out documents so that each source has its target. A repeat keeps its ``doc_id``."""
-    return _recount(mix_sources(docs, source_weights(docs)).excerpts(docs))
+    return _recount(mix_sources(docs, weights_in_turn(docs)).excerpts(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
