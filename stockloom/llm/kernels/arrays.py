@@ -21,6 +21,8 @@ def small_batches(
         starts = bounds_of(pc.binary_length(batch[column]).to_numpy() + 1)[:-1]
         for first, end in pairwise(run_bounds(starts // max_bytes)):
             yield batch.slice(first, end - first)
+        # Python workers outlive their tasks, and Arrow's allocator would keep all that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:

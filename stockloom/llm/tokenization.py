@@ -17,6 +17,7 @@ from stockloom.llm.kernels.words import split_words
 # A Python worker remembers the ids of this many words, in about 40 MB.
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
+_WORDS_PER_CHUNK = 50_000
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([], pa.string())
+        self._word_ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
     def encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
@@ -75,10 +76,10 @@ class _Encoder:
             self._encode_words(new_words.slice(first, _WORDS_PER_CALL))
             for first in range(0, len(new_words), _WORDS_PER_CALL)
         ]
-        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *new_ids])
-        if len(self._words) < _REMEMBERED_WORDS:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()).combine_chunks(), *new_ids])
+        if new_ids and len(self._words) < _REMEMBERED_WORDS:
+            self._words = _extended(self._words, new_words)
+            self._word_ids = _extended(self._word_ids, pa.concat_arrays(new_ids))
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -87,6 +88,14 @@ class _Encoder:
         return to_lists(np.array(encoding.ids, np.uint32), bounds_of(lengths))
 
 
+def _extended(column: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """The column with more values. At most its last, small chunk is copied."""
+    chunks = column.chunks
+    if chunks and len(chunks[-1]) < _WORDS_PER_CHUNK:
+        more = pa.concat_arrays([chunks.pop(), more])
+    return pa.chunked_array([*chunks, more])
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
