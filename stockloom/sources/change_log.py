@@ -6,13 +6,12 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockloom.execution import broadcast_if_small
 from stockloom.functions.keys import same_key
-from stockloom.operators.cleaning import first_per_key
 from stockloom.sources.folders import matching_paths, read_marker, write_marker
 from stockloom.sources.schemas import LONG, schema_of
 from stockloom.sources.tables import empty_table, write_table
@@ -88,4 +87,5 @@ class ChangeLog:
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self._keys, [F.desc("batch_no")])
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_no")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
