@@ -7,7 +7,6 @@ shared mount, HDFS, S3 or GCS.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -26,7 +25,7 @@ from stockloom.llm.kernels.arrays import bounds_of, run_bounds, small_batches, t
 from stockloom.llm.runtime import ship_package, store
 from stockloom.llm.tokenization import Vocabulary
 from stockloom.operators.ordering import running_totals
-from stockloom.sources.folders import exists
+from stockloom.sources.folders import exists, full_uri
 
 _FILES = "file string, n_documents long, n_tokens long, n_bytes long, first_doc_id long, last_doc_id long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -57,7 +56,7 @@ def write_token_store(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_files, folder=_absolute(folder), vocabulary=vocabulary, tokens_per_file=tokens_per_file)
+    write = partial(_write_files, folder=_task_uri(spark, folder), vocabulary=vocabulary, tokens_per_file=tokens_per_file)
     files = running_totals(store(in_order.mapInArrow(write, _FILES)), ["file"], {"end": F.col("n_tokens")})
     files.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
@@ -73,7 +72,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = read_manifest(spark, folder).select("file", "start").repartition(tasks, "file")
-    return files.mapInArrow(partial(_read_files, folder=_absolute(folder)), _DOCUMENTS)
+    return files.mapInArrow(partial(_read_files, folder=_task_uri(spark, folder)), _DOCUMENTS)
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -90,7 +89,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
         .select("file", "start", "position")
         .sortWithinPartitions("position")
     )
-    return located.mapInArrow(partial(_read_positions, folder=_absolute(folder)), "position long, token_id long")
+    return located.mapInArrow(partial(_read_positions, folder=_task_uri(spark, folder)), "position long, token_id long")
 
 
 def _write_files(
@@ -162,6 +161,7 @@ def _opened(folder: str, name: str) -> Iterator[TokenFile]:
         yield TokenFile(source)
 
 
-def _absolute(folder: str) -> str:
-    """The folder as executors must name it, whose working directories differ from the caller's."""
-    return folder if ":/" in folder else os.path.abspath(folder)
+def _task_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as ``pyarrow.fs`` must name it to reach the same place as Spark does."""
+    scheme, _, rest = full_uri(spark, folder).partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
