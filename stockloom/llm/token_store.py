@@ -23,7 +23,7 @@ from stockloom.llm.columns import ids_and_texts
 from stockloom.llm.kernels.addressable_codes import TokenFile, encode_file
 from stockloom.llm.kernels.arrays import bounds_of, run_bounds, small_batches, to_binary
 from stockloom.llm.runtime import ship_package, store
-from stockloom.llm.tokenization import Vocabulary
+from stockloom.llm.tokenization import ENCODING_BATCH_BYTES, Vocabulary
 from stockloom.operators.ordering import running_totals
 from stockloom.sources.folders import exists, full_uri
 
@@ -56,7 +56,8 @@ def write_token_store(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_files, folder=_task_uri(spark, folder), vocabulary=vocabulary, tokens_per_file=tokens_per_file)
+    uri = _task_uri(spark, folder)
+    write = partial(_write_files, folder=uri, vocabulary=vocabulary, tokens_per_file=tokens_per_file)
     files = running_totals(store(in_order.mapInArrow(write, _FILES)), ["file"], {"end": F.col("n_tokens")})
     files.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
@@ -119,7 +120,7 @@ def _write_files(
 def _file_loads(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, tokens_per_file: int) -> Iterator[tuple]:
     """For each file, the parts of its document ids, token ids and document lengths."""
     parts, held = [], 0
-    for batch in small_batches(batches, "text", min(tokens_per_file, 2 << 20)):
+    for batch in small_batches(batches, "text", min(2 * tokens_per_file, ENCODING_BATCH_BYTES)):
         ids, bounds = vocabulary.encode(batch["text"])
         parts.append((batch["doc_id"], ids, np.diff(bounds)))
         held += len(ids)
