@@ -14,20 +14,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every edge points from its larger end to its smaller. In each pass a node keeps only its smallest
     parent, skips on to that parent's own, and joins its other parents to it. Paths halve, so the
     passes grow with the logarithm of the longest path, and they go on until every component is a star.
-    A hub's edges are only ever aggregated or looked up, never gathered.
+    A hub's edges are only ever aggregated or looked up, never gathered. ``edges`` is read twice.
     """
-    links = store(_downward(edges, F.col("node"), F.col("other")))
+    links = _downward(edges, F.col("node"), F.col("other"))
     while True:
         parents = store(links.groupBy("node").agg(F.min("parent").alias("lowest")))
         onward = parents.select(F.col("node").alias("parent"), F.col("lowest").alias("onward"))
         steps = store(links.join(parents, "node").join(onward, "parent", "left"))
         is_lowest = F.col("parent") == F.col("lowest")
         if steps.where(~is_lowest | F.col("onward").isNotNull()).isEmpty():
-            return links.withColumnRenamed("parent", "component")
+            return parents.withColumnRenamed("lowest", "component")
         start = F.when(is_lowest, F.col("node")).otherwise(F.col("lowest"))
-        links = store(_downward(steps, start, F.coalesce("onward", "parent")))
+        links = _downward(steps, start, F.coalesce("onward", "parent"))
 
 
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    return rows.where(one != other).select(*ends).distinct()
+    return rows.where(one != other).select(*ends)

@@ -91,10 +91,10 @@ class JaccardSpace:
         return float(self.threshold) * 2 / 3
 
     def pivots(self, candidates: Sets) -> Sets:
-        """The most central candidates that lie outside each other's cells."""
+        """Central candidates that lie outside each other's windows, which would else hold the same sets."""
         distances, chosen = candidates.distances(candidates), []
         for place in np.argsort(distances.sum(axis=1), kind="stable"):
-            if (distances[place, chosen] > self.radius).all():
+            if (distances[place, chosen] > self.radius + self.reach).all():
                 chosen.append(place)
         return candidates.take(chosen)
 

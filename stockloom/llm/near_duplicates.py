@@ -126,7 +126,7 @@ class _MetricJoin:
             oversized = self._oversized(members)
             fitting = members.join(oversized, "region", "left_anti").select("region", *_SET_COLUMNS, "is_probe")
             tasks.append(fitting.withColumns({"tile": F.lit(0), "is_target": F.lit(True)}))
-            stalled, divisible = oversized.where("is_stalled"), oversized.where("NOT is_stalled AND probes > 0")
+            stalled, divisible = oversized.where("is_stalled AND probes > 0"), oversized.where("NOT is_stalled")
             if not stalled.isEmpty():
                 crowds = store(members.join(stalled, "region"))
                 tasks.append(self._tiles(crowds))
@@ -136,14 +136,18 @@ class _MetricJoin:
             members = self._divide(store(members.join(divisible, "region")))
 
     def _oversized(self, members: DataFrame) -> DataFrame:
-        """The regions that exceed a task, each with the number of ``parts`` that would fill half a task."""
+        """The regions that exceed a task, with the half tasks that all members and that the probes would fill.
+
+        Dividing stalls when it hardly shrinks a region, and is needless when the probes fit into one part.
+        """
+        load, probes = F.col("size") + _SET_OVERHEAD, F.count_if("is_probe")
         regions = members.groupBy("region").agg(
-            F.sum(F.col("size") + _SET_OVERHEAD).alias("load"),
-            F.count_if("is_probe").alias("probes"),
-            (F.count_if("is_probe") > _STALLED_SHARE * F.max("parent_probes")).eqNullSafe(True).alias("is_stalled"),
+            F.ceil(2 * F.sum(load) / self._task_load).alias("parts"),
+            F.ceil(2 * F.sum(load * F.col("is_probe").cast("int")) / self._task_load).alias("probe_parts"),
+            probes.alias("probes"),
+            (probes > _STALLED_SHARE * F.max("parent_probes")).eqNullSafe(True).alias("is_stalled"),
         )
-        parts = F.ceil(2 * F.col("load") / self._task_load)
-        return store(regions.where(F.col("load") > self._task_load).withColumn("parts", parts))
+        return store(regions.where("parts > 2").withColumn("is_stalled", F.expr("is_stalled OR probe_parts <= 1")))
 
     def _divide(self, members: DataFrame) -> DataFrame:
         """Replace regions by their cells. A region is dealt over several tasks, which all get its pivot candidates."""
@@ -152,13 +156,13 @@ class _MetricJoin:
         def assign(part: pa.Table, candidates: pa.Table) -> pa.Table:
             return _assign_to_cells(part, candidates, space, core_similarity)
 
-        parts = members.select("region", _part(), *_SET_COLUMNS, "is_probe", "probes")
+        parts = members.select("region", _part(F.col("parts")).alias("part"), *_SET_COLUMNS, "is_probe", "probes")
         drawn = [F.xxhash64("node", "region"), "node"]
         candidates = store(
             top_per_group(members.where("is_probe"), ["region"], drawn, _PIVOT_CANDIDATES, "draw")
-            .select("region", "node", "shingles")
+            .select("region", "parts", "node", "shingles")
         )
-        handed_out = store(parts.select("region", "part").distinct()).join(candidates, "region")
+        handed_out = candidates.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         grouped = parts.groupBy("region", "part").cogroup(handed_out.groupBy("region", "part"))
         return store(grouped.applyInArrow(assign, _MEMBERS))
 
@@ -169,16 +173,18 @@ class _MetricJoin:
         """
         parts, part, other = F.col("parts"), F.col("part"), F.col("other")
         # The core has parts of its own, numbered after the others.
-        dealt = members.withColumn("part", _part() + F.when(F.col("core_pivot").isNull(), 0).otherwise(parts))
+        own_part = _part(F.when(F.col("is_probe"), F.col("probe_parts")).otherwise(parts))
+        dealt = members.withColumn("part", own_part + F.when(F.col("core_pivot").isNull(), 0).otherwise(parts))
         marks = store(dealt.select("region", "node", "is_probe", "parts", "part").join(self._points, "node"))
-        by_part = marks.groupBy("region", "point", part.alias("other"))
+        by_part = marks.groupBy("region", "point", part.alias("other"), (part >= parts).alias("other_is_core"))
         present = store(by_part.agg(F.max("is_probe").alias("has_probes")))
         roles = F.array(
             F.when(F.col("is_probe"), 2 * parts * part + other), F.when(F.col("has_probes"), 2 * parts * other + part)
         )
+        sides = F.when(part < parts, F.lit([False, True])).otherwise(F.lit([False]))
         return (
-            marks.join(present, ["region", "point"])
-            .where((part < parts) | (other < parts))
+            marks.withColumn("other_is_core", F.explode(sides))
+            .join(present, ["region", "point", "other_is_core"])
             .select("region", "node", F.posexplode(roles).alias("role", "tile"))
             .dropna()
             .groupBy("region", "tile", "node")
@@ -206,8 +212,8 @@ class _MetricJoin:
         return regions.applyInArrow(join, "node long, other long, n_links long")
 
 
-def _part() -> Column:
-    return F.pmod(F.xxhash64("region", "node"), F.col("parts")).alias("part")
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("region", "node"), parts)
 
 
 def _assign_to_cells(part: pa.Table, candidates: pa.Table, space: JaccardSpace, core_similarity: Fraction) -> pa.Table:
@@ -218,7 +224,7 @@ def _assign_to_cells(part: pa.Table, candidates: pa.Table, space: JaccardSpace,
     for cell, at_home, in_window in space.cells(1 - common / union):
         in_core = is_core[:, cell] & (cell != OUTSIDE)
         columns = {
-            "region": pa.repeat(f"{part['region'][0].as_py()}/{cell}", len(part)),
+            "region": pa.repeat(f"{candidates['region'][0].as_py()}/{cell}", len(part)),
             **{name: part[name] for name in _SET_COLUMNS},
             "is_probe": is_probe & at_home,
             "core_pivot": pa.array(np.full(len(part), pivots.nodes[cell]), mask=~in_core),
