@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,6 +153,18 @@ def _repeated_words(words: Column, window: int) -> Column:
         entries = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
         return F.when(_surplus(hashes) == 0, 0).otherwise(bind(bind(F.sort_array(entries), repeated_starts), covered))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, window)))
-    return F.when(F.size(words) > window, bind(hashes, count)).otherwise(0)
+    return F.when(F.size(words) > window, bind(_window_hashes(words, window), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, window: int) -> Column:
+    """The hash of every window. Each word is hashed once, and each step then joins two spans into a longer one."""
+
+    def joined(spans: Column, step: int) -> Column:
+        count = F.size(spans) - step
+        return F.zip_with(F.slice(spans, 1, count), F.slice(spans, step + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        hashes, covered = bind(hashes, partial(joined, step=step)), covered + step
+    return hashes
