@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.llm.columns import whole_text
@@ -12,6 +12,10 @@ from stockloom.operators.ordering import running_totals
 # What a record takes in a shard besides its text.
 RECORD_BYTES = 16
 
+# Requests of about equal gain per byte are granted or refused in this many lots.
+_LOTS = 64
+_LEAVING, _ENTERING = -1, 1
+
 
 def assign_shards(
     documents: DataFrame, links: DataFrame, shards: int = 40, slack: float = 0.02, passes: int = 4
@@ -39,12 +43,11 @@ def assign_shards(
     placed = store(lined.withColumn("shard", F.floor((F.col("node") - size / 2) / mean).cast("int")))
     edges = _edges(placed, links)
     for number in range(passes):
-        requests = store(_requests(placed, edges))
-        if requests.isEmpty():
+        requests = store(_requests(placed, edges).withColumn("priority", F.when(_has_turn(number), _priority())))
+        if requests.where("gain > 0").isEmpty():
             break
-        moves = _grant(requests.where(_has_turn(number)), placed, mean, slack)
-        moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("wanted", "shard"))
-        placed = store(moved.drop("wanted"))
+        shard = F.when(_is_granted(requests, shards, mean, slack), F.col("wanted")).otherwise(F.col("shard"))
+        placed = requests.withColumn("shard", shard).select(*placed.columns)
     counted = running_totals(placed, ["node"], {"count": F.lit(1)}, within=["shard"])
     return counted.select("doc_id", "size", "text_crc32", "shard", (F.col("count") - 1).alias("slot"))
 
@@ -120,7 +123,7 @@ def _edges(placed: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """The nodes that have more link weight to a ``wanted`` shard than to their own, with that ``gain``."""
+    """Add to each node the ``wanted`` shard to which it has most link weight, and the ``gain`` over its own."""
     pulls = (
         edges.join(placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("wanted")), "neighbour")
         .groupBy("node", "wanted")
@@ -129,11 +132,10 @@ def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
     at_home = F.sum(F.when(F.col("wanted") == F.col("shard"), F.col("pull")).otherwise(0))
     best = F.max(F.struct("pull", "follows_senior", -F.col("wanted"), "wanted"))
     return (
-        pulls.join(placed, "node")
-        .groupBy("node", "size", "shard")
+        placed.join(pulls, "node", "left")
+        .groupBy("node", *placed.drop("node").columns)
         .agg(best.alias("best"), (F.max("pull") - at_home).alias("gain"))
-        .where(F.col("gain") > 0)
-        .select("node", "size", "shard", "gain", "best.wanted", "best.follows_senior")
+        .select(*placed.columns, "gain", "best.wanted", "best.follows_senior")
     )
 
 
@@ -145,20 +147,36 @@ def _has_turn(number: int) -> Column:
     return F.xxhash64("node", F.lit(number)) < 0 if number % 3 == 2 else F.col("follows_senior")
 
 
-def _grant(requests: DataFrame, placed: DataFrame, mean: float, slack: float) -> DataFrame:
-    """The requests that fit both the quota for leaving their shard and that for entering the ``wanted`` one."""
-    gates = F.array(
-        F.struct(F.col("shard").alias("gate"), F.lit(-1).alias("direction")),
-        F.struct(F.col("wanted").alias("gate"), F.lit(1).alias("direction")),
-    )
-    queues = running_totals(
-        requests.select("node", "size", "wanted", (F.col("size") / F.col("gain")).alias("cost"), F.inline(gates)),
-        ["cost", "node"],
-        {"queued": F.col("size")},
-        within=["gate", "direction"],
+def _priority() -> Column:
+    """The lot of a request: lower for fewer bytes per gain, and null without a gain."""
+    cost_class = F.floor(F.log2(F.col("size") / F.col("gain")))
+    return F.when(F.col("gain") > 0, cost_class * _LOTS + F.pmod(F.xxhash64("node"), F.lit(_LOTS)))
+
+
+def _is_granted(requests: DataFrame, shards: int, mean: float, slack: float) -> Column:
+    """Whether a request fits both the quota for leaving its shard and that for entering the ``wanted`` one.
+
+    Requests are totalled by lot, so a queue has a bounded length. Two numbers per shard leave the
+    executors: the last lots that fit.
+    """
+
+    def entry(gate: str, direction: int, load: Column) -> Column:
+        return F.struct(F.col(gate).alias("gate"), F.lit(direction).alias("direction"), load.alias("load"))
+
+    size, direction, priority = F.col("size"), F.col("direction"), F.col("priority")
+    entering = F.when(priority.isNotNull(), entry("wanted", _ENTERING, F.lit(0)))
+    entries = F.array(entry("shard", _LEAVING, size), entering)
+    lots = (
+        requests.select("size", "priority", F.inline(F.array_compact(entries)))
+        .groupBy("gate", "direction", "priority")
+        .agg(F.sum("size").alias("bytes"), F.sum("load").alias("load"))
     )
-    # One row per shard.
-    loads = F.broadcast(placed.groupBy(F.col("shard").alias("gate")).agg(F.sum("size").alias("load")))
-    quota = slack * mean + F.col("direction") * (mean - F.coalesce("load", F.lit(0)))
-    passed = queues.join(loads, "gate", "left").where(F.col("queued") <= quota)
-    return passed.groupBy("node", "wanted").count().where(F.col("count") == 2).drop("count")
+    queued = F.sum("bytes").over(Window.partitionBy("gate", "direction").orderBy(priority.asc_nulls_last()))
+    quota = slack * mean + direction * (mean - F.sum("load").over(Window.partitionBy("gate")))
+    fitting = lots.withColumn("quota", quota).withColumn("queued", queued).where("queued <= quota")
+    last_lots = {tuple(queue): last for *queue, last in fitting.groupBy("gate", "direction").max("priority").collect()}
+
+    def fits(gate: str, way: int) -> Column:
+        return priority <= F.get(F.lit([last_lots.get((shard, way)) for shard in range(shards)]), gate)
+
+    return fits("shard", _LEAVING) & fits("wanted", _ENTERING)
