@@ -29,9 +29,6 @@ from stockloom.llm.word_blocks import (
     words_of_block,
 )
 
-# Looked-up counts are exact up to here. Greater ones rank as equal, so that every block orders shingles alike.
-_EXACT_COUNTS = 1 << 24
-
 
 def profile_documents(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Per row: ``key``, ``doc_id``, ``n_shingles``, and a ``digest`` that is equal for equal shingle sets.
@@ -81,7 +78,7 @@ def _profile_block(block: pa.Table, answers: pa.Table, width: int, threshold: Fr
     hashes, bounds = shingle_sets(*words_of_block(block), width)
     owners, sizes = owners_of(bounds), np.diff(bounds)
     shingles, elsewhere = counts_elsewhere(hashes, answers)
-    holders = np.minimum(elsewhere + np.bincount(shingles), _EXACT_COUNTS).astype(np.int64)
+    holders = elsewhere + np.bincount(shingles)
     rarity = np.empty(len(holders), np.int64)
     rarity[order_of(holders)] = np.arange(len(holders))
     least_overlaps = -(-sizes * threshold.numerator // threshold.denominator)

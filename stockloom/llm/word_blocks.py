@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.columns import document_key, whole_text
-from stockloom.llm.kernels.arrays import dense_ranks, from_binary, run_bounds, small_batches, to_binary, to_lists
+from stockloom.llm.kernels.arrays import (
+    bounds_of,
+    dense_ranks,
+    from_binary,
+    run_bounds,
+    small_batches,
+    to_binary,
+    to_lists,
+)
 from stockloom.llm.kernels.words import hash_buckets, split_words
 
 # From the word hashes and document bounds of a block, the hashes of the n-grams that are to be counted.
@@ -29,6 +37,8 @@ WORDS_PER_BUCKET = 1 << 20
 _BLOCKS = "keys array<binary>, doc_ids array<long>, n_words long, bounds binary, vocabulary binary, indexes binary"
 # An n-gram's bucket stands for the high bits of its hash, so only the low 48 bits travel with its count.
 _ENTRY_PARTS = {"low": "<u4", "middle": "<u2", "counts": "<u4"}
+# Most counts return in one byte. This value stands for the next of the counts that are listed in full.
+_LISTED = 255
 
 
 def word_blocks(documents: DataFrame) -> DataFrame:
@@ -51,7 +61,7 @@ def words_of_block(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.nda
 def look_up_counts(
     blocks: DataFrame, extract: Extractor, buckets: int, reference: DataFrame | None = None
 ) -> DataFrame:
-    """Per ``block`` and ``bucket``, how often its n-grams occur ``elsewhere``: in ``reference``, or in other blocks."""
+    """Per ``block`` and ``bucket``, how often its n-grams occur elsewhere: in ``reference``, or in other blocks."""
     schema = ", ".join(["block long", "bucket long", *(f"{name} binary" for name in _ENTRY_PARTS)])
     askers_count = reference is None
     if not askers_count:
@@ -61,13 +71,15 @@ def look_up_counts(
         return _join_to_counts(bucket, askers_count)
 
     ngrams = blocks.drop("keys", "doc_ids").mapInArrow(partial(_explode, extract=extract, buckets=buckets), schema)
-    return ngrams.groupBy("bucket").applyInArrow(join, "block long, bucket long, elsewhere binary")
+    return ngrams.groupBy("bucket").applyInArrow(join, "block long, bucket long, small binary, listed binary")
 
 
 def counts_elsewhere(hashes: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For the n-grams that a block has looked up: which distinct one each is, and each distinct one's count."""
-    elsewhere = from_binary(answers.sort_by("bucket")["elsewhere"], "<f4")[0]
-    return dense_ranks(hashes, np.argsort(hashes)), elsewhere.astype(float)
+    answers = answers.sort_by("bucket")
+    elsewhere = from_binary(answers["small"], np.uint8)[0].astype(np.int64)
+    elsewhere[elsewhere == _LISTED] = from_binary(answers["listed"], "<i8")[0]
+    return dense_ranks(hashes, np.argsort(hashes)), elsewhere
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +124,12 @@ def _join_to_counts(bucket: pa.Table, askers_count: bool) -> pa.Table:
         counts = counts * np.repeat(~is_asking.to_numpy(), np.diff(bounds))
     hashes = middle.astype(np.int64) << 32 | low
     ngrams = dense_ranks(hashes, np.argsort(hashes))
-    elsewhere = (np.bincount(ngrams, counts)[ngrams] - counts).astype("<f4")
-    answers = {"block": bucket["block"], "bucket": bucket["bucket"], "elsewhere": to_binary(elsewhere, bounds)}
+    elsewhere = np.bincount(ngrams, counts).astype("<i8")[ngrams] - counts
+    is_listed = elsewhere >= _LISTED
+    answers = {
+        "block": bucket["block"],
+        "bucket": bucket["bucket"],
+        "small": to_binary(np.minimum(elsewhere, _LISTED).astype(np.uint8), bounds),
+        "listed": to_binary(elsewhere[is_listed], bounds_of(is_listed)[bounds]),
+    }
     return pa.table(answers).filter(is_asking)
