@@ -14,7 +14,7 @@ from stockloom.llm.columns import ids_and_texts
 from stockloom.llm.kernels.arrays import bounds_of, from_binary, owners_of, small_batches, to_binary
 from stockloom.llm.kernels.hilbert import hilbert_keys, project
 from stockloom.llm.runtime import ship_package, store
-from stockloom.llm.tokenization import Vocabulary
+from stockloom.llm.tokenization import ENCODING_BATCH_BYTES, Vocabulary
 from stockloom.operators.ordering import running_totals
 
 # Ids travel as their low and high 16 bits. The high halves are all or mostly zero, and compress to almost nothing.
@@ -71,7 +71,7 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 4096, pad_id: i
 def _place_on_curve(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dimensions: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", ENCODING_BATCH_BYTES):
         ids, bounds = vocabulary.encode(batch["text"])
         yield pa.record_batch(
             {

@@ -14,9 +14,12 @@ from tokenizers import Tokenizer
 from stockloom.llm.kernels.arrays import bounds_of, to_lists
 from stockloom.llm.kernels.words import split_words
 
+# Every batch is matched against all remembered words, so batches should hold about this much text.
+ENCODING_BATCH_BYTES = 4 << 20
+
 # A Python worker remembers the ids of this many words, in about 40 MB.
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 _WORDS_PER_CHUNK = 50_000
 
 
