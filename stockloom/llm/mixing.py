@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.execution import broadcast_if_small
+from stockloom.execution import broadcast_if_small, never_broadcast
 from stockloom.llm.columns import SPACE, WORD, bind, document_key, whole_text, words_of
 from stockloom.llm.runtime import store
 from stockloom.operators.ordering import number_rows, running_totals
@@ -45,7 +45,7 @@ class Mix:
         words = self.pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
         sources = broadcast_if_small(self.sources.withColumnRenamed("source", "own_source"))
         return (
-            self.documents.join(words, "row", "left")
+            self.documents.join(never_broadcast(words), "row", "left")
             .join(sources, F.col("source").eqNullSafe(F.col("own_source")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
         )
@@ -119,7 +119,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, settings: MixSettings
     is_drawn = F.col("source").eqNullSafe(F.col("drawn_source")) & (F.col("block") == F.col("drawn_block"))
     pieces = (
         _cut_blocks(sized, settings)
-        .join(draws, is_drawn)
+        .join(never_broadcast(draws), is_drawn)
         .withColumn("n_words", F.least("n_words", F.col("wanted_words") - F.col("offset")).cast("int"))
         .where(F.col("n_words") > 0)
         .select("shard", "slot", "offset", "epoch", *sized.columns, "first_word", "n_words")
