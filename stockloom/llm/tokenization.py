@@ -21,6 +21,7 @@ ENCODING_BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _WORDS_PER_CHUNK = 50_000
+_SEPARATOR = " ~ "
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._words = pa.chunked_array([], pa.string())
         self._word_ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
@@ -86,7 +88,14 @@ class _Encoder:
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        """Words are encoded fastest as one text, which is cut at a separator unless some word has its id too."""
+        spellings = words.to_pylist()
+        (joined,) = self._tokenizer.encode_batch_fast([_SEPARATOR.join([*spellings, ""])], add_special_tokens=False)
+        ids = np.array(joined.ids, np.uint32)
+        ends = np.flatnonzero(ids == self._separator_ids[0]) if len(self._separator_ids) == 1 else []
+        if len(ends) == len(words):
+            return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return to_lists(np.array(encoding.ids, np.uint32), bounds_of(lengths))
 
