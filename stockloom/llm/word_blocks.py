@@ -4,16 +4,22 @@ A corpus has about as many distinct n-grams as words, so a row per n-gram would
 size. Instead the documents are stored in *blocks* of a few megabytes. A block is exploded to its distinct
 n-grams, which travel to the partitions of the count table as packed columns, and the counts return
 in the same order, without keys. A frequent n-gram arrives once per block, not once per use.
+
+Blocks and partitions both grow with the corpus. Past about 100 GB a packet would hold a handful of n-grams, and
+the partition of a frequent one would hear from every block. Packets then pass through *relays*, each of which adds
+up what one team of blocks sends to one range of partitions. The counts are the same either way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +34,22 @@ from stockloom.llm.kernels.arrays import (
     to_lists,
 )
 from stockloom.llm.kernels.words import hash_buckets, split_words
+from stockloom.llm.runtime import store
 
 # From the word hashes and document bounds of a block, the hashes of the n-grams that are to be counted.
 Extractor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 WORDS_PER_BUCKET = 1 << 20
+# The most buckets that a block sends to without relays.
+DIRECT_BUCKETS = 1 << 14
 
 _BLOCKS = "keys array<binary>, doc_ids array<long>, n_words long, bounds binary, vocabulary binary, indexes binary"
 # An n-gram's bucket stands for the high bits of its hash, so only the low 48 bits travel with its count.
 _ENTRY_PARTS = {"low": "<u4", "middle": "<u2", "counts": "<u4"}
+# On the way to a relay, the bucket's place in the relay's range travels too. A relay's sums can pass 32 bits.
+_TO_RELAY_PARTS = _ENTRY_PARTS | {"place": "<u2"}
+_FROM_RELAY_PARTS = _ENTRY_PARTS | {"counts": "<i8"}
+_ANSWERS = "block long, bucket long, small binary, listed binary"
 # Most counts return in one byte. This value stands for the next of the counts that are listed in full.
 _LISTED = 255
 
@@ -62,24 +75,20 @@ def look_up_counts(
     blocks: DataFrame, extract: Extractor, buckets: int, reference: DataFrame | None = None
 ) -> DataFrame:
     """Per ``block`` and ``bucket``, how often its n-grams occur elsewhere: in ``reference``, or in other blocks."""
-    schema = ", ".join(["block long", "bucket long", *(f"{name} binary" for name in _ENTRY_PARTS)])
     askers_count = reference is None
+    senders = blocks.withColumn("sender", F.col("block"))
     if not askers_count:
-        blocks = blocks.unionByName(reference.drop("block"), allowMissingColumns=True)
-
-    def join(bucket: pa.Table) -> pa.Table:
-        return _join_to_counts(bucket, askers_count)
-
-    ngrams = blocks.drop("keys", "doc_ids").mapInArrow(partial(_explode, extract=extract, buckets=buckets), schema)
-    return ngrams.groupBy("bucket").applyInArrow(join, "block long, bucket long, small binary, listed binary")
+        senders = senders.unionByName(reference.withColumnRenamed("block", "sender"), allowMissingColumns=True)
+    senders = senders.drop("keys", "doc_ids")
+    if buckets > DIRECT_BUCKETS:
+        return _look_up_through_relays(senders, extract, buckets, askers_count)
+    packets = senders.mapInArrow(partial(_send_to_buckets, extract=extract, buckets=buckets), _schema(_ENTRY_PARTS))
+    return _join_to_counts(packets, _ENTRY_PARTS, askers_count)
 
 
 def counts_elsewhere(hashes: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For the n-grams that a block has looked up: which distinct one each is, and each distinct one's count."""
-    answers = answers.sort_by("bucket")
-    elsewhere = from_binary(answers["small"], np.uint8)[0].astype(np.int64)
-    elsewhere[elsewhere == _LISTED] = from_binary(answers["listed"], "<i8")[0]
-    return dense_ranks(hashes, np.argsort(hashes)), elsewhere
+    return dense_ranks(hashes, np.argsort(hashes)), _answered_counts(answers)
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,37 +108,113 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _explode(batches: Iterator[pa.RecordBatch], extract: Extractor, buckets: int) -> Iterator[pa.RecordBatch]:
+def _join_to_counts(packets: DataFrame, parts: dict[str, str], askers_count: bool) -> DataFrame:
+    """Sum each partition of the count table, and tell each sender the counts of its n-grams without its own."""
+
+    def join(bucket: pa.Table) -> pa.Table:
+        return _Inbox(bucket, parts, askers_count).answers()
+
+    return packets.groupBy("bucket").applyInArrow(join, _ANSWERS)
+
+
+def _look_up_through_relays(senders: DataFrame, extract: Extractor, buckets: int, askers_count: bool) -> DataFrame:
+    """Relays ask the buckets as blocks would, and pass the answers on with a range of buckets as one ``bucket``.
+
+    There are as many teams as a range has buckets, so a relay holds about as much as a bucket does. Every
+    sender and receiver then deals with a number of others that grows with the square root of the corpus.
+    """
+    width = math.isqrt(buckets - 1) + 1
+
+    def forward(packets: pa.Table) -> pa.Table:
+        inbox = _Inbox(packets, _TO_RELAY_PARTS, askers_count)
+        keys = np.empty(len(inbox.totals), np.uint64)
+        keys[inbox.ngrams] = inbox.keys
+        targets = packets["bucket"][0].as_py() * width + (keys >> np.uint64(48)).view(np.int64)
+        return pa.table(_packets(packets["relay"][0], targets, _FROM_RELAY_PARTS, keys, inbox.totals))
+
+    def hand_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Inbox(packets, _TO_RELAY_PARTS, askers_count).answers(beyond=_answered_counts(answers))
+
+    send = partial(_send_to_relays, extract=extract, buckets=buckets, width=width)
+    relays = senders.mapInArrow(send, f"{_schema(_TO_RELAY_PARTS)}, relay long").groupBy("relay")
+    forwarded = relays.applyInArrow(forward, _schema(_FROM_RELAY_PARTS))
+    answered = store(_join_to_counts(forwarded, _FROM_RELAY_PARTS, askers_count=True))
+    return relays.cogroup(answered.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _send_to_buckets(batches: Iterator[pa.RecordBatch], extract: Extractor, buckets: int) -> Iterator[pa.RecordBatch]:
+    for block, hashes, counts in _distinct_ngrams(batches, extract):
+        yield pa.record_batch(_packets(block["block"][0], hash_buckets(hashes, buckets), _ENTRY_PARTS, hashes, counts))
+
+
+def _send_to_relays(
+    batches: Iterator[pa.RecordBatch], extract: Extractor, buckets: int, width: int
+) -> Iterator[pa.RecordBatch]:
+    for block, hashes, counts in _distinct_ngrams(batches, extract):
+        ranges, places = np.divmod(hash_buckets(hashes, buckets), width)
+        packets = _packets(block["block"][0], ranges, _TO_RELAY_PARTS, hashes, counts, places)
+        team = xxhash.xxh3_64_intdigest(block["sender"].to_numpy()) % width
+        yield pa.record_batch(packets | {"relay": packets["bucket"] * width + team})
+
+
+def _distinct_ngrams(
+    batches: Iterator[pa.RecordBatch], extract: Extractor
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each block, the ascending hashes of its distinct n-grams, and their counts."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         hashes = np.sort(extract(*words_of_block(block)))
         runs = run_bounds(hashes)
-        hashes = hashes[runs[:-1]]
-        targets = hash_buckets(hashes, buckets)
-        packets = run_bounds(targets)
-        parts = zip(_ENTRY_PARTS.items(), (hashes, hashes >> np.uint64(32), np.diff(runs)))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(packets) - 1),
-                "bucket": targets[packets[:-1]],
-                **{name: to_binary(values.astype(dtype), packets) for (name, dtype), values in parts},
-            }
-        )
+        yield block, hashes[runs[:-1]], np.diff(runs)
 
 
-def _join_to_counts(bucket: pa.Table, askers_count: bool) -> pa.Table:
-    """Sum one partition of the count table, and tell each block the counts of its n-grams without its own."""
-    (low, bounds), (middle, _), (counts, _) = (from_binary(bucket[name], dtype) for name, dtype in _ENTRY_PARTS.items())
-    is_asking = bucket["block"].is_valid()
-    if not askers_count:
-        counts = counts * np.repeat(~is_asking.to_numpy(), np.diff(bounds))
-    hashes = middle.astype(np.int64) << 32 | low
-    ngrams = dense_ranks(hashes, np.argsort(hashes))
-    elsewhere = np.bincount(ngrams, counts).astype("<i8")[ngrams] - counts
-    is_listed = elsewhere >= _LISTED
-    answers = {
-        "block": bucket["block"],
-        "bucket": bucket["bucket"],
-        "small": to_binary(np.minimum(elsewhere, _LISTED).astype(np.uint8), bounds),
-        "listed": to_binary(elsewhere[is_listed], bounds_of(is_listed)[bounds]),
+def _schema(parts: dict[str, str]) -> str:
+    return ", ".join(["block long", "bucket long", *(f"{name} binary" for name in parts)])
+
+
+def _packets(
+    sender: pa.Scalar, targets: np.ndarray, parts: dict[str, str], hashes: np.ndarray, *other_parts: np.ndarray
+) -> dict[str, pa.Array | np.ndarray]:
+    """The columns of one packet for each of the ascending ``targets``."""
+    bounds = run_bounds(targets)
+    contents = zip(parts.items(), (hashes, hashes >> np.uint64(32), *other_parts), strict=True)
+    return {
+        "block": pa.repeat(sender, len(bounds) - 1),
+        "bucket": targets[bounds[:-1]],
+        **{name: to_binary(values.astype(dtype), bounds) for (name, dtype), values in contents},
     }
-    return pa.table(answers).filter(is_asking)
+
+
+def _answered_counts(answers: pa.Table) -> np.ndarray:
+    """The counts that one sender got back, in the order in which it sent its n-grams."""
+    answers = answers.sort_by("bucket")
+    counts = from_binary(answers["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LISTED] = from_binary(answers["listed"], "<i8")[0]
+    return counts
+
+
+class _Inbox:
+    """The packets that reached one bucket or relay: which of its ``ngrams`` each entry is, and their ``totals``."""
+
+    def __init__(self, packets: pa.Table, parts: dict[str, str], askers_count: bool) -> None:
+        unpacked = {name: from_binary(packets[name], dtype) for name, dtype in parts.items()}
+        self._packets, self._is_asking = packets, packets["block"].is_valid()
+        self._counts, self._bounds = unpacked["counts"]
+        if not askers_count:
+            self._counts = self._counts * np.repeat(~self._is_asking.to_numpy(), np.diff(self._bounds))
+        self.keys = unpacked["middle"][0].astype(np.uint64) << np.uint64(32) | unpacked["low"][0]
+        if "place" in unpacked:
+            self.keys |= unpacked["place"][0].astype(np.uint64) << np.uint64(48)
+        self.ngrams = dense_ranks(self.keys, np.argsort(self.keys))
+        self.totals = np.bincount(self.ngrams, self._counts).astype("<i8")
+
+    def answers(self, beyond: np.ndarray | int = 0) -> pa.Table:
+        """For each asking packet, the counts of its n-grams in the other packets and ``beyond`` this inbox."""
+        elsewhere = (self.totals + beyond)[self.ngrams] - self._counts
+        is_listed = elsewhere >= _LISTED
+        columns = {
+            "block": self._packets["block"],
+            "bucket": self._packets["bucket"],
+            "small": to_binary(np.minimum(elsewhere, _LISTED).astype(np.uint8), self._bounds),
+            "listed": to_binary(elsewhere[is_listed], bounds_of(is_listed)[self._bounds]),
+        }
+        return pa.table(columns).filter(self._is_asking)
