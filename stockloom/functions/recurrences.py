@@ -1,11 +1,12 @@
 """The two day-by-day recurrences that no window function can express.
 
-Each takes a column holding one array per series, with at most one element per calendar day. A
+Each takes a column holding one array per series, with one element per recorded day. A
 task steps all the series of an Arrow batch forward together, so Python loops over days, not rows.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,39 +17,37 @@ from pyspark.sql import functions as F
 # Ship these functions with the tasks, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_POLICY_COLUMNS = ("demands", "initial_stock", "reorder_point", "order_qty", "lead_days")
+_POLICY_COLUMNS = ("demands", "spans", "initial_stock", "reorder_point", "order_qty", "lead_days")
+_STATE = ("opening", "closing", "ordered", "due_in", "lots_short")
 
 
 def replayed_days() -> Column:
-    """Each day's closing stock, and whether an order was placed, under a reorder policy.
+    """The state of a pair on each recorded day under a reorder policy, as one array for each of these:
 
-    Reads the columns ``demands``, ``initial_stock``, ``reorder_point``, ``order_qty`` and ``lead_days``.
+    * ``opening`` and ``closing`` stock, and ``ordered``, which is 1 if an order was placed that day;
+    * ``lots_short``, the deliveries that would lift the closing stock to the reorder point;
+    * ``due_in``, the days until the first of those.
+
+    Reads the columns ``demands``, ``spans`` (the days from each recorded day to the next, and 1 for the
+    last), ``initial_stock``, ``reorder_point``, ``order_qty`` and ``lead_days``.
     """
 
-    @F.pandas_udf("closing_stocks array<bigint>, orders_placed array<boolean>")
+    @F.pandas_udf(", ".join(f"{name} array<bigint>" for name in _STATE))
     def days(*policy: pd.Series) -> pd.DataFrame:
-        starts, _, _, closing, ordered = _replay(*policy)
-        by_series = {"closing_stocks": np.split(closing, starts[1:]), "orders_placed": np.split(ordered, starts[1:])}
-        return pd.DataFrame(by_series)
+        starts, replay = _replay(*policy)
+        return pd.DataFrame({name: np.split(getattr(replay, name), starts[1:]) for name in _STATE})
 
     return days(*_POLICY_COLUMNS)
 
 
 def replayed_totals() -> Column:
-    """The outcome of ``replayed_days`` summed over all days, without sending the days back."""
+    """The outcome of ``replayed_days`` summed over all calendar days, without sending the days back."""
 
-    @F.pandas_udf("orders_placed bigint, stockout_days bigint, units_sold bigint, avg_stock double")
+    @F.pandas_udf("orders_placed bigint, stockout_days bigint, units_sold bigint, stock_days double")
     def totals(*policy: pd.Series) -> pd.DataFrame:
-        starts, demand, sold, closing, ordered = _replay(*policy)
-        lengths = np.diff(starts, append=len(demand))
-        return pd.DataFrame(
-            {
-                "orders_placed": np.add.reduceat(ordered, starts, dtype=np.int64),
-                "stockout_days": np.add.reduceat(demand > sold, starts, dtype=np.int64),
-                "units_sold": np.add.reduceat(sold, starts),
-                "avg_stock": np.add.reduceat(closing, starts) / lengths,
-            }
-        )
+        starts, replay = _replay(*policy)
+        summed = ("orders_placed", "stockout_days", "units_sold", "stock_days")
+        return pd.DataFrame({name: np.add.reduceat(getattr(replay, name), starts) for name in summed})
 
     return totals(*_POLICY_COLUMNS)
 
@@ -80,22 +79,53 @@ def _in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.
         yield step, running, starts[running] + step
 
 
+class _Replay(NamedTuple):
+    """The state on each recorded day, and then totals over that day and the idle ones that follow it."""
+
+    opening: np.ndarray
+    closing: np.ndarray
+    ordered: np.ndarray
+    due_in: np.ndarray
+    lots_short: np.ndarray
+    orders_placed: np.ndarray
+    stockout_days: np.ndarray
+    units_sold: np.ndarray
+    stock_days: np.ndarray
+
+
 def _replay(
-    demands: pd.Series, initial_stock: pd.Series, reorder_point: pd.Series, order_qty: pd.Series, lead_days: pd.Series
-) -> tuple[np.ndarray, ...]:
-    demand, starts, lengths = _flatten(demands)
-    threshold, batch, lead = reorder_point.to_numpy(float), order_qty.to_numpy(np.int64), lead_days.to_numpy(np.int64)
-    stock = initial_stock.to_numpy(np.int64, copy=True)
-    due_on = np.full(len(stock), -1)
-    sold, closing, ordered = np.empty_like(demand), np.empty_like(demand), np.empty(len(demand), bool)
-    for day, pairs, cells in _in_step(starts, lengths):
-        sold[cells] = np.minimum(demand[cells], stock[pairs])
-        stock[pairs] += batch[pairs] * (due_on[pairs] == day) - sold[cells]
-        closing[cells] = stock[pairs]
-        ordered[cells] = (stock[pairs] < threshold[pairs]) & (due_on[pairs] <= day)
-        ordering = pairs[ordered[cells]]
-        due_on[ordering] = day + lead[ordering]
-    return starts, demand, sold, closing, ordered
+    demands: pd.Series,
+    spans: pd.Series,
+    initial_stock: pd.Series,
+    reorder_point: pd.Series,
+    order_qty: pd.Series,
+    lead_days: pd.Series,
+) -> tuple[np.ndarray, _Replay]:
+    """Step through the recorded days, and jump over the idle ones between them.
+
+    A day ends with an open order exactly if its stock is below the reorder point. Without demand, a
+    delivery therefore arrives every lead time until the stock is there, and nothing moves after that.
+    """
+    (demand, starts, lengths), span = _flatten(demands), _flatten(spans)[0].astype(np.int64)
+    enough = np.ceil(reorder_point.fillna(0).to_numpy(float)).clip(0, 2.0**62).astype(np.int64)
+    lot, lead = (np.repeat(term.to_numpy(np.int64), lengths) for term in (order_qty, lead_days))
+    stock, wait = initial_stock.to_numpy(np.int64, copy=True), np.full(len(lengths), -1)
+    opening, closing, ordered, due_in, lots_short, delivered = (np.empty_like(demand) for _ in range(6))
+    for _, pairs, days in _in_step(starts, lengths):
+        opening[days] = stock[pairs]
+        closing[days] = np.maximum(opening[days] - demand[days], 0) + lot[days] * (wait[pairs] == 0)
+        lots_short[days] = np.maximum(-((closing[days] - enough[pairs]) // lot[days]), 0)
+        ordered[days] = (lots_short[days] > 0) & (wait[pairs] <= 0)
+        due_in[days] = np.where(wait[pairs] > 0, wait[pairs], lead[days])
+        delivered[days] = np.minimum(lots_short[days], (span[days] - 1 - due_in[days]) // lead[days] + 1)
+        stock[pairs] = closing[days] + lot[days] * delivered[days]
+        is_open = delivered[days] < lots_short[days]
+        wait[pairs] = np.where(is_open, due_in[days] + lead[days] * delivered[days] - span[days], -1)
+    orders_placed = ordered + np.minimum(delivered, np.maximum(lots_short - 1, 0))
+    mean_days_held = span - due_in - lead * (delivered - 1) / 2
+    stock_days = closing.astype(float) * span + lot * delivered * mean_days_held
+    totals = orders_placed, (demand > opening).astype(np.int64), np.minimum(demand, opening), stock_days
+    return starts, _Replay(opening, closing, ordered, due_in, lots_short, *totals)
 
 
 def _smooth(quantities: pd.Series, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,8 @@
 
 Each day sells from its opening stock and then takes in an order that falls due. If that leaves
 less than the reorder point and no order is open, a fixed quantity is ordered. Receipts thus depend
-on earlier stock, so a pair's days are packed into one array, as long as its calendar, and stepped through.
+on earlier stock, so a pair's recorded days are packed into one array and stepped through. The idle days
+between them follow by formula, so a stray far date costs no more than the rows that it adds to a result.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.aggregates import deviation_from_sums, sum_of_squares
-from stockloom.functions.arithmetic import or_zero, ratio
+from stockloom.functions.arithmetic import ratio
 from stockloom.functions.keys import all_present
 from stockloom.functions.recurrences import replayed_days, replayed_totals
 from stockloom.sources.schemas import PAIR
@@ -27,21 +28,36 @@ def backtest_reorder_policy(days: DataFrame, policies: DataFrame) -> DataFrame:
 
     ``days`` holds at most one ``demand`` per pair and date. Pairs without a workable policy are left out.
     """
-    replayed = _histories(days, policies).withColumn("outcome", replayed_days()).select("*", "outcome.*")
-    day, demand = F.col("day"), F.col("demand")
-    closing = F.get("closing_stocks", day)
-    opening = F.coalesce(F.get("closing_stocks", day - 1), F.col("initial_stock"))
-    sold = F.least(demand, opening)
-    return replayed.select("*", F.posexplode("demands").alias("day", "demand")).select(
-        F.date_add("first_date", day).alias("date"),
-        *PAIR,
-        demand,
-        opening.alias("opening_stock"),
-        (closing - opening + sold).alias("received"),
-        sold.alias("sold"),
-        closing.alias("closing_stock"),
-        (demand > opening).alias("stockout_flag"),
-        F.get("orders_placed", day).alias("order_placed"),
+    replayed = _histories(days, policies).withColumn("outcome", replayed_days())
+    states = [F.col("outcome")[name].alias(name) for name in replayed.schema["outcome"].dataType.names]
+    recorded = F.arrays_zip(*(F.col(f"{name}s").alias(name) for name in ("date", "demand", "span")), *states)
+    later, lead, lot = F.col("days_later"), F.col("lead_days"), F.col("order_qty")
+
+    def delivered_by(day: Column) -> Column:
+        return F.least("lots_short", F.call_function("div", day - F.col("due_in") + lead, lead))
+
+    def by_kind_of_day(recorded_value: Column, idle_value: Column | int) -> Column:
+        return F.when(later == 0, recorded_value).otherwise(idle_value)
+
+    delivered, delivered_before = delivered_by(later), delivered_by(later - 1)
+    demand = by_kind_of_day(F.col("demand"), 0)
+    opening = by_kind_of_day(F.col("opening"), F.col("closing") + lot * delivered_before)
+    closing, sold = F.col("closing") + lot * delivered, F.least(demand, opening)
+    reordered = (delivered > delivered_before) & (delivered < F.col("lots_short"))
+    return (
+        replayed.select(*PAIR, lead, lot, F.inline(recorded))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .select(
+            F.date_add("date", later).alias("date"),
+            *PAIR,
+            demand.alias("demand"),
+            opening.alias("opening_stock"),
+            (closing - opening + sold).alias("received"),
+            sold.alias("sold"),
+            closing.alias("closing_stock"),
+            (demand > opening).alias("stockout_flag"),
+            by_kind_of_day(F.col("ordered") == 1, reordered).alias("order_placed"),
+        )
     )
 
 
@@ -83,11 +99,12 @@ def backtest_outcomes(days: DataFrame, policies: DataFrame) -> DataFrame:
 
 def _outcome_columns() -> list[Column | str]:
     fill_rate = ratio("outcome.units_sold", "total_demand").alias("fill_rate")
-    return ["outcome.orders_placed", "outcome.stockout_days", fill_rate, "outcome.avg_stock"]
+    avg_stock = (F.col("outcome.stock_days") / F.col("calendar_days")).alias("avg_stock")
+    return ["outcome.orders_placed", "outcome.stockout_days", fill_rate, avg_stock]
 
 
 def _histories(days: DataFrame, policies: DataFrame) -> DataFrame:
-    """One row per pair with a workable policy, whose ``demands`` hold a 0 for each day without a row."""
+    """One row per pair with a workable policy, with the ``dates``, ``demands`` and ``spans`` of its recorded days."""
     workable = policies.where(
         (F.col("initial_stock") >= 0)
         & all_present("reorder_point")
@@ -96,15 +113,12 @@ def _histories(days: DataFrame, policies: DataFrame) -> DataFrame:
     ).withColumn("reorder_point", F.col("reorder_point").cast("double"))
     packed = days.groupBy(*PAIR).agg(
         F.sort_array(F.collect_list(F.struct("date", F.col("demand").cast("long").alias("demand")))).alias("recorded"),
-        F.min("date").alias("first_date"),
         (F.datediff(F.max("date"), F.min("date")) + 1).alias("calendar_days"),
         F.sum("demand").alias("total_demand"),
         sum_of_squares("demand").alias("squared_demand"),
     )
-
-    def until_next(day: Column, position: Column) -> Column:
-        idle_days = or_zero(F.datediff(F.get("recorded", position + 1)["date"], day["date"]) - 1)
-        return F.concat(F.array(day["demand"]), F.array_repeat(F.lit(0).cast("long"), idle_days))
-
-    demands = F.flatten(F.transform("recorded", until_next))
-    return packed.join(workable, list(PAIR)).withColumn("demands", demands).drop("recorded")
+    dates = F.col("recorded.date")
+    following = F.slice(dates, 2, F.size(dates))
+    spans = F.zip_with(dates, following, lambda day, next_day: F.coalesce(F.datediff(next_day, day), F.lit(1)))
+    series = {"dates": dates, "demands": F.col("recorded.demand"), "spans": spans}
+    return packed.join(workable, list(PAIR)).withColumns(series).drop("recorded")
