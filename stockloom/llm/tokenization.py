@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stockloom.llm.kernels.arrays import bounds_of, to_lists
+from stockloom.llm.kernels.plain_words import PlainWords
 from stockloom.llm.kernels.words import split_words
 
 # Every batch is matched against all remembered words, so batches should hold about this much text.
@@ -30,15 +31,17 @@ class Vocabulary:
 
     Set ``wordwise`` if the tokenizer drops white space and no token spans it. Each distinct word is
     then encoded once instead of at every occurrence, which gives the same ids several times faster.
+    Set ``plain_words`` as well if the tokenizer meets the conditions of ``PlainWords``.
     """
 
     path: str
     end_id: int
     wordwise: bool = False
+    plain_words: bool = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of the texts among them."""
-        encoder = _encoder(self.path)
+        encoder = _encoder(self.path, self.plain_words)
         ids, bounds = encoder.encode_wordwise(texts) if self.wordwise else encoder.encode_whole(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
@@ -46,18 +49,19 @@ class Vocabulary:
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The lower-case word BPE vocabulary in ``folder``, or in ``$TOKENIZER_DIR``, with id 2 ending each document."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(path, end_id=2, wordwise=True)
+    return Vocabulary(path, end_id=2, wordwise=True, plain_words=True)
 
 
 class _Encoder:
     """A loaded tokenizer, with the ids of the first words that it met. Frequent words come early."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, plain_words: bool) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain = PlainWords(self._tokenizer) if plain_words else None
         self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._words = pa.chunked_array([], pa.string())
         self._word_ids = pa.chunked_array([], pa.list_(pa.uint32()))
@@ -77,16 +81,23 @@ class _Encoder:
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
-        new_ids = [
-            self._encode_words(new_words.slice(first, _WORDS_PER_CALL))
-            for first in range(0, len(new_words), _WORDS_PER_CALL)
-        ]
-        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()).combine_chunks(), *new_ids])
-        if new_ids and len(self._words) < _REMEMBERED_WORDS:
+        new_ids = self._encode_new(new_words)
+        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()).combine_chunks(), new_ids])
+        if len(new_words) and len(self._words) < _REMEMBERED_WORDS:
             self._words = _extended(self._words, new_words)
-            self._word_ids = _extended(self._word_ids, pa.concat_arrays(new_ids))
+            self._word_ids = _extended(self._word_ids, new_ids)
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_plain = self._plain.accepts(words) if self._plain else np.zeros(len(words), bool)
+        others = words.filter(~is_plain)
+        firsts = range(0, len(others), _WORDS_PER_CALL)
+        parts = [self._encode_words(others.slice(first, _WORDS_PER_CALL)) for first in firsts]
+        if is_plain.any():
+            parts.append(self._plain.encode(words.filter(is_plain)))
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.chunked_array(parts, self._word_ids.type).combine_chunks().take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words are encoded fastest as one text, which is cut at a separator unless some word has its id too."""
         spellings = words.to_pylist()
@@ -109,5 +120,5 @@ def _extended(column: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def _encoder(path: str, plain_words: bool) -> _Encoder:
+    return _Encoder(path, plain_words)
