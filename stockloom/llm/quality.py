@@ -68,13 +68,15 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def ngram_weights(corpus: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each ``bucket`` of hashed n-grams, the log of its probability in trusted text over that in the corpus.
 
-    Both multinomials count all their texts. The corpus counts are scaled to the trusted total before
-    smoothing, so the two share a denominator. They leave out the occurrence that is being scored, or
-    every rare word would count against its own document.
+    Both multinomials count each of their distinct texts once, so further copies of a text move no weight.
+    The corpus counts are scaled to the trusted total before smoothing, so the two share a denominator. They
+    leave out the occurrence that is being scored, or every rare word would count against its own document.
     """
 
     def tally(texts: DataFrame, side: str) -> DataFrame:
-        return _hashed_ngrams(texts, rules).groupBy("bucket").agg(F.count("*").alias(side))
+        # Storing a side's counts frees its shuffled texts before the other side's take up disk.
+        distinct = texts.select("text").distinct()
+        return store(_hashed_ngrams(distinct, rules).groupBy("bucket").agg(F.count("*").alias(side)))
 
     counts = store(tally(corpus, "raw").join(tally(trusted, "trusted"), "bucket", "full").fillna(0))
     scale = counts.agg(F.try_divide(F.sum("trusted"), F.sum("raw"))).first()[0] or 0.0

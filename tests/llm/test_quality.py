@@ -66,6 +66,25 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_word_pairs(spark):
     assert [score for _, score in scores] == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("copied", "copies", "are_trusted"),
+    [(1, 5, False), (1, 30, False), (59, 30, False), (0, 30, True)],
+    ids=["a few clean", "a third clean", "a third junk", "a third trusted"],
+)
+def test_copies_of_a_text_are_all_scored_and_change_no_score_or_verdict(spark, copied, copies, are_trusted):
+    # The last ten texts are junk made up for the test.
+    rows = [(n, prose(n, 200, ("ka", "lo", "mi") if n < 50 else "#*$")) for n in range(60)]
+    trusted, added = rows[:50:2], [(100 + n, rows[copied][1]) for n in range(copies)]
+
+    def verdicts(all_rows, trusted_rows):
+        return rows_of(assess_quality(corpus(spark, all_rows), corpus(spark, trusted_rows)), "doc_id", "kept", "score")
+
+    alone = verdicts(rows, trusted)
+    assert [kept for _, kept, _ in alone] == [True] * 50 + [False] * 10
+    expected = alone + [(doc_id, *alone[copied][1:]) for doc_id, _ in added]
+    assert verdicts(rows + added, trusted + added if are_trusted else trusted) == expected
+
+
 def test_without_trusted_text_the_base_rules_decide_and_columns_are_untouched(spark):
     rows = [*odd_rows(), (30, prose(0, 50))]
     documents = corpus(spark, rows)
