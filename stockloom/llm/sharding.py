@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.llm.columns import whole_text
+from stockloom.llm.columns import whole_text, words_of
 from stockloom.llm.runtime import store
 from stockloom.operators.ordering import running_totals
 
@@ -16,6 +16,10 @@ RECORD_BYTES = 16
 _LOTS = 64
 _LEAVING, _ENTERING = -1, 1
 
+# Texts whose shingles have a Jaccard similarity of 0.75 share a band with a chance of 1 - (1 - 0.75^2)^8, or 99.9%.
+_SHINGLE_WORDS = 5
+_BANDS, _HASHES_PER_BAND = 8, 2
+
 
 def assign_shards(
     documents: DataFrame, links: DataFrame, shards: int = 40, slack: float = 0.02, passes: int = 4
@@ -53,25 +57,27 @@ def assign_shards(
 
 
 def content_links(documents: DataFrame, copy_weight: int = 4) -> DataFrame:
-    """Links from each document to the first with its text, and from that to the first with the same longest line.
+    """Links from each document to the first with its text, and from that to the first with each of its keys.
 
-    Near copies mostly share their longest line. Linking to the first of a group takes one link per
-    document, however large the group. Documents without an id get none.
+    A text has nine keys: its longest line, and eight bands of min-hashes of all its word shingles. A link
+    weighs a third of the keys behind it, rounded up, so closer texts pull harder, but less than a copy does
+    by default. Linking to the first of a group takes at most one link per document and key, however large
+    the group. Documents without an id get none.
     """
-    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.struct(F.octet_length(line), line))
-    keyed = store(
-        documents.where(F.col("doc_id").isNotNull()).select(
-            "doc_id", F.xxhash64(whole_text()).alias("content"), F.xxhash64(F.array_max(lines)).alias("line")
-        )
-    )
-    texts = store(keyed.groupBy("content", "line").agg(F.min("doc_id").alias("doc_id")))
-    families = store(texts.groupBy("line").agg(F.min("doc_id").alias("doc_id")))
+    named = documents.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text().alias("text"))
+    keyed = store(named.select("doc_id", F.xxhash64("text").alias("content")))
+    texts = store(_likeness_keys(named))
+    members = texts.select("doc_id", F.explode("keys").alias("key"))
+    groups = members.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    families = store(groups.where("doc_id < last").drop("last"))
 
-    def to_first(members: DataFrame, firsts: DataFrame, keys: list[str], weight: int) -> DataFrame:
-        joined = members.join(firsts.withColumnRenamed("doc_id", "other_id"), keys)
-        return joined.where("doc_id != other_id").select("doc_id", "other_id", F.lit(weight).alias("weight"))
+    def to_first(rows: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+        joined = rows.join(firsts.select(key, F.col("doc_id").alias("other_id")), key)
+        return joined.where("doc_id != other_id").select("doc_id", "other_id")
 
-    return to_first(keyed, texts, ["content", "line"], copy_weight).union(to_first(texts, families, ["line"], 1))
+    copies = to_first(keyed, texts, "content").withColumn("weight", F.lit(copy_weight))
+    weight = F.ceil(F.count("*") / 3).cast("int").alias("weight")
+    return copies.union(to_first(members, families, "key").groupBy("doc_id", "other_id").agg(weight))
 
 
 def cut_weight(placement: DataFrame, links: DataFrame) -> float:
@@ -104,6 +110,32 @@ def _size_and_checksum() -> tuple[Column, Column]:
     return (F.length(content).cast("long") + RECORD_BYTES).alias("size"), F.crc32(content).alias("text_crc32")
 
 
+def _likeness_keys(documents: DataFrame) -> DataFrame:
+    """Per distinct text: its ``content`` hash, its first ``doc_id``, and ``keys`` that near copies tend to share.
+
+    Shingles ignore case, and a text too short for a whole shingle counts as one.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.octet_length(line), line))
+    split = documents.select(
+        "doc_id",
+        F.xxhash64("text").alias("content"),
+        F.xxhash64(F.array_max(lines)).alias("line"),
+        words_of(F.lower("text")).alias("words"),
+    )
+    count = F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1))
+    names = [f"word{place}" for place in range(_SHINGLE_WORDS)]
+    shifted = [F.slice("words", place + 1, count).alias(name) for place, name in enumerate(names)]
+    windows = split.select("doc_id", "content", "line", F.inline_outer(F.arrays_zip(*shifted)))
+    least = [F.min(F.xxhash64(F.lit(seed), "shingle")) for seed in range(_BANDS * _HASHES_PER_BAND)]
+    bands = [F.xxhash64(*least[band::_BANDS]) for band in range(_BANDS)]
+    return (
+        windows.withColumn("shingle", F.xxhash64(*names))
+        .groupBy("content", "line")
+        .agg(F.min("doc_id").alias("doc_id"), F.array("line", *bands).alias("keys"))
+        .drop("line")
+    )
+
+
 def _edges(placed: DataFrame, links: DataFrame) -> DataFrame:
     """Each link in both directions, between nodes. Of its two ends, that with the lower id is the senior."""
     ends = store(placed.groupBy("doc_id").agg(F.min("node").alias("one")))

@@ -57,6 +57,22 @@ def test_copies_link_to_their_first_and_that_to_the_first_with_its_longest_line(
     assert rows_of(content_links(corpus(spark, [*enumerate(texts), (None, texts[0])]))) == [(1, 0, 1), (2, 1, 4)]
 
 
+def test_near_copies_with_different_longest_lines_are_linked_and_gathered(spark):
+    def near_copy(text):
+        longest = max(text.split("\n"), key=lambda line: len(line.encode()))
+        return text.replace(longest, f"{longest} more")
+
+    originals = [(n, prose(n, 120)) for n in range(300)]
+    rows = originals + [(1000 + n, near_copy(text)) for n, text in originals[:30]]
+    documents = corpus(spark, rows)
+    links = content_links(documents)
+    assert_same_rows(rows_of(links, "doc_id", "other_id"), [(1000 + n, n) for n in range(30)])
+    placed = assign_shards(documents, links, shards=5, slack=0.2).collect()
+    assert_even_and_numbered(placed, rows, 5, slack=0.2)
+    shard_of = {row.doc_id: row.shard for row in placed}
+    assert all(shard_of[n] == shard_of[1000 + n] for n in range(30))
+
+
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     documents = corpus(spark, odd_rows())
     placed = assign_shards(documents, content_links(documents))
