@@ -6,6 +6,7 @@ import datetime
 import itertools
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
@@ -109,6 +110,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    """Name the jobs of the ``with`` block, whose figures are complete once it has ended."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield group
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+
+
 class Stopped(Exception):
     """Stands for the application dying at a chosen moment."""
 

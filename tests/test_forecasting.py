@@ -5,14 +5,15 @@ import math
 
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from stockloom.operators import accuracy, baselines, boosting, features
+from stockloom.operators import accuracy, baselines, boosting, features, residuals
 from stockloom.operators.binning import lower_edges
 from stockloom.operators.boosting import BoostingSettings
 from stockloom.plans import forecasting
 from stockloom.sources.models import load_model, save_model
-from tests.support import assert_same_rows, day, frame, rows_of
+from tests.support import assert_same_rows, day, frame, job_group, rows_of
 
 DAILY = "product_id string, date date, quantity bigint"
 SPLIT = f"{DAILY}, data_split string"
@@ -144,3 +145,30 @@ def test_model_jobs_cope_with_odd_tables_and_give_no_rows_without_training_data(
     odd, empty = (job(spark, data_folders[tables], settings=FEW_TREES) for tables in ("odd", "empty"))
     assert odd.dtypes == empty.dtypes
     assert (odd.isEmpty(), empty.isEmpty()) == (False, True)
+
+
+def noisy_rows(spark):
+    noise = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(12)) for name in (*features.FEATURES, "luck")}
+    quantity = "lag_1 * lag_7 + 9 * month + if(day_of_week > 8, 5 * roll_mean_30, 0) + 7 * luck AS quantity"
+    return spark.range(6000).withColumns(noise).selectExpr("*", "id AS product_id", "id AS date", quantity)
+
+
+@pytest.mark.parametrize(("trees", "depth"), [(13, 4), (4, 1), (2, 0)])
+def test_the_trees_are_those_that_mllib_would_grow(spark, monkeypatch, trees, depth):
+    monkeypatch.setattr(residuals, "_UPDATES_PER_CHECKPOINT", 1)
+    rows = noisy_rows(spark)
+    model = boosting.fit_boosted(rows, BoostingSettings(trees=trees, depth=depth), tasks=3)
+    scored = model.transform(rows).withMetadata("features", {})
+    plain = GBTRegressor(labelCol="quantity", maxIter=trees, maxDepth=depth, stepSize=0.05, maxBins=129).fit(scored)
+    forecasts, expected = zip(*rows_of(plain.transform(scored), "forecast_demand", "prediction"))
+    assert forecasts == pytest.approx(expected, rel=1e-9)
+    assert model.stages[-1].featureImportances.toArray() == pytest.approx(plain.featureImportances.toArray(), abs=1e-9)
+
+
+def test_a_tree_takes_fewer_jobs_than_it_has_levels(spark):
+    def jobs(trees):
+        with job_group(spark) as group:
+            boosting.fit_boosted(noisy_rows(spark), BoostingSettings(trees=trees))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(13) - jobs(1) < 12 * boosting.DEFAULT_SETTINGS.depth
