@@ -19,6 +19,7 @@ from stockloom.functions.arithmetic import is_true, or_zero
 from stockloom.functions.csv_fields import parse_field, split_fields
 from stockloom.functions.keys import all_present
 from stockloom.operators.cleaning import SALE_KEY, fill_defaults, first_per_key, is_valid_sale
+from stockloom.sieve import KeySieve
 from stockloom.sources import schemas
 from stockloom.sources.schemas import PAIR_DAY
 
@@ -99,18 +100,23 @@ def latest_recounts(parsed: DataFrame) -> DataFrame:
 def label_changes(merged: DataFrame, original: DataFrame, recounts: DataFrame) -> DataFrame:
     """Add to each merged stock row its ``change_kind``: 'inserted', 'updated' or 'unchanged'.
 
-    Only recounted days can differ, so only those are looked up in the original table.
+    Only recounted days can differ, so only those are looked up in the original table. A sieve keeps
+    nearly all other rows of both tables out of the joins, and so out of their shuffles.
     """
     keys = list(PAIR_DAY)
     values = F.struct(*(name for name in schemas.INVENTORY.names if name not in keys))
-    restated = original.join(broadcast_if_small(recounts), keys, "left_semi").select(*keys, values.alias("_before"))
+    sieve = KeySieve(recounts, keys)
+    (earlier, _), (suspects, others) = sieve.split(original), sieve.split(merged)
+    restated = earlier.join(broadcast_if_small(recounts), keys, "left_semi").select(*keys, values.alias("_before"))
     looked_up = materialize(recounts.select(*keys, F.lit(True).alias("_recounted")).join(restated, keys, "left"))
     kind = (
         F.when(F.col("_recounted") & F.col("_before").isNull(), "inserted")
         .when(values != F.col("_before"), "updated")
         .otherwise("unchanged")
     )
-    return merged.join(broadcast_if_small(looked_up), keys, "left").select(*merged.columns, kind.alias("change_kind"))
+    compared = suspects.join(broadcast_if_small(looked_up), keys, "left")
+    unchanged = others.withColumn("change_kind", F.lit("unchanged"))
+    return compared.select(*merged.columns, kind.alias("change_kind")).unionByName(unchanged)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.execution import broadcast_if_small
 from stockloom.functions.keys import same_key
+from stockloom.sieve import KeySieve
 from stockloom.sources.folders import exists, read_marker, write_marker
 from stockloom.sources.tables import Layout, empty_table, read_stored, write_table
 
@@ -75,11 +76,15 @@ class KeyedTable:
         write_marker(self._spark, self._first_marker, str(batch))
 
     def _untouched_neighbours(self, changed: DataFrame) -> DataFrame:
-        """The stored rows that stay as they are in just the partitions that ``changed`` falls in."""
+        """The stored rows that stay as they are in just the partitions that ``changed`` falls in.
+
+        Only rows that may have a changed key are joined, so a batch too large to broadcast doesn't shuffle the rest.
+        """
         touched = dict(changed.groupBy(self._layout.value).count().collect())
         nearby = read_stored(self._spark, self._rows, self._schema, self._layout, touched.keys())
         keys = broadcast_if_small(changed.select(*self._keys), sum(touched.values()))
-        return nearby.join(keys, same_key(nearby, keys, self._keys), "left_anti")
+        suspects, others = KeySieve(changed, self._keys).split(nearby)
+        return others.unionByName(suspects.join(keys, same_key(suspects, keys, self._keys), "left_anti"))
 
     def _is_new(self) -> bool:
         return not read_marker(self._spark, self._first_marker)

@@ -122,6 +122,13 @@ def job_group(spark: SparkSession) -> Iterator[str]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
 
 
+def stages_of(spark: SparkSession, group: str) -> list:
+    """Spark's figures for each stage of a ``job_group``."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 class Stopped(Exception):
     """Stands for the application dying at a chosen moment."""
 
