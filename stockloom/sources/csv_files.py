@@ -17,6 +17,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # code points are Unicode noncharacters, which are not used in exchanged text.
 _UNUSED_TEXT = "\ufdd0\ufdef"
 
+# Exported values may hold line breaks, so one task must read a whole file. Larger exports get more files.
+_ROWS_PER_FILE = 250_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
     """Read CSV files by position against ``schema``. An empty field is null; a bad value fails the read.
@@ -42,7 +45,7 @@ def read_csv_inferred(spark: SparkSession, path: str, date_columns: Sequence[str
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a folder of CSV files, replacing an earlier export, and return them as read back."""
     claim_output(rows.sparkSession, path)
-    rows.write.csv(path, mode="overwrite", lineSep="\n", **_DIALECT)
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, mode="overwrite", lineSep="\n", **_DIALECT)
     return read_export(rows.sparkSession, path, rows.schema)
 
 

@@ -30,6 +30,12 @@ def test_csv_export_round_trips_any_text_and_replaces_earlier_output(spark, tmp_
     assert rows_of(export_csv(rows, str(tmp_path / "out"))) == rows_of(rows)
 
 
+def test_a_large_export_is_cut_into_files_for_several_tasks(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS note")
+    exported = export_csv(rows, str(tmp_path / "out")).where("note = 'two\\nlines'")
+    assert rows_of(exported.groupBy("_metadata.file_name").count(), "count") == [(100_000,), (250_000,), (250_000,)]
+
+
 @pytest.mark.parametrize("write", [export_csv, write_table])
 @pytest.mark.parametrize("target", ["mine", "mine/notes.txt"])
 def test_writers_refuse_to_replace_what_they_did_not_write(spark, tmp_path, write, target):
