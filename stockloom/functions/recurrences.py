@@ -1,11 +1,11 @@
 """The two day-by-day recurrences that no window function can express.
 
 Each takes a column holding one array per series, with one element per recorded day. A
-task steps all the series of an Arrow batch forward together, so Python loops over days, not rows.
+task steps many series of an Arrow batch forward together, so Python loops over days, not rows.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POLICY_COLUMNS = ("demands", "spans", "initial_stock", "reorder_point", "order_qty", "lead_days")
 _STATE = ("opening", "closing", "ordered", "due_in", "lots_short")
+_TOTALS = ("orders_placed", "stockout_days", "units_sold", "stock_days")
+# A replay holds some twenty arrays with an element per recorded day, so a batch is replayed in parts of this many.
+_DAYS_PER_REPLAY = 250_000
 
 
 def replayed_days() -> Column:
@@ -34,8 +37,7 @@ def replayed_days() -> Column:
 
     @F.pandas_udf(", ".join(f"{name} array<bigint>" for name in _STATE))
     def days(*policy: pd.Series) -> pd.DataFrame:
-        starts, replay = _replay(*policy)
-        return pd.DataFrame({name: np.split(getattr(replay, name), starts[1:]) for name in _STATE})
+        return _replay_in_parts(policy, _STATE, lambda values, starts: np.split(values, starts[1:]))
 
     return days(*_POLICY_COLUMNS)
 
@@ -45,9 +47,7 @@ def replayed_totals() -> Column:
 
     @F.pandas_udf("orders_placed bigint, stockout_days bigint, units_sold bigint, stock_days double")
     def totals(*policy: pd.Series) -> pd.DataFrame:
-        starts, replay = _replay(*policy)
-        summed = ("orders_placed", "stockout_days", "units_sold", "stock_days")
-        return pd.DataFrame({name: np.add.reduceat(getattr(replay, name), starts) for name in summed})
+        return _replay_in_parts(policy, _TOTALS, np.add.reduceat)
 
     return totals(*_POLICY_COLUMNS)
 
@@ -93,6 +93,18 @@ class _Replay(NamedTuple):
     stock_days: np.ndarray
 
 
+def _replay_in_parts(policy: Sequence[pd.Series], names: Sequence[str], per_series: Callable) -> pd.DataFrame:
+    """The named fields of the replay, each made into a value per series by ``per_series(values, starts)``."""
+
+    def replay_part(rows: np.ndarray) -> pd.DataFrame:
+        starts, replay = _replay(*(column.iloc[rows] for column in policy))
+        return pd.DataFrame({name: per_series(getattr(replay, name), starts) for name in names})
+
+    parts = np.cumsum(policy[0].map(len).to_numpy()) // _DAYS_PER_REPLAY
+    rows_by_part = np.split(np.arange(len(parts)), np.flatnonzero(np.diff(parts)) + 1)
+    return pd.concat(map(replay_part, rows_by_part), ignore_index=True)
+
+
 def _replay(
     demands: pd.Series,
     spans: pd.Series,

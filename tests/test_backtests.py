@@ -2,7 +2,12 @@
 
 import datetime
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
+
+from stockloom.functions import recurrences
 from stockloom.operators.backtests import backtest_outcomes, backtest_reorder_policy
 from tests.support import assert_same_rows
 
@@ -50,3 +55,20 @@ def test_a_far_date_on_each_of_many_pairs_is_one_more_step(spark):
     # Two days with no stock, two with 4 units, and then 8 until the last day sells out and orders a third time.
     mean_stock = (2 * 4 + (length - 5) * 8) / length
     assert_same_rows(outcomes.collect(), [("S1", product, 6.0, 4, 3, 1, 17 / 18, mean_stock) for product in products])
+
+
+def test_a_batch_of_long_histories_is_replayed_in_bounded_memory():
+    chance, pairs, policy = np.random.default_rng(0), 4000, (20, 15.0, 30, 3)
+    demands = pd.Series([chance.integers(0, 12, length) for length in chance.integers(1, 1400, pairs)])
+    batch = demands, demands.map(np.ones_like), *(pd.Series([term] * pairs) for term in policy)
+    tracemalloc.start()
+    try:
+        totals = recurrences._replay_in_parts(batch, ["units_sold", "orders_placed"], np.add.reduceat)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20
+    assert len(totals) == pairs
+    for pair in range(0, pairs, 37):
+        *_, sold, _, _, orders = map(sum, zip(*walk(dict(enumerate(demands[pair])), *policy)))
+        assert tuple(totals.loc[pair]) == (sold, orders)
