@@ -17,6 +17,9 @@ from stockloom.llm.kernels.arrays import bounds_of, from_binary, owners_of, smal
 from stockloom.llm.kernels.suffix_array import repeated_starts
 from stockloom.llm.runtime import ship_package, store
 
+# Each further search of crowded segments divides by this the bytes of a window that lie outside its anchor.
+_NARROWING = 8
+
 
 @dataclass(frozen=True)
 class RepeatSearch:
@@ -80,8 +83,9 @@ def _repeated_spans(pieces: DataFrame, search: RepeatSearch, anchor_length: int)
     """Rows of ``key``, ``start`` and ``end`` that together cover the repeated windows of ``pieces``.
 
     A passage that many documents share crowds its anchors. Equal segments under those are counted
-    instead of sorted, and the distinct ones are searched again with the whole window as the anchor,
-    under which only equal segments can crowd.
+    instead of sorted, and the distinct ones are searched again under longer anchors, which fewer of
+    them share. The last anchor is the whole window, under which only equal segments can crowd. It costs
+    a row per byte, so it is reached in steps, and only by the few bytes that crowd all shorter ones.
     """
     segments, total_bytes = _shared_segments(pieces, search, anchor_length)
     length = search.min_bytes
@@ -102,7 +106,8 @@ def _repeated_spans(pieces: DataFrame, search: RepeatSearch, anchor_length: int)
     distinct = store(crowded.groupBy(F.col("digest").alias("key"), "content").count())
     inner = distinct.where(F.col("count") > 1).select("key", F.lit(0).alias("start"), F.length("content").alias("end"))
     if anchor_length < length:
-        inner = inner.unionByName(_repeated_spans(distinct.drop("count"), search, length))
+        longer = length - (length - anchor_length) // _NARROWING
+        inner = inner.unionByName(_repeated_spans(distinct.drop("count"), search, longer))
     by_digest = store(_merge_spans(inner).withColumnRenamed("key", "digest"))
     placed = crowded.join(by_digest, "digest").select("key", "start", F.explode("spans").alias("span"))
     shifted = (F.col("start") + F.col("span")[edge] for edge in ("start", "end"))

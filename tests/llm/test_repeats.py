@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockloom.llm import queries
+from stockloom.llm import queries, repeats
 from stockloom.llm.kernels.suffix_array import suffix_array
 from stockloom.llm.repeats import RepeatSearch, find_repeats, remove_repeats
 from tests.llm.support import corpus, edited, odd_rows, prose, sample_rows
@@ -66,6 +66,21 @@ def test_crowded_anchors_are_divided_without_changing_the_result(spark, length):
     assert_same_rows(rows_of(find_repeats(corpus(spark, rows), search), *FOUND), by_counting_windows(rows, length))
 
 
+def test_near_copies_are_not_searched_byte_by_byte(spark, monkeypatch):
+    base, store, runs = prose("base", 200), repeats.store, []
+    rows = [(n, edited(base, n, 2)) for n in range(300)]
+
+    def store_and_count_runs(table):
+        stored = store(table)
+        runs.append(stored.count() if "recurs" in stored.columns else 0)
+        return stored
+
+    monkeypatch.setattr(repeats, "store", store_and_count_runs)
+    found = find_repeats(corpus(spark, rows), RepeatSearch(crowded_bytes=16_000))
+    assert_same_rows(rows_of(found, *FOUND), by_counting_windows(rows))
+    assert sum(runs) < len(rows) * len(base) / 8
+
+
 def test_removal_leaves_whole_characters_and_drops_only_emptied_documents(spark):
     passage = prose("passage", 60)
     # The letters around the passage share their last and their first byte, so both cuts go through them.
