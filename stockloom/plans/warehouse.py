@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.execution import map_concurrently
+from stockloom.execution import map_concurrently, small_tasks
 from stockloom.functions.aggregates import fingerprint
 from stockloom.operators.calendars import calendar_spanning
 from stockloom.operators.cleaning import as_sales_fact
@@ -26,8 +26,10 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored sales table with the clean sales, renumbered without gaps and partitioned by month."""
-    fact = as_sales_fact(RetailData(spark, data_dir).sales)
-    return write_table(fact, f"{output_folder(spark, output_dir)}/fact_sales", by_month())
+    data = RetailData(spark, data_dir)
+    # Cleaning, numbering and writing each sort whole rows.
+    with small_tasks(data.raw_sales):
+        return write_table(as_sales_fact(data.sales), f"{output_folder(spark, output_dir)}/fact_sales", by_month())
 
 
 def incremental_sales_merge(

@@ -3,7 +3,7 @@
 import pytest
 
 from stockloom import execution
-from stockloom.plans import quality
+from stockloom.plans import quality, warehouse
 from tests.support import Stopped, assert_matches_sql, job_group, sale, stages_of, write_tables
 
 
@@ -36,3 +36,9 @@ def test_keys_are_counted_in_small_tasks(spark, crowded_folder, many_partitions)
         violations = quality.primary_key_violations(spark, crowded_folder)
         assert_matches_sql(violations, crowded_folder, "primary_key_violations")
     assert most_shuffled_rows_per_task(spark, group) <= 100
+
+
+def test_sales_are_sorted_in_small_tasks(spark, crowded_folder, many_partitions):
+    with job_group(spark) as group:
+        assert_matches_sql(warehouse.load_sales_fact(spark, crowded_folder), crowded_folder, "load_sales_fact")
+    assert most_shuffled_rows_per_task(spark, group) <= 100
