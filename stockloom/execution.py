@@ -51,7 +51,8 @@ def small_tasks(*tables: DataFrame) -> Iterator[None]:
     with _settings_in_use:
         chosen = {name: spark.conf.get(name, None) for name in (*_TASK_SIZES, *_TASK_COUNTS)}
         wanted = {name: min(_bytes_of(spark, chosen[name] or "1g"), _SMALL_TASK_BYTES) for name in _TASK_SIZES}
-        wanted |= {name: needed for name in _TASK_COUNTS if int(spark.conf.get(name) or needed) < needed}
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        wanted |= {name: needed for name in _TASK_COUNTS if int(chosen[name] or usual) < needed}
         try:
             for name, value in wanted.items():
                 spark.conf.set(name, value)
