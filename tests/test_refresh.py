@@ -9,11 +9,14 @@ from stockloom.jobs import JOBS
 from stockloom.operators.boosting import BoostingSettings
 from stockloom.plans import refresh, warehouse
 from stockloom.plans.sql import equivalent_sql
+from stockloom.sources.csv_files import read_export
+from stockloom.sources.schemas import CLEAN_SALES
 from stockloom.sources.tables import SchemaMismatch
 from tests.support import (
     Stopped,
     assert_matches_sql,
     frame,
+    physical_plan,
     query_tables,
     rows_of,
     sale,
@@ -61,6 +64,21 @@ def test_a_stopped_refresh_redoes_only_the_unfinished_stages(spark, data_folders
     assert_matches_sql(stored, folder, "business_report_export")
 
 
+def test_clean_sales_are_exported_before_their_stage_is_complete_and_never_parsed_back(spark, tmp_path, monkeypatch):
+    plans, write_table = [], refresh.write_table
+
+    def store(rows, path):
+        plans.append(physical_plan(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(refresh, "write_table", store)
+    folder = write_tables(tmp_path / "data", fact_sales_raw=[sale(1), sale(2, transaction_id=1), sale(3)])
+    with stop_at_marker(refresh, "_completed/clean_sales", occurrence=2), pytest.raises(Stopped):
+        refresh.full_refresh_run(spark, folder, str(tmp_path / "out"))
+    assert_matches_sql(read_export(spark, f"{tmp_path}/out/clean_sales.csv", CLEAN_SALES), folder, "clean_sales")
+    assert "Scan parquet" in plans[-1] and "Scan csv" not in plans[-1]
+
+
 def test_new_input_makes_a_finished_refresh_run_again(spark, tmp_path):
     for sales in ([], [sale(1)]):
         folder = write_tables(tmp_path / "data", fact_sales_raw=sales)
