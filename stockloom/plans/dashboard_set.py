@@ -21,7 +21,8 @@ from stockloom.plans.data import RetailData
 from stockloom.plans.forecasting import DemandModel
 from stockloom.plans.replenishment import decisions_of
 from stockloom.sources.folders import mark_complete, newest_complete, output_folder, unique_name
-from stockloom.sources.schemas import SALES
+
+_SALES_COLUMNS = ("date", "store_id", "product_id", "quantity", "revenue", "cost", "profit", "promotion_id")
 
 
 class DashboardTable(NamedTuple):
@@ -62,13 +63,11 @@ def dashboard_refresh(
     changes nothing for it. A demand model that was saved for the same sales is used again.
     """
     raw = RetailData(spark, data_dir)
-    data = RetailData(spark, data_dir, raw.reusable_sales(*SALES.names))
-    demand, decided = DemandModel(data, output_dir, settings), decisions_of(data, limits, assumptions)
-    builders = _builders(data, demand, decided, assumptions.overstock_multiple)
+    data = RetailData(spark, data_dir, raw.reusable_sales(*_SALES_COLUMNS))
     version = f"{output_folder(spark, output_dir)}/dashboards/{unique_name()}"
 
-    def publish(name: str) -> DataFrame:
-        builders[name]().write.parquet(f"{version}/{name}")
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{version}/{name}")
         page, control = DASHBOARD_TABLES[name]
         return spark.read.parquet(f"{version}/{name}").agg(
             F.lit(page).alias("page"),
@@ -76,7 +75,18 @@ def dashboard_refresh(
             or_zero(F.sum(control)).cast("decimal(32,2)").alias("control_total"),
         )
 
-    totals = stack_named(map_concurrently(spark, publish, DASHBOARD_TABLES), "table_name")
+    def forecast() -> dict[str, DataFrame]:
+        demand = DemandModel(data, output_dir, settings)
+        return {"demand_forecast": publish("demand_forecast", boosting.forecast_boosted(demand.saved(), demand.test))}
+
+    def report() -> dict[str, DataFrame]:
+        builders = _builders(data, decisions_of(data, limits, assumptions), assumptions.overstock_multiple)
+        return map_concurrently(spark, lambda name: publish(name, builders[name]()), builders)
+
+    # Training and the search for the order plan are both long series of short jobs, so neither waits for the other.
+    branches = map_concurrently(spark, lambda branch: branch(), (forecast, report))
+    published = branches[forecast] | branches[report]
+    totals = stack_named({name: published[name] for name in DASHBOARD_TABLES}, "table_name")
     mark_complete(spark, version)
     return totals.select("page", "table_name", "row_count", "control_total")
 
@@ -89,9 +99,7 @@ def read_dashboards(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{version}/{name}") for name in DASHBOARD_TABLES}
 
 
-def _builders(
-    data: RetailData, demand: DemandModel, decided: DataFrame, overstock: float
-) -> dict[str, Callable[[], DataFrame]]:
+def _builders(data: RetailData, decided: DataFrame, overstock: float) -> dict[str, Callable[[], DataFrame]]:
     sales, products = data.sales, data.products
     decided, kpis = materialize(decided), materialize(inventory_kpis(data.inventory))
     performance = suppliers.supplier_performance(data.deliveries, data.suppliers)
@@ -99,7 +107,6 @@ def _builders(
         "executive_kpis": lambda: scorecard.chain_scorecard(sales, data.inventory, products, data.deliveries),
         "sales_summary": lambda: sales_reports.sales_summary(sales, products),
         "daily_units_trend": lambda: statistics.rolling_demand(statistics.daily_units(sales)),
-        "demand_forecast": lambda: boosting.forecast_boosted(demand.saved(), demand.test),
         "promotion_scorecard": lambda: promotions.promotion_scorecard(data.promotions, sales),
         "promotion_summary": lambda: promotions.promotion_summary(data.promotions, sales),
         "inventory_risk_summary": lambda: decisions.inventory_risk_summary(kpis, decided),

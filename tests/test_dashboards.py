@@ -1,5 +1,7 @@
 """The headline figures, and the publishing of the dashboard tables as one set."""
 
+import threading
+
 import pytest
 
 from stockloom.operators.boosting import BoostingSettings
@@ -37,6 +39,23 @@ def test_the_published_tables_are_those_of_their_own_jobs(spark, data_folders, t
         assert_matches_sql(tables[name], folder, name)
 
 
+def test_the_forecast_does_not_wait_for_the_order_plan(spark, tmp_path, monkeypatch):
+    training = threading.Event()
+
+    def train(_):
+        training.set()
+
+    def decide(data, *_):
+        assert "transaction_id" not in data.sales.columns
+        assert training.wait(120)
+        raise Stopped
+
+    monkeypatch.setattr(dashboard_set.DemandModel, "saved", train)
+    monkeypatch.setattr(dashboard_set, "decisions_of", decide)
+    with pytest.raises(Stopped):
+        dashboard_set.dashboard_refresh(spark, write_tables(tmp_path / "data", fact_sales_raw=[sale(1)]), str(tmp_path))
+
+
 def test_readers_see_the_earlier_set_until_a_refresh_is_complete(spark, tmp_path, monkeypatch):
     def refresh(units):
         folder = write_tables(tmp_path / "data", fact_sales_raw=[sale(1, quantity=units)])
